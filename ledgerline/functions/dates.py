@@ -57,7 +57,7 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 def int_key_to_date(c: ColumnOrName) -> Column:
     """A ``yyyyMMdd`` integer to DATE; NULL or an impossible date gives NULL."""
-    return F.try_to_date(_c(c).cast("string"), F.lit("yyyyMMdd"))
+    return F.try_to_date(_c(c).cast("string"), "yyyyMMdd")
 
 
 def date_to_int_key(d: Column) -> Column:
