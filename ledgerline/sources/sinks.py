@@ -91,6 +91,7 @@ def write_single_file(df: DataFrame, folder: str, file_name: str, sep: str = "|"
     else:
         fs.create(target).close()
     remove_own_folder(spark, stage)
+    remove_checksum_of(spark, target.toString())
     return target.toString()
 
 
@@ -122,3 +123,26 @@ def iter_lines(spark: SparkSession, path: str) -> Iterator[str]:
 
 def ceil_div(a: int, b: int) -> int:
     return int(math.ceil(a / float(b)))
+
+
+def write_single_text(lines: DataFrame, folder: str, file_name: str, order_col: str, value_col: str = "value") -> str:
+    """Write one text file whose lines are ``value_col`` in ``order_col`` order."""
+    spark = lines.sparkSession
+    stage = f"{folder.rstrip('/')}/_stage_{uuid.uuid4().hex}"
+    lines.orderBy(order_col).coalesce(1).select(value_col).write.mode("overwrite").text(stage)
+    parts = list_files(spark, stage)
+    fs, target = _fs(spark, f"{folder.rstrip('/')}/{file_name}")
+    if fs.exists(target):
+        fs.delete(target, False)
+    fs.rename(spark._jvm.org.apache.hadoop.fs.Path(parts[0][0]), target)
+    remove_own_folder(spark, stage)
+    remove_checksum_of(spark, target.toString())
+    return target.toString()
+
+
+def remove_checksum_of(spark: SparkSession, path: str) -> None:
+    """Remove the hidden checksum file a local file system keeps beside ``path``."""
+    fs, p = _fs(spark, path)
+    crc = spark._jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{p.getName()}.crc")
+    if fs.exists(crc):
+        fs.delete(crc, False)
