@@ -178,7 +178,7 @@ def load_txn_feed(checked: DataFrame, target: str, quarantine: str) -> None:
     valid = checked.filter(F.col("reason").isNull()).drop("reason", "_n", "line")
     bad = checked.filter(F.col("reason").isNotNull()).select("file_name", "line_number", "line", "reason")
     with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-        valid.write.mode("overwrite").partitionBy("txn_dt").parquet(target)
+        valid.hint("rebalance", "txn_dt").write.mode("overwrite").partitionBy("txn_dt").parquet(target)
     write_parquet(bad, quarantine)
 
 

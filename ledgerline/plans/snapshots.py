@@ -135,7 +135,7 @@ def load_partitions(rows: DataFrame, target: str) -> DataFrame:
     dates present; read the whole target back with extract_date as text."""
     spark = rows.sparkSession
     with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-        rows.select(*[f.name for f in SNAPSHOT_SCHEMA.fields]).write.mode("overwrite").partitionBy(
+        rows.select(*[f.name for f in SNAPSHOT_SCHEMA.fields]).hint("rebalance", "extract_date").write.mode("overwrite").partitionBy(
             "extract_date").parquet(target)
     return spark.read.schema(SNAPSHOT_SCHEMA).parquet(target)
 
