@@ -2,12 +2,12 @@
 
 ``blocked_similarity_join`` compares records only within equal blocking keys.
 ``similarity_join`` needs no blocking: it is an exact prefix-filtered join
-(Bayardo, Ma and Srikant, WWW 2007).  Trigrams are ordered globally from the
+(Bayardo, Ma and Srikant, WWW 2007) with length and position filters.  Trigrams are ordered globally from the
 rarest to the most common; two sets with Jaccard similarity of at least t must
 share a trigram among the first |A| - ceil(t|A|) + 1 of either, so candidate
 pairs come from an equi-join on those prefix trigrams, which are rare by
 construction.  Candidates are then measured exactly.  ``lsh_similarity_join``
-is the approximate MinHash variant from MLlib, also verified exactly.
+is the approximate banded-MinHash variant, also verified exactly.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import char_ngrams
@@ -50,15 +51,32 @@ def blocked_similarity_join(left: DataFrame, right: DataFrame, blocks: Sequence[
     return lq.join(rq, cond).withColumn("distance", dist).filter(F.col("distance") < F.lit(max_distance))
 
 
-def _prefix_grams(df: DataFrame, id_col: str, grams: str, ranks: DataFrame, threshold: float) -> DataFrame:
-    """(id, gram) rows for the prefix of each record's rarity-ordered grams."""
-    exploded = df.select(id_col, F.explode(grams).alias("gram"))
-    ranked = exploded.join(ranks, "gram")
-    ordered = ranked.groupBy(id_col).agg(F.array_sort(F.collect_list(F.struct("freq", "gram"))).alias("_ord"))
-    n = F.size("_ord")
+def gram_ranks(left: DataFrame, right: DataFrame, left_grams: str, right_grams: str,
+               max_broadcast_grams: int = 1_000_000) -> DataFrame:
+    """(gram, rank): every gram of either side numbered 1.. from the rarest.
+
+    The table has one row per distinct gram, so its size is bounded by the
+    alphabet (37^3 for lower-case letters, digits and space); it is numbered
+    with one small window and broadcast after a size check.
+    """
+    freq = (left.select(F.explode(left_grams).alias("gram"))
+            .unionByName(right.select(F.explode(right_grams).alias("gram")))
+            .groupBy("gram").agg(F.count(F.lit(1)).alias("freq")))
+    ranked = freq.withColumn("rank", F.row_number().over(Window.orderBy("freq", "gram")).cast("int"))
+    return broadcast_if_small(ranked.select("gram", "rank"), max_broadcast_grams)
+
+
+def gram_ids(df: DataFrame, id_col: str, grams: str, ranks: DataFrame, out: str = "_ids") -> DataFrame:
+    """(id, sorted array of gram ranks): the record's grams as integers, rarest first."""
+    exploded = df.select(id_col, F.explode(grams).alias("gram")).join(ranks, "gram")
+    return exploded.groupBy(id_col).agg(F.array_sort(F.collect_list("rank")).alias(out))
+
+
+def _prefix(ids: DataFrame, id_col: str, threshold: float, tag: str) -> DataFrame:
+    """(id, rank, position, size) rows for the prefix of each record's rank array."""
+    n = F.size("_ids")
     plen = n - F.ceil(n * F.lit(threshold) - F.lit(1e-9)).cast("int") + 1
-    return ordered.select(id_col, F.explode(F.slice("_ord", F.lit(1), plen)).alias("_g")).select(
-        id_col, F.col("_g.gram").alias("gram"))
+    return ids.select(id_col, n.alias(f"_{tag}n"), F.posexplode(F.slice("_ids", F.lit(1), plen)).alias(f"_{tag}pos", "rank"))
 
 
 def similarity_join(left: DataFrame, right: DataFrame, left_id: str, right_id: str,
@@ -66,64 +84,100 @@ def similarity_join(left: DataFrame, right: DataFrame, left_id: str, right_id: s
                     max_broadcast_grams: int = 1_000_000) -> DataFrame:
     """Exact pairs (left row, right row) with Jaccard distance below ``max_distance``.
 
-    The inputs must not share column names.  Records without grams take no part.
+    Candidates share a prefix gram and pass two filters that never drop a
+    qualifying pair: the length filter (t|A| <= |B| <= |A|/t) and the
+    position filter (Xiao et al., WWW 2008): at the first gram two records
+    share, 1 + min(|A| - i, |B| - j) must reach the overlap that similarity t
+    requires, t/(1+t) (|A| + |B|).  A pair survives when any shared prefix
+    gram passes, and the first shared one always does for a qualifying pair.
+    The inputs must not share column names; records without grams take no part.
     """
     if not 0.0 < max_distance <= 1.0:
         raise ValueError("max_distance must lie in (0, 1]")
     lq = left.filter(F.size(left_grams) > 0)
     rq = right.filter(F.size(right_grams) > 0)
-    if max_distance >= 1.0:
-        # any shared gram qualifies; the prefix is the whole set
-        threshold = 0.0
-    else:
-        threshold = 1.0 - max_distance
-    freq = (lq.select(F.explode(left_grams).alias("gram"))
-            .unionByName(rq.select(F.explode(right_grams).alias("gram")))
-            .groupBy("gram").agg(F.count(F.lit(1)).alias("freq")))
-    ranks = broadcast_if_small(freq, max_broadcast_grams)
-    lp = _prefix_grams(lq, left_id, left_grams, ranks, threshold)
-    rp = _prefix_grams(rq, right_id, right_grams, ranks, threshold)
-    cand = lp.join(rp, "gram").select(left_id, right_id).distinct()
-    pairs = cand.join(lq, left_id).join(rq, right_id)
+    threshold = 0.0 if max_distance >= 1.0 else 1.0 - max_distance
+    ranks = gram_ranks(lq, rq, left_grams, right_grams, max_broadcast_grams)
+    lids, rids = gram_ids(lq, left_id, left_grams, ranks), gram_ids(rq, right_id, right_grams, ranks)
+    joined = _prefix(lids, left_id, threshold, "l").join(_prefix(rids, right_id, threshold, "r"), "rank")
     if threshold > 0:
-        ln, rn = F.size(left_grams), F.size(right_grams)
-        pairs = pairs.filter((ln >= F.ceil(rn * F.lit(threshold) - F.lit(1e-9)))
-                             & (rn >= F.ceil(ln * F.lit(threshold) - F.lit(1e-9))))
-    dist = jaccard_distance(F.col(left_grams), F.col(right_grams))
-    return pairs.withColumn("distance", dist).filter(F.col("distance") < F.lit(max_distance))
+        ln, rn, t = F.col("_ln"), F.col("_rn"), F.lit(threshold)
+        need = F.ceil(t / (1 + t) * (ln + rn) - F.lit(1e-9))
+        # positions from posexplode start at 0, so |A| - i becomes n - pos - 1
+        joined = joined.filter((rn >= F.ceil(ln * t - F.lit(1e-9))) & (ln >= F.ceil(rn * t - F.lit(1e-9)))
+                               & (1 + F.least(ln - F.col("_lpos") - 1, rn - F.col("_rpos") - 1) >= need))
+    cand = joined.select(left_id, right_id).distinct()
+    return _verify(cand, lq, rq, lids, rids, left_id, right_id, max_distance)
+
+
+def _verify(cand: DataFrame, lq: DataFrame, rq: DataFrame, lids: DataFrame, rids: DataFrame,
+            left_id: str, right_id: str, max_distance: float) -> DataFrame:
+    """Measure candidate pairs exactly on their integer gram arrays, then attach the other columns."""
+    dist = jaccard_distance(F.col("_lg"), F.col("_rg"))
+    kept = (cand.join(lids.withColumnRenamed("_ids", "_lg"), left_id)
+            .join(rids.withColumnRenamed("_ids", "_rg"), right_id)
+            .select(left_id, right_id, dist.alias("distance"))
+            .filter(F.col("distance") < F.lit(max_distance)))
+    return kept.join(lq, left_id).join(rq, right_id)
+
+
+MERSENNE_31 = (1 << 31) - 1
+
+
+def _band_keys(hashes, bands: int, rows: int, seed: int):
+    import numpy as np
+
+    rng = np.random.default_rng(seed)
+    k = bands * rows
+    a = rng.integers(1, MERSENNE_31, size=k, dtype=np.int64)
+    b = rng.integers(0, MERSENNE_31, size=k, dtype=np.int64)
+    out = []
+    for h in hashes:
+        x = np.asarray(h, dtype=np.int64) % MERSENNE_31
+        sig = ((a[:, None] * x[None, :] + b[:, None]) % MERSENNE_31).min(axis=1).reshape(bands, rows)
+        key = np.zeros(bands, dtype=np.uint64)
+        for j in range(rows):
+            key = key * np.uint64(1000003) ^ sig[:, j].astype(np.uint64)
+        out.append(key.view(np.int64).tolist())
+    return out
+
+
+def minhash_bands(grams: Column, bands: int, rows: int, seed: int) -> Column:
+    """Band keys of a MinHash signature of ``bands * rows`` minima.
+
+    Spark hashes every gram once (xxhash64); minimum i is then the smallest
+    (a_i * h + b_i) mod (2^31 - 1) over the record's gram hashes, with seeded
+    a_i, b_i (a universal hash family), computed for a whole Arrow batch with
+    numpy.  Band j combines minima j*rows .. j*rows + rows - 1 into one key.
+    """
+    from pyspark.sql.types import ArrayType, LongType
+
+    @F.pandas_udf(ArrayType(LongType()))
+    def _bands(h: pd.Series) -> pd.Series:
+        return pd.Series(_band_keys(h, bands, rows, seed))
+
+    return _bands(F.transform(grams, lambda g: F.xxhash64(g)))
 
 
 def lsh_similarity_join(left: DataFrame, right: DataFrame, left_id: str, right_id: str,
                         left_grams: str, right_grams: str, max_distance: float,
-                        num_tables: int = 5, seed: int = 2027, num_features: int = 1 << 18) -> DataFrame:
-    """Approximate pairs from MinHash LSH, measured exactly and kept below ``max_distance``.
-
-    Grams are hashed to binary sparse vectors; MinHash buckets propose
-    candidates.  Every returned pair and distance is exact; recall grows with
-    ``num_tables``.  The same seed gives the same rows.
+                        bands: int = 10, rows: int = 3, seed: int = 2027) -> DataFrame:
+    """Approximate pairs from banded MinHash LSH, measured exactly, kept below ``max_distance``.
+
+    Two records become candidates when any of ``bands`` band keys agree; a
+    pair with Jaccard similarity s does so with probability 1 - (1 - s^rows)^bands
+    (Broder 1997; Indyk and Motwani 1998), about 0.9 at s = 0.6 with the
+    defaults and near 0 for unrelated records.  Every returned pair and
+    distance is exact; the same seed gives the same rows.
     """
-    from pyspark.ml.feature import HashingTF, MinHashLSH
-
     lq = left.filter(F.size(left_grams) > 0)
     rq = right.filter(F.size(right_grams) > 0)
-    # The optimizer may evaluate predicates on the hashed columns before the
-    # filters above, so rows those filters drop must still hash: they get a
-    # placeholder element instead of a NULL or empty array.
-    def safe(c: str) -> Column:
-        return F.when(F.size(c) > 0, F.col(c)).otherwise(F.array(F.lit("\u0000")))
-
-    tf = HashingTF(inputCol="_g", outputCol="_vec", numFeatures=num_features, binary=True)
-    lv = tf.transform(lq.select(left_id, safe(left_grams).alias("_g"))).select(left_id, "_vec")
-    rv = tf.transform(rq.select(right_id, safe(right_grams).alias("_g"))).select(right_id, "_vec")
-    model = MinHashLSH(inputCol="_vec", outputCol="_hashes", numHashTables=num_tables, seed=seed).fit(lv)
-    # Hash collisions can only merge grams, so the hashed distance may differ
-    # slightly from the exact one; propose generously and measure exactly.
-    loose = min(1.0, max_distance + 0.2)
-    cand = model.approxSimilarityJoin(lv, rv, loose, distCol="_approx").select(
-        F.col(f"datasetA.{left_id}").alias(left_id), F.col(f"datasetB.{right_id}").alias(right_id)).distinct()
-    pairs = cand.join(lq, left_id).join(rq, right_id)
-    dist = jaccard_distance(F.col(left_grams), F.col(right_grams))
-    return pairs.withColumn("distance", dist).filter(F.col("distance") < F.lit(max_distance))
+    lb = lq.select(left_id, F.posexplode(minhash_bands(F.col(left_grams), bands, rows, seed)).alias("_band", "_key"))
+    rb = rq.select(right_id, F.posexplode(minhash_bands(F.col(right_grams), bands, rows, seed)).alias("_band", "_key"))
+    cand = lb.join(rb, ["_band", "_key"]).select(left_id, right_id).distinct()
+    ranks = gram_ranks(lq, rq, left_grams, right_grams)
+    lids, rids = gram_ids(lq, left_id, left_grams, ranks), gram_ids(rq, right_id, right_grams, ranks)
+    return _verify(cand, lq, rq, lids, rids, left_id, right_id, max_distance)
 
 
 def shared_word_matches(right: DataFrame, right_words: str, left_names: DataFrame, name_col: str,

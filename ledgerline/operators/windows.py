@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.session import checkpoint_root
+from ledgerline.session import materialize
 
 
 def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "rn") -> DataFrame:
@@ -48,9 +48,8 @@ def global_row_index(df: DataFrame, order: Sequence[str], name: str = "row_index
     pulls the rows into a single partition.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    laid = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    laid = materialize(df.repartitionByRange(n, *order).sortWithinPartitions(*order))
     pos = F.monotonically_increasing_id()
     tagged = laid.withColumns({"_pid": F.spark_partition_id(), "_pos": pos.bitwiseAND(F.lit((1 << 33) - 1))})
     counts = laid.groupBy(F.spark_partition_id().alias("_pid")).count()

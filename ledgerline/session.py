@@ -51,3 +51,20 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     join (which adaptive execution may still turn into a broadcast).
     """
     return F.broadcast(df) if bounded(df, max_rows) else df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and continue from that copy.
+
+    The plan is cached while the checkpoint is written, so it is computed a
+    single time; the returned DataFrame keeps the partitioning but none of
+    the lineage, and survives the loss of the executors that computed it.
+    """
+    from pyspark import StorageLevel
+
+    checkpoint_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
