@@ -322,3 +322,70 @@ RADIUS_PROFILE_SQL = radius_profile_sql()
 COMPLIANCE_RADIUS_SQL = compliance_radius_sql()
 COMPLIANCE_UPDATE_SQL = compliance_update_sql()
 MERCHANT_PEERS_WITHIN_RADIUS_SQL = merchant_peers_within_radius_sql()
+
+
+# ---------------------------------------------------------------- the job on catalog tables
+
+def _ensure_table(spark: SparkSession, name: str, like: DataFrame, location: str, partition_by=()) -> None:
+    from ledgerline.sources.tables import register_table
+
+    if not spark.catalog.tableExists(name):
+        register_table(spark, name, location, df_schema=like, partition_by=partition_by)
+
+
+def run_compliance_job(spark: SparkSession, database: str, run_date, retain_days: int = DEFAULT_RETAIN_DAYS,
+                       pass_no: int = 1, extract_tag: str | None = None, warehouse: str | None = None,
+                       miles: float = DEFAULT_MILES) -> DataFrame:
+    """Run the three compliance jobs against the tables of ``database``.
+
+    Reads ``mid_compliance``, ``merchant_locations``, ``daily_txns`` and
+    ``blocked_chains``.  Writes ``peer_pairs`` (replaced), ``radius_profile``
+    (replaced) with ``radius_profile_history`` (partition extract_date = tag),
+    then stages the merged state as Parquet, adds it as partition
+    ``extract_date = tag`` of ``mid_compliance_history`` and finally replaces
+    ``mid_compliance`` from the stage.  A run stopped before that last step
+    leaves the state unchanged and can be rerun; a rerun with the same tag
+    replaces only that tag's history partitions.  Returns the new state.
+    """
+    from ledgerline.session import run_folder
+    from ledgerline.sources.sinks import write_parquet
+    from ledgerline.sources.tables import insert_table, overwrite_partitions, publish_snapshot
+
+    if pass_no not in (1, 2, 3):
+        raise ValueError(f"pass_no must be 1, 2 or 3, not {pass_no!r}")
+    run = as_date(run_date)
+    tag = extract_tag or str(run)
+    wh = warehouse or run_folder(spark, "compliance")
+    t = lambda n: f"`{database}`.`{n}`"
+    state, locations = spark.table(t("mid_compliance")), spark.table(t("merchant_locations"))
+    txns, blocked = spark.table(t("daily_txns")), spark.table(t("blocked_chains"))
+    check_blocklist(blocked)
+
+    due = select_due(state, run, retain_days)
+    located = due.join(locations.select(F.col("mid").alias("merchant_id")), "merchant_id", "left_semi")
+    if located.isEmpty():
+        return state
+
+    pairs = peer_pairs(due, locations, trailing_sales(txns, blocked, run), blocked, miles)
+    _ensure_table(spark, t("peer_pairs"), pairs, f"{wh}/peer_pairs")
+    write_parquet(pairs, f"{wh}/_stage/peer_pairs/{tag}")
+    insert_table(spark.read.parquet(f"{wh}/_stage/peer_pairs/{tag}"), t("peer_pairs"), overwrite=True)
+
+    prof = profile(spark.table(t("peer_pairs")))
+    prof_h = prof.withColumn("extract_date", F.lit(tag))
+    _ensure_table(spark, t("radius_profile"), prof, f"{wh}/radius_profile")
+    _ensure_table(spark, t("radius_profile_history"), prof_h, f"{wh}/radius_profile_history", ["extract_date"])
+    publish_snapshot(prof_h, t("radius_profile"), t("radius_profile_history"), "extract_date",
+                     f"{wh}/_stage/radius_profile/{tag}")
+
+    decisions = smallest_compliant_radius(spark.table(t("radius_profile")))
+    new_state = merge_state(state, decisions, run, pass_no)
+    stage = f"{wh}/_stage/mid_compliance/{tag}"
+    write_parquet(new_state, stage)
+    staged = spark.read.parquet(stage)
+    hist = staged.withColumn("extract_date", F.lit(tag))
+    _ensure_table(spark, t("mid_compliance_history"), hist, f"{wh}/mid_compliance_history", ["extract_date"])
+    overwrite_partitions(hist, t("mid_compliance_history"))
+    insert_table(staged, t("mid_compliance"), overwrite=True)
+    spark.catalog.refreshTable(t("mid_compliance"))
+    return spark.table(t("mid_compliance"))

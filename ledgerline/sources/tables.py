@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.sources.sinks import write_parquet
+from ledgerline.sources.sinks import path_exists, write_parquet
 
 
 @contextlib.contextmanager
@@ -43,7 +43,7 @@ def register_table(spark: SparkSession, name: str, location: str, df_schema: Dat
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df_schema.schema.fields)
         part = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{part} LOCATION '{location}'")
-    if partition_by:
+    if partition_by and path_exists(spark, location):
         spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
 
