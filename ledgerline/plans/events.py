@@ -88,7 +88,7 @@ def event_props_redact(spark: SparkSession, root: str, key: str = REDACT_KEY, va
     return _events(spark, root).select("event_id", F.to_json(J.replace_map_value(m, key, value)).alias("props_out"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL (DuckDB dialect), for tests
 
 EVENT_TIME_FROM_EPOCH_SQL = """
 SELECT event_id, make_timestamp(epoch_ms * 1000) AS event_ts,

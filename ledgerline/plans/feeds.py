@@ -290,7 +290,7 @@ def master_upsert_from_feed(spark: SparkSession, root: str) -> DataFrame:
     return upsert(master, feed_updates(_lines(spark, root), _registry(spark, root)), ["merchant_id"])
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL (DuckDB dialect), for tests
 
 _HDR = "WITH h AS (SELECT file_name, line AS header FROM feed_lines WHERE line_number = 1)"
 _DATA = ("l.line_number > 1 AND l.line <> '' AND l.line IS DISTINCT FROM h.header")

@@ -124,7 +124,7 @@ def requester_name_split(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL (DuckDB dialect), for tests
 
 MASTER_BLANK_TO_NULL_SQL = ("SELECT merchant_id, " + ", ".join(f"nullif({c}, '') AS {c}" for c in BLANK_TO_NULL_COLUMNS)
                             + " FROM merchant_master")

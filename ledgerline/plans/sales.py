@@ -217,7 +217,7 @@ def txn_enrichment(spark: SparkSession, root: str) -> DataFrame:
     return t.join(master, "merchant_id", "left").join(locs, "merchant_id", "left")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL (DuckDB dialect), for tests
 
 CHAIN_CATEGORY_SALES_SQL = """
 SELECT trim(chain_code) AS chain, trim(mcc) AS mcc, count(*) AS rows, sum(sales_amt) AS sales,

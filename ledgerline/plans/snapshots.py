@@ -149,7 +149,7 @@ def snapshot_partition_load(spark: SparkSession, root: str, dates: list[str] | N
     return load_partitions(rows, target or f"{run_folder(spark, 'snapshot_partition_load')}/history")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL (DuckDB dialect), for tests
 
 LATEST_SNAPSHOT_SQL = "SELECT * FROM location_snapshots WHERE extract_date = (SELECT max(extract_date) FROM location_snapshots)"
 SNAPSHOT_COUNT_CHANGE_SQL = """

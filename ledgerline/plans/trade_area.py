@@ -231,7 +231,7 @@ def merchant_peers_within_radius(spark: SparkSession, root: str, miles=DEFAULT_M
     return located_peers_within(table(spark, root, "merchant_locations"), miles)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL (DuckDB dialect), for tests
 
 def _b_sql() -> str:
     return "SELECT DISTINCT trim(i_chn) AS code FROM blocked_chains WHERE i_chn IS NOT NULL"

@@ -236,7 +236,7 @@ def file_sizes(spark: SparkSession, path: str) -> list[int]:
     return [s for _, s in list_files(spark, path)]
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL (DuckDB dialect), for tests
 
 ROW_BOUNDED_EXPORT_SQL = """
 SELECT CAST(merchant_id AS VARCHAR) AS merchant_id, terminal_id, mcc, chain_code, CAST(process_date AS VARCHAR) AS process_date,

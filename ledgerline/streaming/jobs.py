@@ -206,7 +206,7 @@ def route_files_stream(spark: SparkSession, landing: str, registry: DataFrame, a
     return read_partials(spark, f"{folder}/routes", ROUTE_SCHEMA)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL (DuckDB dialect), for tests
 
 TXN_STREAM_INGEST_SQL = "SELECT DISTINCT * FROM daily_txns WHERE process_date IS NOT NULL"
 DAILY_SALES_STREAM_TOTALS_SQL = """
