@@ -300,10 +300,16 @@ SELECT CASE WHEN sales_cnt < 0 THEN 0 WHEN sales_cnt < 1 THEN 1 WHEN sales_cnt <
             WHEN sales_cnt < 50 THEN 4 WHEN sales_cnt < 100 THEN 5 ELSE 6 END AS bucket, count(*) AS rows
 FROM daily_txns WHERE sales_cnt IS NOT NULL GROUP BY 1"""
 
+# DuckDB divides decimals in double, which would round a tie such as 29.905
+# down; the average is rounded half up from exact integer cents instead.
 MERCHANT_AVG_TICKET_SQL = """
-SELECT merchant_id, sum(sales_amt) AS total_sales, CAST(sum(sales_cnt) AS BIGINT) AS total_cnt,
-       CAST(round(sum(sales_amt) / nullif(CAST(sum(sales_cnt) AS DECIMAL(38,0)), 0), 2) AS DOUBLE) AS avg_ticket
-FROM daily_txns GROUP BY 1"""
+WITH g AS (SELECT merchant_id, sum(sales_amt) AS total_sales, CAST(sum(sales_cnt) AS BIGINT) AS total_cnt
+           FROM daily_txns GROUP BY 1),
+i AS (SELECT *, CAST(round(total_sales * 100) AS HUGEINT) AS n, CAST(total_cnt AS HUGEINT) AS d FROM g)
+SELECT merchant_id, total_sales, total_cnt,
+       CASE WHEN d = 0 THEN NULL
+            ELSE CAST(sign(n) * sign(d) * ((2 * abs(n) + abs(d)) // (2 * abs(d))) AS DOUBLE) / 100 END AS avg_ticket
+FROM i"""
 
 CATEGORY_SALES_CONCENTRATION_SQL = """
 WITH t AS (SELECT trim(mcc) AS category, merchant_id, sum(sales_amt) AS total FROM daily_txns GROUP BY 1, 2)
