@@ -47,14 +47,15 @@ def fill_rates(df: DataFrame, trim: bool = False) -> DataFrame:
                       F.col("e.blank_rows").alias("blank_rows"), "total_rows", pct.alias("pct_filled"))
 
 
-def publish_fill_rates(profile: DataFrame, table_name: str, folder: str, file_name: str = "fill_rate_report.csv") -> str:
+def publish_fill_rates(profile: DataFrame, table_name: str, folder: str, file_name: str = "fill_rate_report.csv",
+                       replace: bool = True) -> str:
     """One CSV report with a title row, then a header and one row per column."""
     cols = ["position", "column_name", "blank_rows", "total_rows", "pct_filled"]
     body = profile.select(F.col("position").alias("_o"),
                           F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols]).alias("value"))
     spark = profile.sparkSession
     head = spark.createDataFrame([(-1, f"fill rate report for {table_name}"), (0, ",".join(cols))], "_o int, value string")
-    return write_single_text(head.unionByName(body), folder, file_name, "_o")
+    return write_single_text(head.unionByName(body), folder, file_name, "_o", replace=replace)
 
 
 def table_fill_rate_report(spark: SparkSession, root: str, table_name: str = "merchant_master", trim: bool = False,

@@ -69,21 +69,29 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", compression
     w.parquet(path)
 
 
+def _claim_target(spark: SparkSession, path: str, replace: bool):
+    fs, target = _fs(spark, path)
+    if fs.exists(target):
+        if not replace:
+            raise FileExistsError(f"{path} exists; pass replace=True to replace it")
+        fs.delete(target, False)
+    return fs, target
+
+
 def write_single_file(df: DataFrame, folder: str, file_name: str, sep: str = "|", header: bool = True,
-                      quote_all: bool = False) -> str:
+                      quote_all: bool = False, replace: bool = False) -> str:
     """Write ``df`` as exactly one delimited file ``folder/file_name`` with one header.
 
     The rows are gathered into one output task (the price of a single file),
     written to a private staging folder, and the part file is renamed into
-    place; the staging folder is then removed.
+    place; the staging folder is then removed.  An existing file of that name
+    is replaced only when the caller asks for it with ``replace``.
     """
     spark = df.sparkSession
     stage = f"{folder.rstrip('/')}/_stage_{uuid.uuid4().hex}"
     write_delimited(df.coalesce(1), stage, sep=sep, header=header, quote_all=quote_all)
     parts = list_files(spark, stage)
-    fs, target = _fs(spark, f"{folder.rstrip('/')}/{file_name}")
-    if fs.exists(target):
-        fs.delete(target, False)
+    fs, target = _claim_target(spark, f"{folder.rstrip('/')}/{file_name}", replace)
     if parts:
         src = spark._jvm.org.apache.hadoop.fs.Path(parts[0][0])
         if not fs.rename(src, target):
@@ -125,15 +133,15 @@ def ceil_div(a: int, b: int) -> int:
     return int(math.ceil(a / float(b)))
 
 
-def write_single_text(lines: DataFrame, folder: str, file_name: str, order_col: str, value_col: str = "value") -> str:
-    """Write one text file whose lines are ``value_col`` in ``order_col`` order."""
+def write_single_text(lines: DataFrame, folder: str, file_name: str, order_col: str, value_col: str = "value",
+                      replace: bool = False) -> str:
+    """Write one text file whose lines are ``value_col`` in ``order_col`` order
+    (an existing file is replaced only with ``replace``)."""
     spark = lines.sparkSession
     stage = f"{folder.rstrip('/')}/_stage_{uuid.uuid4().hex}"
     lines.orderBy(order_col).coalesce(1).select(value_col).write.mode("overwrite").text(stage)
     parts = list_files(spark, stage)
-    fs, target = _fs(spark, f"{folder.rstrip('/')}/{file_name}")
-    if fs.exists(target):
-        fs.delete(target, False)
+    fs, target = _claim_target(spark, f"{folder.rstrip('/')}/{file_name}", replace)
     fs.rename(spark._jvm.org.apache.hadoop.fs.Path(parts[0][0]), target)
     remove_own_folder(spark, stage)
     remove_checksum_of(spark, target.toString())

@@ -111,3 +111,13 @@ def test_append_new_and_upsert_laws(spark):
     assert sorted(up.collect(), key=str) == sorted([("a", 9), ("c", 2)], key=str)
     assert sorted(upsert(up, spark.createDataFrame([("a", 9)], "mid string, v int"), ["mid"]).collect(),
                   key=str) == sorted(up.collect(), key=str)
+
+
+def test_previous_price_paths_agree(spark):
+    from tests.conftest import data_root
+    from ledgerline.plans.prices import previous_prices
+    updates = spark.read.parquet(f"{data_root('odd')}/price_updates.parquet")
+    cols = ["item_code", "merchant_id", "update_ms", "price", "prev_price"]
+    by_window = sorted(map(repr, previous_prices(updates).select(*cols).collect()))
+    by_index = sorted(map(repr, previous_prices(updates, window_max_rows=0).select(*cols).collect()))
+    assert by_window == by_index and len(by_window) > 0
