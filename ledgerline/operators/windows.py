@@ -58,3 +58,33 @@ def global_row_index(df: DataFrame, order: Sequence[str], name: str = "row_index
     return (tagged.join(F.broadcast(offsets), "_pid")
             .withColumn(name, (F.col("_off") + F.col("_pos") + 1).cast("bigint"))
             .drop("_pid", "_pos", "_off"))
+
+
+def rank_desc_checked(df: DataFrame, key: str, value: str, window_max_rows: int = 2_000_000) -> DataFrame:
+    """``rnk`` and ``dense_rnk`` of ``value`` (descending, NULL last) within ``key``.
+
+    The largest group is measured first; groups up to ``window_max_rows`` are
+    ranked by a window, one group per task.  Beyond that the ranks come from
+    global indexes instead: rnk is the first index of a (key, value) run minus
+    the first index of its group, plus one; dense_rnk is the same over the
+    distinct (key, value) pairs.  Both steps are range-partitioned sorts and
+    combinable aggregates, so one very large group is spread over many tasks.
+    """
+    largest = df.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+    if largest <= window_max_rows:
+        return rank_rows(df, [key], [F.col(value).desc_nulls_last()])
+    # order ascending on a descending-with-NULLs-last key
+    null_last = F.col(value).isNull().cast("int").alias("_vnull")
+    neg = F.coalesce(-F.col(value), F.lit(0).cast(df.schema[value].dataType)).alias("_vneg")
+    keyed = df.withColumns({"_vnull": null_last, "_vneg": neg})
+    ix = global_row_index(keyed, [key, "_vnull", "_vneg"], "_ix")
+    first_of_group = ix.groupBy(key).agg(F.min("_ix").alias("_g0"))
+    first_of_run = ix.groupBy(key, "_vnull", "_vneg").agg(F.min("_ix").alias("_r0"))
+    distinct_vals = global_row_index(keyed.select(key, "_vnull", "_vneg").distinct(), [key, "_vnull", "_vneg"], "_dx")
+    first_distinct = distinct_vals.groupBy(key).agg(F.min("_dx").alias("_d0"))
+    out = (ix.join(first_of_group, key).join(first_of_run, [key, "_vnull", "_vneg"])
+           .join(distinct_vals, [key, "_vnull", "_vneg"]).join(first_distinct, key))
+    return out.withColumns({
+        "rnk": (F.col("_r0") - F.col("_g0") + 1).cast("int"),
+        "dense_rnk": (F.col("_dx") - F.col("_d0") + 1).cast("int"),
+    }).drop("_vnull", "_vneg", "_ix", "_g0", "_r0", "_dx", "_d0")

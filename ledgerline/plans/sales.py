@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.dates import int_key, int_key_to_date, month_name
 from ledgerline.functions.numeric import bucketize
 from ledgerline.operators.relational import append_new, concentration, conditional_counts, trimmed_codes
-from ledgerline.operators.windows import number_rows, rank_rows, running_totals
+from ledgerline.operators.windows import number_rows, rank_desc_checked, running_totals
 from ledgerline.session import broadcast_if_small, table
 
 DEFAULT_AS_OF = dt.date(2027, 1, 1)
@@ -122,8 +122,7 @@ def terminal_subgroup_rank(spark: SparkSession, root: str) -> DataFrame:
 def merchant_sales_rank(spark: SparkSession, root: str) -> DataFrame:
     """Merchants ranked by total sales within each category, with and without gaps."""
     ms = _merchant_category_sales(_txns(spark, root)).withColumnRenamed("merchant_sales", "sales")
-    return rank_rows(ms, ["mcc"], [F.col("sales").desc_nulls_last()]).select(
-        "mcc", "merchant_id", "sales", "rnk", "dense_rnk")
+    return rank_desc_checked(ms, "mcc", "sales").select("mcc", "merchant_id", "sales", "rnk", "dense_rnk")
 
 
 def txn_counts_by_month(spark: SparkSession, root: str) -> DataFrame:

@@ -121,3 +121,16 @@ def test_previous_price_paths_agree(spark):
     by_window = sorted(map(repr, previous_prices(updates).select(*cols).collect()))
     by_index = sorted(map(repr, previous_prices(updates, window_max_rows=0).select(*cols).collect()))
     assert by_window == by_index and len(by_window) > 0
+
+
+def test_rank_paths_agree(spark):
+    from ledgerline.operators.windows import rank_desc_checked
+    rows = [("a", i, float(v) if v is not None else None) for i, v in
+            enumerate([5, 5, 3, None, 9, 3, 3, None, 1])] + [("b", 100, 2.0), ("b", 101, 2.0)]
+    df = spark.createDataFrame(rows, "k string, id long, v double")
+    cols = ["k", "id", "rnk", "dense_rnk"]
+    by_window = sorted(tuple(r) for r in rank_desc_checked(df, "k", "v").select(*cols).collect())
+    by_index = sorted(tuple(r) for r in rank_desc_checked(df, "k", "v", window_max_rows=0).select(*cols).collect())
+    assert by_window == by_index
+    ranks = {r[1]: (r[2], r[3]) for r in by_window}
+    assert ranks[4] == (1, 1) and ranks[0] == (2, 2) and ranks[2] == (4, 3) and ranks[3] == (8, 5)
