@@ -66,17 +66,34 @@ def gram_ranks(left: DataFrame, right: DataFrame, left_grams: str, right_grams:
     return broadcast_if_small(ranked.select("gram", "rank"), max_broadcast_grams)
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def gram_ids(df: DataFrame, id_col: str, grams: str, ranks: DataFrame, out: str = "_ids") -> DataFrame:
-    """(id, sorted array of gram ranks): the record's grams as integers, rarest first."""
+    """(id, sorted array of gram ranks): the record's grams as integers, rarest first.
+
+    The rows are spread by record id over the configured number of shuffle
+    partitions; this exchange is the one the grouping needs anyway, and
+    because its size is explicit, adaptive execution keeps the candidate
+    work downstream on all of those partitions even when the arrays are
+    small in bytes.  Ids are unique per record, so no partition is hot.
+    """
     exploded = df.select(id_col, F.explode(grams).alias("gram")).join(ranks, "gram")
-    return exploded.groupBy(id_col).agg(F.array_sort(F.collect_list("rank")).alias(out))
+    spread = exploded.repartition(shuffle_partitions(df), id_col)
+    return spread.groupBy(id_col).agg(F.array_sort(F.collect_list("rank")).alias(out))
 
 
 def _prefix(ids: DataFrame, id_col: str, threshold: float, tag: str) -> DataFrame:
-    """(id, rank, position, size) rows for the prefix of each record's rank array."""
+    """(id, rank, position, size, all ranks) rows for the prefix of each record.
+
+    Each prefix row carries the record's whole rank array, so a candidate
+    pair can be measured where it is found, without joining back.
+    """
     n = F.size("_ids")
     plen = n - F.ceil(n * F.lit(threshold) - F.lit(1e-9)).cast("int") + 1
-    return ids.select(id_col, n.alias(f"_{tag}n"), F.posexplode(F.slice("_ids", F.lit(1), plen)).alias(f"_{tag}pos", "rank"))
+    return ids.select(id_col, n.alias(f"_{tag}n"), F.col("_ids").alias(f"_{tag}g"),
+                      F.posexplode(F.slice("_ids", F.lit(1), plen)).alias(f"_{tag}pos", "rank"))
 
 
 def similarity_join(left: DataFrame, right: DataFrame, left_id: str, right_id: str,
@@ -84,7 +101,10 @@ def similarity_join(left: DataFrame, right: DataFrame, left_id: str, right_id: s
                     max_broadcast_grams: int = 1_000_000) -> DataFrame:
     """Exact pairs (left row, right row) with Jaccard distance below ``max_distance``.
 
-    Candidates share a prefix gram and pass two filters that never drop a
+    Records are replicated to the groups of their prefix grams together with
+    their whole gram arrays (Vernica, Carey and Li, SIGMOD 2010), so each
+    candidate is measured where the join finds it and only qualifying pairs
+    are de-duplicated.  Candidates share a prefix gram and pass two filters that never drop a
     qualifying pair: the length filter (t|A| <= |B| <= |A|/t) and the
     position filter (Xiao et al., WWW 2008): at the first gram two records
     share, 1 + min(|A| - i, |B| - j) must reach the overlap that similarity t
@@ -106,8 +126,10 @@ def similarity_join(left: DataFrame, right: DataFrame, left_id: str, right_id: s
         # positions from posexplode start at 0, so |A| - i becomes n - pos - 1
         joined = joined.filter((rn >= F.ceil(ln * t - F.lit(1e-9))) & (ln >= F.ceil(rn * t - F.lit(1e-9)))
                                & (1 + F.least(ln - F.col("_lpos") - 1, rn - F.col("_rpos") - 1) >= need))
-    cand = joined.select(left_id, right_id).distinct()
-    return _verify(cand, lq, rq, lids, rids, left_id, right_id, max_distance)
+    dist = jaccard_distance(F.col("_lg"), F.col("_rg"))
+    kept = (joined.select(left_id, right_id, dist.alias("distance"))
+            .filter(F.col("distance") < F.lit(max_distance)).distinct())
+    return kept.join(lq, left_id).join(rq, right_id)
 
 
 def _verify(cand: DataFrame, lq: DataFrame, rq: DataFrame, lids: DataFrame, rids: DataFrame,
