@@ -134,11 +134,28 @@ def load_routed_files(lines: DataFrame, registry: DataFrame, as_of: dt.date, war
     return written
 
 
+def report_unknown_headers(summary: DataFrame, folder: str) -> DataFrame:
+    """Write the files whose header matches no registered table to ``folder``
+    and log how many there are; returns those rows."""
+    import logging
+
+    unknown = summary.filter(F.col("table_name").isNull()).select("file_name")
+    write_parquet(unknown, folder)
+    found = unknown.sparkSession.read.parquet(folder)
+    n = found.count()
+    if n:
+        logging.getLogger("ledgerline.feeds").warning("%d landing file(s) with an unregistered header; see %s", n, folder)
+    return found
+
+
 def header_routed_load(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:
     """Route each landing file to its target table by exact header and load its data rows."""
     lines, registry = _lines(spark, root), _registry(spark, root)
-    load_routed_files(lines, registry, as_of, warehouse or run_folder(spark, "header_routed_load"))
-    return route_summary(lines, registry)
+    wh = warehouse or run_folder(spark, "header_routed_load")
+    load_routed_files(lines, registry, as_of, wh)
+    summary = route_summary(lines, registry)
+    report_unknown_headers(summary, f"{wh}/_unknown_headers/load_date={as_of}")
+    return summary
 
 
 _INT64 = r"^[+-]?[0-9]+$"

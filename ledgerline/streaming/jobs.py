@@ -102,6 +102,10 @@ def write_partial(df: DataFrame, folder: str, batch_id: int) -> None:
     write_parquet(df, f"{folder}/batch_id={batch_id}")
 
 
+def spark_read_partial(df: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    return df.sparkSession.read.parquet(f"{folder}/batch_id={batch_id}")
+
+
 def read_partials(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     if not path_exists(spark, folder):
         return spark.createDataFrame([], schema)
@@ -187,6 +191,10 @@ def route_batch(batch: DataFrame, batch_id: int, registry: DataFrame, as_of: dt.
     try:
         summary = route_summary(batch, registry)
         write_partial(summary, f"{folder}/routes", batch_id)
+        from ledgerline.plans.feeds import report_unknown_headers
+
+        report_unknown_headers(spark_read_partial(batch, f"{folder}/routes", batch_id),
+                               f"{folder}/unknown_headers/batch_id={batch_id}")
         reg = [(r.header_columns, r.table_name) for r in registry.select("header_columns", "table_name").distinct().collect()]
         data = with_header(batch).filter(is_data_line(F.col("line"), F.col("header")))
         for header, name in reg:

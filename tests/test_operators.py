@@ -134,3 +134,15 @@ def test_rank_paths_agree(spark):
     assert by_window == by_index
     ranks = {r[1]: (r[2], r[3]) for r in by_window}
     assert ranks[4] == (1, 1) and ranks[0] == (2, 2) and ranks[2] == (4, 3) and ranks[3] == (8, 5)
+
+
+def test_business_batches_do_not_change_the_result(spark, scratch):
+    from tests.conftest import data_root
+    from ledgerline.plans import linkage
+    root = data_root("sf0.001")
+    m = spark.read.parquet(f"{root}/merchant_master.parquet")
+    d = spark.read.parquet(f"{root}/business_directory.parquet")
+    whole = sorted((r.merchant_id, r.duns_number) for r in linkage.match_businesses(m, d).collect())
+    got = linkage.match_businesses_in_batches(m, d, 7, f"{scratch}/bm")
+    batched = sorted((int(r.merchant_id), int(r.duns_number)) for r in got.collect())
+    assert batched == whole and whole
