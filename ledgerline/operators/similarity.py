@@ -12,7 +12,6 @@ is the approximate banded-MinHash variant, also verified exactly.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import pandas as pd

@@ -356,7 +356,10 @@ def run_compliance_job(spark: SparkSession, database: str, run_date, retain_days
     run = as_date(run_date)
     tag = extract_tag or str(run)
     wh = warehouse or run_folder(spark, "compliance")
-    t = lambda n: f"`{database}`.`{n}`"
+
+    def t(name: str) -> str:
+        return f"`{database}`.`{name}`"
+
     state, locations = spark.table(t("mid_compliance")), spark.table(t("merchant_locations"))
     txns, blocked = spark.table(t("daily_txns")), spark.table(t("blocked_chains"))
     check_blocklist(blocked)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerline.session import run_folder, table
-from ledgerline.sources.sinks import (list_files, write_delimited, write_parquet, write_single_file,
+from ledgerline.sources.sinks import (write_delimited, write_parquet, write_single_file,
                                       write_single_text, write_size_bounded)
 from ledgerline.sources.tables import insert_table, rewrite_table, session_setting
 
@@ -233,10 +233,6 @@ def read_parquet_merged(spark: SparkSession, path: str, columns: list[str] | Non
     return df.select(*columns) if columns else df
 
 
-def file_sizes(spark: SparkSession, path: str) -> list[int]:
-    return [s for _, s in list_files(spark, path)]
-
-
 # ---------------------------------------------------------------- the same results in SQL (DuckDB dialect), for tests
 
 ROW_BOUNDED_EXPORT_SQL = """

@@ -7,9 +7,7 @@ as well as local disk.
 
 from __future__ import annotations
 
-import math
 import uuid
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -123,16 +121,6 @@ def write_size_bounded(df: DataFrame, path: str, target_bytes: int, stage: str)
     return n
 
 
-def iter_lines(spark: SparkSession, path: str) -> Iterator[str]:
-    """Lines of one small text file (for reading back a report)."""
-    for r in spark.read.text(path).toLocalIterator():
-        yield r[0]
-
-
-def ceil_div(a: int, b: int) -> int:
-    return int(math.ceil(a / float(b)))
-
-
 def write_single_text(lines: DataFrame, folder: str, file_name: str, order_col: str, value_col: str = "value",
                       replace: bool = False) -> str:
     """Write one text file whose lines are ``value_col`` in ``order_col`` order
