@@ -353,3 +353,27 @@ WITH c AS (SELECT merchant_id, terminal_id, count(*) AS freq FROM daily_txns GRO
 SELECT merchant_id, terminal_id, freq FROM (
   SELECT *, row_number() OVER (PARTITION BY merchant_id ORDER BY freq DESC, terminal_id DESC) AS rn FROM c)
 WHERE rn = 1"""
+
+
+def late_load_summary(spark: SparkSession, root: str, late_days: int = 2) -> DataFrame:
+    """Per process month: batches, batches loaded ``late_days`` or more days after
+    midnight of their process date, that share, and the largest delay in days."""
+    t = _txns(spark, root).filter(F.col("process_date").isNotNull())
+    day = int_key_to_date("process_date")
+    delay = F.datediff(F.to_date("load_ts"), day)
+    late = F.col("load_ts") >= F.timestamp_add("DAY", F.lit(late_days), F.to_timestamp_ntz(day))
+    g = t.groupBy((F.col("process_date") / 100).cast("int").alias("process_month")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.coalesce(late, F.lit(False))).alias("late_rows"),
+        F.max(delay).alias("max_delay_days"))
+    return g.withColumn("late_share", F.col("late_rows") / F.col("rows")).select(
+        "process_month", "rows", "late_rows", "late_share", "max_delay_days")
+
+
+LATE_LOAD_SUMMARY_SQL = """
+WITH t AS (SELECT process_date, load_ts, CAST(strptime(CAST(process_date AS VARCHAR), '%Y%m%d') AS DATE) AS d
+           FROM daily_txns WHERE process_date IS NOT NULL)
+SELECT CAST(process_date // 100 AS INTEGER) AS process_month, count(*) AS rows,
+       count(*) FILTER (WHERE load_ts >= d + INTERVAL 2 DAY) AS late_rows,
+       (count(*) FILTER (WHERE load_ts >= d + INTERVAL 2 DAY))::DOUBLE / count(*) AS late_share,
+       max(CAST(load_ts AS DATE) - d) AS max_delay_days
+FROM t GROUP BY 1"""

@@ -392,3 +392,27 @@ def run_compliance_job(spark: SparkSession, database: str, run_date, retain_days
     insert_table(staged, t("mid_compliance"), overwrite=True)
     spark.catalog.refreshTable(t("mid_compliance"))
     return spark.table(t("mid_compliance"))
+
+
+def state_summary(state: DataFrame) -> DataFrame:
+    """Per trimmed category of the compliance state: merchants, and how many are
+    compliant, exempt, not compliant or never run, with the mean compliant radius."""
+    r = F.col("non_compl_reason")
+    return state.groupBy(F.trim("mrch_mcc").alias("mcc")).agg(
+        F.count_distinct("merchant_id").alias("merchants"),
+        F.count_if(r == 0).alias("compliant"), F.count_if(r == 1).alias("exempt"),
+        F.count_if(r == 9).alias("not_compliant"), F.count_if(r.isNull()).alias("never_run"),
+        F.avg(F.when(r == 0, F.col("compl_at"))).alias("avg_compliant_radius"))
+
+
+def compliance_state_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of compliance outcomes per category in the current compliance state."""
+    return state_summary(table(spark, root, "mid_compliance"))
+
+
+COMPLIANCE_STATE_SUMMARY_SQL = """
+SELECT trim(mrch_mcc) AS mcc, count(DISTINCT merchant_id) AS merchants,
+       count(*) FILTER (WHERE non_compl_reason = 0) AS compliant, count(*) FILTER (WHERE non_compl_reason = 1) AS exempt,
+       count(*) FILTER (WHERE non_compl_reason = 9) AS not_compliant, count(*) FILTER (WHERE non_compl_reason IS NULL) AS never_run,
+       avg(CASE WHEN non_compl_reason = 0 THEN compl_at END) AS avg_compliant_radius
+FROM mid_compliance GROUP BY 1"""
