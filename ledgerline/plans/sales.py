@@ -90,7 +90,9 @@ def _merchant_category_sales(t: DataFrame) -> DataFrame:
 def merchant_share_of_category(spark: SparkSession, root: str) -> DataFrame:
     """Merchant sales beside category totals and the merchant's share of them."""
     ms = _merchant_category_sales(_txns(spark, root))
-    cats = ms.groupBy("mcc").agg(F.sum("merchant_sales").alias("category_sales"),
+    # the total of merchant totals equals the total of the raw decimal(15,2)
+    # rows, so it fits the decimal(25,2) a direct sum would have
+    cats = ms.groupBy("mcc").agg(F.sum("merchant_sales").cast("decimal(25,2)").alias("category_sales"),
                                  F.count(F.lit(1)).alias("merchants_in_category"))
     return ms.join(cats, "mcc").select(
         "merchant_id", "mcc", "merchant_sales", "category_sales", "merchants_in_category",
