@@ -216,7 +216,7 @@ def audit_tables(spark: SparkSession, database: str, contains: str, run_ts: dt.d
         full = f"`{database}`.`{t.name}`"
         try:
             cnt = spark.table(full).count()
-            cols = [c for c in spark.catalog.listColumns(t.name, database) if c.isPartition]
+            cols = [c for c in spark.catalog.listColumns(f"{database}.{t.name}") if c.isPartition]
             nparts = spark.sql(f"SHOW PARTITIONS {full}").count() if cols else None
             rows.append((t.name, cnt, nparts, _table_location(spark, full), None, run_ts))
         except Exception as exc:  # one bad table must not stop the audit
