@@ -30,8 +30,11 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
             spark.conf.set(key, old)
 
 
-def ensure_database(spark: SparkSession, db: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
+def ensure_database(spark: SparkSession, db: str, location: str | None = None) -> None:
+    """Create the database if missing, at ``location`` when given (otherwise
+    under the session's warehouse folder)."""
+    loc = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`{loc}")
 
 
 def register_table(spark: SparkSession, name: str, location: str, df_schema: DataFrame | None = None,
@@ -94,3 +97,23 @@ def publish_snapshot(df: DataFrame, current: str, history: str, partition_col: s
     overwrite_partitions(staged, history)
     insert_table(staged.drop(partition_col), current, overwrite=True)
     spark.catalog.refreshTable(current)
+
+
+def insert_partition(df: DataFrame, name: str, spec: dict[str, str], overwrite: bool = False) -> None:
+    """SQL insert of ``df`` into the named partition ``spec`` of table ``name``.
+
+    ``df`` holds the table's non-partition columns; it is exposed as a
+    temporary view and inserted with ``INSERT INTO|OVERWRITE ... PARTITION``,
+    which touches only that partition.
+    """
+    spark = df.sparkSession
+    view = f"_ledgerline_insert_{abs(hash((name, tuple(sorted(spec.items())))))}"
+    cols = [c for c in spark.table(name).columns if c not in spec]
+    df.select(*cols).createOrReplaceTempView(view)
+    part = ", ".join(f"`{k}` = '{str(v).replace(chr(39), chr(39) * 2)}'" for k, v in spec.items())
+    mode = "OVERWRITE" if overwrite else "INTO"
+    try:
+        spark.sql(f"INSERT {mode} {name} PARTITION ({part}) SELECT {', '.join(f'`{c}`' for c in cols)} FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
+    spark.catalog.refreshTable(name)

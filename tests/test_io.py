@@ -110,3 +110,15 @@ def test_write_single_file_quotes(spark, scratch):
     path = write_single_file(df, scratch, "one.csv", sep=",", quote_all=True)
     with open(path.replace("file:", ""), encoding="utf-8") as fh:
         assert fh.read().splitlines() == ['"x","y"', '"a|b",""']
+
+
+def test_insert_named_partition(spark, scratch):
+    from ledgerline.sources.tables import insert_partition
+    df = spark.createDataFrame([("a", "2025-01-01")], "v string, d string")
+    df.write.partitionBy("d").parquet(f"{scratch}/np")
+    register_table(spark, "ledgerline_np_test", f"{scratch}/np", df_schema=df, partition_by=["d"])
+    insert_partition(spark.createDataFrame([("b",), ("c",)], "v string"), "ledgerline_np_test", {"d": "2025-01-02"})
+    insert_partition(spark.createDataFrame([("z",)], "v string"), "ledgerline_np_test", {"d": "2025-01-01"}, overwrite=True)
+    got = sorted(tuple(r) for r in spark.table("ledgerline_np_test").collect())
+    spark.sql("DROP TABLE ledgerline_np_test")
+    assert got == [("b", "2025-01-02"), ("c", "2025-01-02"), ("z", "2025-01-01")]

@@ -17,7 +17,7 @@ RUN = dt.date(2027, 1, 1)
 
 def make_db(spark, scratch, root):
     db = f"ledgerline_job_{uuid.uuid4().hex[:8]}"
-    ensure_database(spark, db)
+    ensure_database(spark, db, f"{scratch}/db")
     for t in ["mid_compliance", "merchant_locations", "daily_txns", "blocked_chains"]:
         df = spark.read.parquet(f"{root}/{t}.parquet")
         write_parquet(df, f"{scratch}/{t}")
