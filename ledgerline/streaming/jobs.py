@@ -40,7 +40,12 @@ def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
     q.awaitTermination()
 
 
-def read_stream(spark: SparkSession, source: str, schema: StructType, max_files: int | None = None) -> DataFrame:
+DEFAULT_MAX_FILES = 1000
+
+
+def read_stream(spark: SparkSession, source: str, schema: StructType, max_files: int | None = DEFAULT_MAX_FILES) -> DataFrame:
+    """A Parquet file stream; a backlog is taken in micro-batches of at most
+    ``max_files`` files (``None`` takes everything available in one batch)."""
     r = spark.readStream.schema(schema)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
@@ -78,7 +83,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, target: str, quarantine: str)
 
 
 def ingest_transactions(spark: SparkSession, source: str, target: str, quarantine: str, checkpoint: str,
-                        schema: StructType, max_files: int | None = None) -> DataFrame:
+                        schema: StructType, max_files: int | None = DEFAULT_MAX_FILES) -> DataFrame:
     """Continuously ingest settled batches; returns the target table read back."""
     stream = read_stream(spark, source, schema, max_files)
     run_available(stream, lambda df, bid: ingest_batch(df, bid, target, quarantine), checkpoint)
@@ -131,7 +136,7 @@ def fold_daily(partials: DataFrame) -> DataFrame:
 
 
 def daily_totals_stream(spark: SparkSession, source: str, folder: str, checkpoint: str, schema: StructType,
-                        max_files: int | None = None) -> DataFrame:
+                        max_files: int | None = DEFAULT_MAX_FILES) -> DataFrame:
     stream = read_stream(spark, source, schema, max_files)
     run_available(stream, lambda df, bid: write_partial(daily_partial(df), folder, bid), checkpoint)
     return fold_daily(read_partials(spark, folder, DAILY_SCHEMA))
@@ -162,7 +167,7 @@ def fold_latest(partials: DataFrame) -> DataFrame:
 
 
 def latest_location_stream(spark: SparkSession, source: str, folder: str, checkpoint: str, schema: StructType,
-                           max_files: int | None = None) -> DataFrame:
+                           max_files: int | None = DEFAULT_MAX_FILES) -> DataFrame:
     stream = read_stream(spark, source, schema, max_files)
     run_available(stream, lambda df, bid: write_partial(latest_partial(df), folder, bid), checkpoint)
     return fold_latest(read_partials(spark, folder, LATEST_SCHEMA))
