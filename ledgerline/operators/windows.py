@@ -21,9 +21,16 @@ def rank_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Da
     return df.withColumns({"rnk": F.rank().over(w), "dense_rnk": F.dense_rank().over(w)})
 
 
-def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column], aggs: dict[str, Column]) -> DataFrame:
-    """Running aggregates from the first row of the group to the current row."""
-    w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column], aggs: dict[str, Column],
+                   ties_share: bool = False) -> DataFrame:
+    """Running aggregates from the first row of the group to the current row.
+
+    With ``ties_share`` the frame is RANGE-based, so rows tied on the order
+    key all get the value as of the last of them (SQL's default frame).
+    """
+    w = Window.partitionBy(*keys).orderBy(*order)
+    w = (w.rangeBetween(Window.unboundedPreceding, Window.currentRow) if ties_share
+         else w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return df.withColumns({n: a.over(w) for n, a in aggs.items()})
 
 
