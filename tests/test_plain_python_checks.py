@@ -1,4 +1,4 @@
-"""JSON edits and lookups against a plain-Python reading of the same documents."""
+"""Jobs checked against a plain-Python reading of the same rows (JSON documents, edit distances)."""
 
 import json
 
@@ -76,3 +76,26 @@ def test_extract_nulls_unparsable_documents(spark):
     for r in events.event_location_extract(spark, root).collect():
         if parse(src[r.event_id]) is None:
             assert (r.doc_id, r.doc_date, r.location_id) == (None, None, None)
+
+
+def levenshtein(a: str, b: str) -> int:
+    prev = list(range(len(b) + 1))
+    for i, ca in enumerate(a, 1):
+        cur = [i]
+        for j, cb in enumerate(b, 1):
+            cur.append(min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + (ca != cb)))
+        prev = cur
+    return prev[-1]
+
+
+def test_edit_ratio_matches_plain_python(spark):
+    from ledgerline.plans import linkage
+    root = data_root("odd")
+    src = {r.duns_number: (r.business_name, r.secondary_name)
+           for r in spark.read.parquet(f"{root}/business_directory.parquet").collect()}
+    for r in linkage.directory_name_edit_ratio(spark, root).collect():
+        a, b = src[r.duns_number]
+        if a is None or b is None or (a == "" and b == ""):
+            assert r.distance is None
+        else:
+            assert abs(r.distance - levenshtein(a, b) / max(len(a), len(b))) < 1e-12
