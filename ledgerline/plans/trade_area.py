@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import as_date, int_key
@@ -139,11 +139,15 @@ def merge_state(state: DataFrame, decisions: DataFrame, run_date: dt.date | str,
 
     Compliant decisions get the run date and reason 0; others 999999, reason 9
     and a NULL date so the merchant is due again.  Every row is stamped with
-    the pass that produced the state.
+    the pass that produced the state.  Decisions and old rows are unioned
+    with a source tag and, per merchant, the decision rows win when there
+    are any; so the decisions are used once, and each merchant's handful of
+    rows is one small window group.
     """
     if pass_no not in (1, 2, 3):
         raise ValueError(f"pass_no must be 1, 2 or 3, not {pass_no!r}")
     ok = F.col("compl_at") < NOT_COMPLIANT
+    cols = ["merchant_id", "mrch_mcc", "compl_at", "last_run_dt", "non_compl_reason", "compl_pass"]
     new = decisions.select(
         "merchant_id",
         F.col("mcc").alias("mrch_mcc"),
@@ -151,11 +155,13 @@ def merge_state(state: DataFrame, decisions: DataFrame, run_date: dt.date | str,
         F.when(ok, F.lit(as_date(run_date))).alias("last_run_dt"),
         F.when(ok, F.lit(0)).otherwise(F.lit(9)).cast("int").alias("non_compl_reason"),
         F.lit(pass_no).cast("int").alias("compl_pass"),
+        F.lit(1).alias("_src"),
     )
-    carried = state.join(decisions.select("merchant_id").distinct(), "merchant_id", "left_anti").select(
-        "merchant_id", "mrch_mcc", "compl_at", "last_run_dt", "non_compl_reason", "compl_pass"
-    )
-    return new.unionByName(carried).withColumn("exec_stg", F.lit(f"pass {pass_no} - completed"))
+    old = state.select(*cols, F.lit(0).alias("_src"))
+    both = new.unionByName(old)
+    latest = F.max("_src").over(Window.partitionBy("merchant_id"))
+    return (both.withColumn("_win", latest).filter(F.col("_src") == F.col("_win")).select(*cols)
+            .withColumn("exec_stg", F.lit(f"pass {pass_no} - completed")))
 
 
 def check_blocklist(blocked: DataFrame) -> None:
