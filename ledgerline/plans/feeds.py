@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import split_pieces
-from ledgerline.session import broadcast_if_small, run_folder, table
+from ledgerline.session import broadcast_if_small, materialize, run_folder, table
 from ledgerline.sources.sinks import write_parquet
 from ledgerline.sources.tables import session_setting
 
@@ -47,10 +47,16 @@ def is_data_line(line: Column, header: Column) -> Column:
     return (F.col("line_number") > 1) & (line != F.lit("")) & ~line.eqNullSafe(header)
 
 
-def files_for(lines: DataFrame, registry: DataFrame, table_names: list[str]) -> DataFrame:
+def shared_headers(lines: DataFrame) -> DataFrame:
+    """The header table computed once and kept in the checkpoint folder, for
+    jobs that use it several times (one row per file, so it stays small)."""
+    return materialize(headers(lines))
+
+
+def files_for(lines: DataFrame, registry: DataFrame, table_names: list[str], hdrs: DataFrame | None = None) -> DataFrame:
     """Files whose header is registered to one of ``table_names`` (one row per file)."""
     reg = registry.filter(F.col("table_name").isin(table_names)).select(F.col("header_columns").alias("header")).distinct()
-    return headers(lines).join(F.broadcast(reg), "header", "left_semi")
+    return (hdrs if hdrs is not None else headers(lines)).join(F.broadcast(reg), "header", "left_semi")
 
 
 def file_base(c: Column) -> Column:
@@ -68,9 +74,9 @@ def _registry(spark: SparkSession, root: str) -> DataFrame:
     return table(spark, root, "header_registry")
 
 
-def count_rows_per_file(lines: DataFrame, below: int | None = None) -> DataFrame:
+def count_rows_per_file(lines: DataFrame, below: int | None = None, hdrs: DataFrame | None = None) -> DataFrame:
     """Data rows per file; header-only files give 0; optionally only short files."""
-    out = with_header(lines).groupBy("file_name").agg(
+    out = with_header(lines, hdrs).groupBy("file_name").agg(
         F.count_if(is_data_line(F.col("line"), F.col("header"))).alias("data_rows"))
     out = out.select("file_name", file_base(F.col("file_name")).alias("file_base"), "data_rows")
     return out.filter(F.col("data_rows") < below) if below is not None else out
@@ -98,8 +104,8 @@ def delimiter_audit(spark: SparkSession, root: str) -> DataFrame:
 def route_summary(lines: DataFrame, registry: DataFrame) -> DataFrame:
     """(file, target table, data lines) for each exact header match; unknown headers
     appear once with a NULL table and 0 rows."""
-    counts = count_rows_per_file(lines).select("file_name", "data_rows")
-    hdrs = headers(lines)
+    hdrs = shared_headers(lines)
+    counts = count_rows_per_file(lines, hdrs=hdrs).select("file_name", "data_rows")
     reg = registry.select(F.col("header_columns").alias("header"), "table_name").distinct()
     routed = hdrs.join(F.broadcast(reg), "header", "left").join(counts, "file_name")
     return routed.select(
@@ -218,13 +224,14 @@ def manifest_rows(requests: DataFrame, lines: DataFrame, run_ts: dt.datetime, as
     A request names a file by full path or by base name; the lowest req_id
     wins.  The two ways of matching are two equi-joins, not an OR join.
     """
-    files = headers(lines).select("file_name", file_base(F.col("file_name")).alias("base"))
+    hdrs = shared_headers(lines)
+    files = hdrs.select("file_name", file_base(F.col("file_name")).alias("base"))
     req = requests.select("req_id", "req_name", "create_ts", F.col("file_name").alias("req_file"))
     by_path = files.join(req, files.file_name == req.req_file)
     by_base = files.join(req, files.base == req.req_file)
     both = by_path.unionByName(by_base).select("file_name", "req_id", "req_name", "create_ts")
     chosen = both.groupBy("file_name").agg(F.min(F.struct("req_id", "req_name", "create_ts")).alias("r"))
-    data = with_header(lines).filter(is_data_line(F.col("line"), F.col("header")))
+    data = with_header(lines, hdrs).filter(is_data_line(F.col("line"), F.col("header")))
     return data.join(chosen, "file_name").select(
         F.col("r.req_id").alias("req_id"), F.col("r.req_name").alias("req_name"), "file_name", "line_number", "line",
         F.lit(run_ts).cast("timestamp").alias("process_ts"), F.col("r.create_ts").alias("create_ts"),
@@ -260,7 +267,7 @@ def packed_price_parse(spark: SparkSession, root: str) -> DataFrame:
 def schema_drift(lines: DataFrame, registry: DataFrame, master: DataFrame) -> DataFrame:
     """Columns present only in the merchant feed files or only in the master table,
     with the number of rows holding data in each."""
-    files = files_for(lines, registry, MERCHANT_FEED_TABLES)
+    files = materialize(files_for(lines, registry, MERCHANT_FEED_TABLES))
     file_cols = files.select("file_name", F.posexplode(split_pieces("header", PIPE)).alias("pos", "name")).withColumn(
         "column_name", F.lower("name"))
     table_cols = [c.lower() for c in master.columns]
@@ -304,7 +311,10 @@ def master_upsert_from_feed(spark: SparkSession, root: str) -> DataFrame:
     from ledgerline.operators.relational import upsert
 
     master = table(spark, root, "merchant_master").select(*MERCHANT_FIELDS)
-    return upsert(master, feed_updates(_lines(spark, root), _registry(spark, root)), ["merchant_id"])
+    # the updates (one row per merchant) feed both the new rows and the
+    # anti-join, so they are computed once
+    updates = materialize(feed_updates(_lines(spark, root), _registry(spark, root)))
+    return upsert(master, updates, ["merchant_id"])
 
 
 # ---------------------------------------------------------------- the same results in SQL (DuckDB dialect), for tests

@@ -16,7 +16,7 @@ from ledgerline.functions.dates import int_key, int_key_to_date, month_name
 from ledgerline.functions.numeric import bucketize
 from ledgerline.operators.relational import append_new, concentration, conditional_counts, trimmed_codes
 from ledgerline.operators.windows import number_rows, rank_desc_checked, running_totals
-from ledgerline.session import broadcast_if_small, table
+from ledgerline.session import broadcast_if_small, materialize, table
 
 DEFAULT_AS_OF = dt.date(2027, 1, 1)
 SALES_COUNT_SPLITS = [float("-inf"), 0.0, 1.0, 5.0, 10.0, 50.0, 100.0, float("inf")]
@@ -88,8 +88,12 @@ def _merchant_category_sales(t: DataFrame) -> DataFrame:
 
 
 def merchant_share_of_category(spark: SparkSession, root: str) -> DataFrame:
-    """Merchant sales beside category totals and the merchant's share of them."""
-    ms = _merchant_category_sales(_txns(spark, root))
+    """Merchant sales beside category totals and the merchant's share of them.
+
+    The merchant totals feed both sides of the join; they are computed once
+    (one scan of the transactions) and shared through the checkpoint folder.
+    """
+    ms = materialize(_merchant_category_sales(_txns(spark, root)))
     # the total of merchant totals equals the total of the raw decimal(15,2)
     # rows, so it fits the decimal(25,2) a direct sum would have
     cats = ms.groupBy("mcc").agg(F.sum("merchant_sales").cast("decimal(25,2)").alias("category_sales"),
