@@ -118,26 +118,29 @@ def load_routed_files(lines: DataFrame, registry: DataFrame, as_of: dt.date, war
 
     Fields are named by the header, kept as text, and written to partition
     load_date = as_of; a rerun replaces only that partition of each target.
-    One scan and one write per target table; returns the tables written.
+    The lines are read once: every data line is routed to its target table(s)
+    and staged partitioned by table, then each target reads only its own
+    partition.  Returns the tables written.
     """
     spark = lines.sparkSession
-    reg = [(r.header_columns, r.table_name) for r in registry.select("header_columns", "table_name").distinct().collect()]
-    data = with_header(lines).filter(is_data_line(F.col("line"), F.col("header")))
-    written = []
-    by_table: dict[str, list[str]] = {}
-    for header, name in reg:
-        by_table.setdefault(name, []).append(header)
-    for name, hdrs in sorted(by_table.items()):
-        for h in hdrs:
-            cols = h.split(PIPE)
-            parts = split_pieces("line", PIPE)
-            rows = data.filter(F.col("header") == F.lit(h)).select(
-                "file_name", "line_number", *[F.get(parts, i).alias(c) for i, c in enumerate(cols)],
-                F.lit(str(as_of)).alias("load_date"))
-            with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-                rows.write.mode("overwrite").partitionBy("load_date").parquet(f"{warehouse}/{name}")
-        written.append(name)
-    return written
+    reg = registry.select(F.col("header_columns").alias("header"), "table_name").distinct()
+    targets = [(r.header, r.table_name) for r in reg.collect()]
+    stage = f"{run_folder(spark, 'routing')}/routed_lines"
+    routed = (with_header(lines).filter(is_data_line(F.col("line"), F.col("header")))
+              .join(F.broadcast(reg), "header").select("table_name", "header", "file_name", "line_number", "line"))
+    routed.write.mode("overwrite").partitionBy("table_name").parquet(stage)
+    staged = spark.read.parquet(stage)
+    written = set()
+    for header, name in sorted(targets, key=lambda t: (t[1], t[0])):
+        cols = header.split(PIPE)
+        parts = split_pieces("line", PIPE)
+        rows = staged.filter((F.col("table_name") == name) & (F.col("header") == header)).select(
+            "file_name", "line_number", *[F.get(parts, i).alias(c) for i, c in enumerate(cols)],
+            F.lit(str(as_of)).alias("load_date"))
+        with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+            rows.write.mode("overwrite").partitionBy("load_date").parquet(f"{warehouse}/{name}")
+        written.add(name)
+    return sorted(written)
 
 
 def report_unknown_headers(summary: DataFrame, folder: str) -> DataFrame:
@@ -196,13 +199,14 @@ def validate_txn_lines(lines: DataFrame, registry: DataFrame) -> DataFrame:
 
 def load_txn_feed(checked: DataFrame, target: str, quarantine: str) -> None:
     """Valid rows to a table partitioned by txn_dt (replacing only those dates);
-    invalid lines with their reason to a quarantine table."""
+    invalid lines with their reason to a quarantine table partitioned by file."""
     spark = checked.sparkSession
     valid = checked.filter(F.col("reason").isNull()).drop("reason", "_n", "line")
-    bad = checked.filter(F.col("reason").isNotNull()).select("file_name", "line_number", "line", "reason")
+    bad = checked.filter(F.col("reason").isNotNull()).select("line_number", "line", "reason", "file_name")
     with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         valid.hint("rebalance", "txn_dt").write.mode("overwrite").partitionBy("txn_dt").parquet(target)
-    write_parquet(bad, quarantine)
+        # a rerun of a file replaces that file's quarantined lines only
+        bad.write.mode("overwrite").partitionBy("file_name").parquet(quarantine)
 
 
 def typed_txn_feed_load(spark: SparkSession, root: str, target: str | None = None,

@@ -102,7 +102,7 @@ def new_entities_report(spark: SparkSession, root: str, folder: str | None = Non
     """New merchants of the current extract; also written as one fully quoted CSV with a header."""
     report = new_entities(_snaps(spark, root), table(spark, root, "merchant_master"))
     out = folder or run_folder(spark, "new_entities_report")
-    stage = f"{out}/_rows"
+    stage = f"{run_folder(spark, 'new_entities_report')}/rows"
     write_parquet(report, stage)
     staged = spark.read.parquet(stage)
     write_single_file(staged, out, "new_entities.csv", sep=",", header=True, quote_all=True)

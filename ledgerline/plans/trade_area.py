@@ -362,6 +362,7 @@ def run_compliance_job(spark: SparkSession, database: str, run_date, retain_days
     run = as_date(run_date)
     tag = extract_tag or str(run)
     wh = warehouse or run_folder(spark, "compliance")
+    stages = run_folder(spark, "compliance_stages")
 
     def t(name: str) -> str:
         return f"`{database}`.`{name}`"
@@ -377,19 +378,19 @@ def run_compliance_job(spark: SparkSession, database: str, run_date, retain_days
 
     pairs = peer_pairs(due, locations, trailing_sales(txns, blocked, run), blocked, miles)
     _ensure_table(spark, t("peer_pairs"), pairs, f"{wh}/peer_pairs")
-    write_parquet(pairs, f"{wh}/_stage/peer_pairs/{tag}")
-    insert_table(spark.read.parquet(f"{wh}/_stage/peer_pairs/{tag}"), t("peer_pairs"), overwrite=True)
+    write_parquet(pairs, f"{stages}/peer_pairs")
+    insert_table(spark.read.parquet(f"{stages}/peer_pairs"), t("peer_pairs"), overwrite=True)
 
     prof = profile(spark.table(t("peer_pairs")))
     prof_h = prof.withColumn("extract_date", F.lit(tag))
     _ensure_table(spark, t("radius_profile"), prof, f"{wh}/radius_profile")
     _ensure_table(spark, t("radius_profile_history"), prof_h, f"{wh}/radius_profile_history", ["extract_date"])
     publish_snapshot(prof_h, t("radius_profile"), t("radius_profile_history"), "extract_date",
-                     f"{wh}/_stage/radius_profile/{tag}")
+                     f"{stages}/radius_profile")
 
     decisions = smallest_compliant_radius(spark.table(t("radius_profile")))
     new_state = merge_state(state, decisions, run, pass_no)
-    stage = f"{wh}/_stage/mid_compliance/{tag}"
+    stage = f"{stages}/mid_compliance"
     write_parquet(new_state, stage)
     staged = spark.read.parquet(stage)
     hist = staged.withColumn("extract_date", F.lit(tag))

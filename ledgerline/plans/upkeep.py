@@ -63,8 +63,9 @@ def table_fill_rate_report(spark: SparkSession, root: str, table_name: str = "me
     """Column fill rates of a table, also published as one named report file."""
     prof = fill_rates(table(spark, root, table_name), trim)
     out = folder or run_folder(spark, "table_fill_rate_report")
-    write_parquet(prof, f"{out}/_profile")
-    prof = spark.read.parquet(f"{out}/_profile")
+    stage = f"{run_folder(spark, 'table_fill_rate_report')}/profile"
+    write_parquet(prof, stage)
+    prof = spark.read.parquet(stage)
     publish_fill_rates(prof, table_name, out)
     return prof
 
@@ -96,9 +97,13 @@ def read_text_table(spark: SparkSession, path: str, columns: list[str], sep: str
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
-def export_row_bounded(df: DataFrame, path: str, rows_per_file: int = EXPORT_ROWS_PER_FILE, sep: str = "|") -> DataFrame:
-    """Delimited export with a hard cap on rows per file; returns the files read back."""
-    (as_export_text(df).write.mode("overwrite").option("sep", sep).option("header", False)
+def export_row_bounded(df: DataFrame, path: str, rows_per_file: int = EXPORT_ROWS_PER_FILE, sep: str = "|",
+                       mode: str = "errorifexists") -> DataFrame:
+    """Delimited export with a hard cap on rows per file; returns the files read back.
+
+    An existing ``path`` is an error unless ``mode`` says otherwise.
+    """
+    (as_export_text(df).write.mode(mode).option("sep", sep).option("header", False)
      .option("nullValue", "").option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("maxRecordsPerFile", rows_per_file).csv(path))
     return read_text_table(df.sparkSession, path, df.columns, sep)

@@ -106,7 +106,7 @@ def write_row_bounded(df: DataFrame, path: str, rows_per_file: int, sep: str = "
     write_delimited(df, path, sep=sep, header=header, max_records_per_file=rows_per_file)
 
 
-def write_size_bounded(df: DataFrame, path: str, target_bytes: int, stage: str) -> int:
+def write_size_bounded(df: DataFrame, path: str, target_bytes: int, stage: str, mode: str = "errorifexists") -> int:
     """Parquet files of roughly ``target_bytes`` each; returns the file count.
 
     The data is staged once to measure its encoded size, then spread
@@ -117,7 +117,7 @@ def write_size_bounded(df: DataFrame, path: str, target_bytes: int, stage: str)
     write_parquet(df, stage)
     total = sum(size for _, size in list_files(spark, stage, ".parquet"))
     n = max(1, int(round(total / float(target_bytes))))
-    write_parquet(spark.read.parquet(stage).repartition(n), path)
+    write_parquet(spark.read.parquet(stage).repartition(n), path, mode=mode)
     return n
 
 

@@ -122,3 +122,21 @@ def test_insert_named_partition(spark, scratch):
     got = sorted(tuple(r) for r in spark.table("ledgerline_np_test").collect())
     spark.sql("DROP TABLE ledgerline_np_test")
     assert got == [("b", "2025-01-02"), ("c", "2025-01-02"), ("z", "2025-01-01")]
+
+
+def test_routed_files_land_in_their_tables(spark, scratch):
+    from ledgerline.plans import feeds
+    root = data_root("sf0.1")
+    summary = {(r.file_name, r.table_name): r.rows_loaded
+               for r in feeds.header_routed_load(spark, root, warehouse=f"{scratch}/wh").collect()}
+    for (f, t), n in summary.items():
+        if t is None:
+            continue
+        got = spark.read.parquet(f"{scratch}/wh/{t}").filter(F.col("file_name") == f)
+        assert got.count() == n
+        assert "load_date" in got.columns
+    assert os.path.isdir(f"{scratch}/wh/_unknown_headers")
+    # a rerun replaces the same load_date partition rather than adding to it
+    feeds.header_routed_load(spark, root, warehouse=f"{scratch}/wh")
+    t = next(t for (_, t) in summary if t)
+    assert spark.read.parquet(f"{scratch}/wh/{t}").count() == sum(n for (_, tt), n in summary.items() if tt == t)
