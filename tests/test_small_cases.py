@@ -59,3 +59,34 @@ def test_one_address_links_exactly(spark):
 def test_decimal_sums_stay_exact(spark):
     df = spark.createDataFrame([(decimal.Decimal("0.10"),)] * 3, "v decimal(15,2)")
     assert df.agg(F.sum("v")).first()[0] == decimal.Decimal("0.30")
+
+
+def test_schema_drift_counts_both_sides(spark):
+    from ledgerline.plans.feeds import schema_drift
+    # made-up landing lines for the test: one feed file with an extra column
+    lines = spark.createDataFrame([
+        ("/in/a.txt", 1, "MERCHANT_ID|MERCHANT_NAME|Loyalty_Tier"),
+        ("/in/a.txt", 2, "1|Acme|gold"), ("/in/a.txt", 3, "2|Bolt|"), ("/in/a.txt", 4, ""),
+        ("/in/a.txt", 5, "MERCHANT_ID|MERCHANT_NAME|Loyalty_Tier"), ("/in/a.txt", 6, "3|Cord|silver|x"),
+        ("/in/b.txt", 1, "other|header"), ("/in/b.txt", 2, "x|y"),
+    ], "file_name string, line_number long, line string")
+    registry = spark.createDataFrame([("MERCHANT_ID|MERCHANT_NAME|Loyalty_Tier", "merchant_feed")],
+                                     "header_columns string, table_name string")
+    master = spark.createDataFrame([(1, "Acme", None), (2, None, "OH")],
+                                   "merchant_id long, merchant_name string, physical_state string")
+    got = sorted(tuple(r) for r in schema_drift(lines, registry, master).collect())
+    assert got == [("loyalty_tier", "file", 2), ("physical_state", "table", 1)]
+
+
+def test_typed_feed_validation_reasons(spark):
+    from ledgerline.plans.feeds import validate_txn_lines
+    h = "txn_dt|merchant_id|txn_count|txn_amt"
+    # made-up feed lines for the test, one per kind of defect
+    rows = [(1, h), (2, "2025-06-12|400|3|120\r"), (3, h), (4, "   "), (5, "6/12/2025|400|3|120"),
+            (6, "2025-06-12|400|N/A|120"), (7, "2025-06-12|400|3|1,200"), (8, "2025-06-12|400|3|120|"),
+            (9, "2025-06-12||3|120"), (10, "2025-06-12|400|3|12345678901")]
+    lines = spark.createDataFrame([("/in/t.txt", n, ln) for n, ln in rows], "file_name string, line_number long, line string")
+    registry = spark.createDataFrame([(h, "txn_daily_feed")], "header_columns string, table_name string")
+    got = {r.line_number: r.reason for r in validate_txn_lines(lines, registry).collect()}
+    assert got == {2: None, 5: "bad txn_dt", 6: "bad txn_count", 7: "bad txn_amt", 8: "field count",
+                   9: "bad merchant_id", 10: "bad txn_amt"}
