@@ -202,15 +202,22 @@ def lsh_similarity_join(left: DataFrame, right: DataFrame, left_id: str, right_i
 
 
 def shared_word_matches(right: DataFrame, right_words: str, left_names: DataFrame, name_col: str,
-                        left_words: str, out: str = "matches", sep: str = "|") -> DataFrame:
+                        left_words: str, out: str = "matches", sep: str = "|",
+                        max_word_names: int | None = None) -> DataFrame:
     """For each distinct right key, the sorted distinct left names sharing a word.
 
     ``right`` holds one row per distinct right key with its word array;
     ``left_names`` one row per distinct left name with its word array.  The
     join runs on (word) between distinct (key, word) and (name, word) pairs.
+    ``max_word_names`` (off by default, so every match is kept) ignores words
+    carried by more than that many left names, which bounds the output when
+    very common words would otherwise match nearly everything.
     """
     key_cols = [c for c in right.columns if c != right_words]
     rw = right.select(*key_cols, F.explode(F.array_distinct(right_words)).alias("_w")).distinct()
     lw = left_names.select(name_col, F.explode(F.array_distinct(left_words)).alias("_w")).distinct()
+    if max_word_names is not None:
+        common = lw.groupBy("_w").count().filter(F.col("count") > max_word_names).select("_w")
+        lw = lw.join(common, "_w", "left_anti")
     pairs = rw.join(lw, "_w").select(*key_cols, name_col).distinct()
     return pairs.groupBy(*key_cols).agg(F.array_join(F.array_sort(F.collect_list(name_col)), sep).alias(out))

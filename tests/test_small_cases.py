@@ -90,3 +90,16 @@ def test_typed_feed_validation_reasons(spark):
     got = {r.line_number: r.reason for r in validate_txn_lines(lines, registry).collect()}
     assert got == {2: None, 5: "bad txn_dt", 6: "bad txn_count", 7: "bad txn_amt", 8: "field count",
                    9: "bad merchant_id", 10: "bad txn_amt"}
+
+
+def test_shared_words_with_and_without_cap(spark):
+    from ledgerline.functions.text import name_keywords
+    from ledgerline.operators.similarity import shared_word_matches
+    left = spark.createDataFrame([("ACME MARKET",), ("BOLT MARKET",), ("CORD MARKET",), ("ACME TOOLS",)], "name string")
+    left = left.withColumn("lw", name_keywords("name"))
+    right = spark.createDataFrame([("Acme Market Inc",)], "business_name string").withColumn(
+        "rw", name_keywords("business_name"))
+    full = shared_word_matches(right, "rw", left, "name", "lw").first().matches
+    assert full == "ACME MARKET|ACME TOOLS|BOLT MARKET|CORD MARKET"
+    capped = shared_word_matches(right, "rw", left, "name", "lw", max_word_names=2).first().matches
+    assert capped == "ACME MARKET|ACME TOOLS"
