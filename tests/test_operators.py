@@ -146,3 +146,15 @@ def test_business_batches_do_not_change_the_result(spark, scratch):
     got = linkage.match_businesses_in_batches(m, d, 7, f"{scratch}/bm")
     batched = sorted((int(r.merchant_id), int(r.duns_number)) for r in got.collect())
     assert batched == whole and whole
+
+
+def test_lsh_business_match_is_an_exact_subset_with_recall(spark):
+    from tests.conftest import data_root
+    from ledgerline.plans import linkage
+    root = data_root("sf0.01")
+    exact = {(r.merchant_id, r.duns_number): r.distance for r in linkage.business_match(spark, root).collect()}
+    approx = {(r.merchant_id, r.duns_number): r.distance for r in linkage.business_match_lsh(spark, root).collect()}
+    again = {(r.merchant_id, r.duns_number) for r in linkage.business_match_lsh(spark, root).collect()}
+    assert exact and set(approx) <= set(exact) and again == set(approx)
+    assert all(abs(approx[k] - exact[k]) < 1e-12 for k in approx)
+    assert len(approx) / len(exact) >= 0.55
