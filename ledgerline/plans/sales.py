@@ -214,12 +214,24 @@ def blocked_chain_activity(spark: SparkSession, root: str) -> DataFrame:
         F.sum("sales_amt").alias("sales"))
 
 
-def txn_enrichment(spark: SparkSession, root: str) -> DataFrame:
-    """Every transaction row with its merchant's name, state and coordinates (NULL if unmatched)."""
+# Per-merchant dimension rows broadcast to the transaction scan when there are
+# at most this many of them; beyond it the joins are shuffled.
+DIMENSION_BROADCAST_ROWS = 2_000_000
+
+
+def txn_enrichment(spark: SparkSession, root: str, max_broadcast_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
+    """Every transaction row with its merchant's name, state and coordinates (NULL if unmatched).
+
+    The merchant tables are broadcast after a row-count check, so the
+    transactions are enriched where they are read, with no shuffle of the
+    largest table and no hot-merchant skew; larger dimensions fall back to a
+    shuffled join with adaptive skew splitting.
+    """
     master = table(spark, root, "merchant_master").select("merchant_id", "merchant_name", "physical_state")
     locs = table(spark, root, "merchant_locations").select(F.col("mid").alias("merchant_id"), "latitude", "longitude")
     t = _txns(spark, root).select("merchant_id", "process_date", "sales_amt")
-    return t.join(master, "merchant_id", "left").join(locs, "merchant_id", "left")
+    return (t.join(broadcast_if_small(master, max_broadcast_rows), "merchant_id", "left")
+            .join(broadcast_if_small(locs, max_broadcast_rows), "merchant_id", "left"))
 
 
 # ---------------------------------------------------------------- the same results in SQL (DuckDB dialect), for tests
