@@ -179,7 +179,7 @@ def validate_txn_lines(lines: DataFrame, registry: DataFrame) -> DataFrame:
     """
     files = files_for(lines, registry, TXN_FEED_TABLES)
     clean = F.regexp_replace(F.col("line"), r"[ \r]+$", "")
-    data = (lines.join(files, "file_name").withColumn("clean", clean)
+    data = (lines.join(broadcast_if_small(files), "file_name").withColumn("clean", clean)
             .filter((F.col("line_number") > 1) & (F.col("clean") != "") & (F.col("clean") != F.col("header"))))
     parts = split_pieces("clean", PIPE)
     f = [F.get(parts, i) for i in range(4)]
@@ -236,7 +236,7 @@ def manifest_rows(requests: DataFrame, lines: DataFrame, run_ts: dt.datetime, as
     both = by_path.unionByName(by_base).select("file_name", "req_id", "req_name", "create_ts")
     chosen = both.groupBy("file_name").agg(F.min(F.struct("req_id", "req_name", "create_ts")).alias("r"))
     data = with_header(lines, hdrs).filter(is_data_line(F.col("line"), F.col("header")))
-    return data.join(chosen, "file_name").select(
+    return data.join(broadcast_if_small(chosen), "file_name").select(
         F.col("r.req_id").alias("req_id"), F.col("r.req_name").alias("req_name"), "file_name", "line_number", "line",
         F.lit(run_ts).cast("timestamp").alias("process_ts"), F.col("r.create_ts").alias("create_ts"),
         F.lit("0").alias("default_score"), F.lit(str(as_of)).alias("process_date"))
@@ -251,7 +251,7 @@ def location_feed_fields(spark: SparkSession, root: str) -> DataFrame:
     """Location feed lines spread over named columns, NULL-padded, with a count of extras."""
     lines = _lines(spark, root)
     files = files_for(lines, _registry(spark, root), LOCATION_FEED_TABLES)
-    data = lines.join(files, "file_name").filter(is_data_line(F.col("line"), F.col("header")))
+    data = lines.join(broadcast_if_small(files), "file_name").filter(is_data_line(F.col("line"), F.col("header")))
     parts = split_pieces("line", PIPE)
     return data.select("file_name", "line_number", F.get(parts, 0).alias("loc_id1"), F.get(parts, 1).alias("loc_id2"),
                        F.get(parts, 2).alias("wp_mid"),
@@ -262,7 +262,7 @@ def packed_price_parse(spark: SparkSession, root: str) -> DataFrame:
     """Packed price records split into code, date and price text ('' without a match)."""
     lines = _lines(spark, root)
     files = headers(lines).filter(F.col("header") == PACKED_HEADER)
-    data = lines.join(files, "file_name").filter(is_data_line(F.col("line"), F.col("header")))
+    data = lines.join(broadcast_if_small(files), "file_name").filter(is_data_line(F.col("line"), F.col("header")))
     return data.select("file_name", "line_number",
                        *[F.regexp_extract("line", PACKED_PATTERN, i).alias(n)
                          for i, n in [(1, "code"), (2, "rec_date"), (3, "price")]])
@@ -276,7 +276,7 @@ def schema_drift(lines: DataFrame, registry: DataFrame, master: DataFrame) -> Da
         "column_name", F.lower("name"))
     table_cols = [c.lower() for c in master.columns]
     only_file = file_cols.filter(~F.col("column_name").isin(table_cols))
-    data = lines.join(files, "file_name").filter(is_data_line(F.col("line"), F.col("header")))
+    data = lines.join(broadcast_if_small(files), "file_name").filter(is_data_line(F.col("line"), F.col("header")))
     cells = data.select("file_name", F.posexplode(split_pieces("line", PIPE)).alias("pos", "value"))
     file_side = (only_file.join(cells, ["file_name", "pos"], "left")
                  .groupBy("column_name").agg(F.count_if(F.col("value").isNotNull() & (F.col("value") != "")).alias("rows_with_data"))
@@ -300,7 +300,7 @@ def feed_schema_drift(spark: SparkSession, root: str) -> DataFrame:
 def feed_updates(lines: DataFrame, registry: DataFrame) -> DataFrame:
     """Latest valid merchant feed line per merchant_id, as master fields."""
     files = files_for(lines, registry, MERCHANT_FEED_TABLES)
-    data = lines.join(files, "file_name").filter(is_data_line(F.col("line"), F.col("header")))
+    data = lines.join(broadcast_if_small(files), "file_name").filter(is_data_line(F.col("line"), F.col("header")))
     parts = split_pieces("line", PIPE)
     ok = (F.size(parts) == 6) & F.get(parts, 0).rlike(_INT64) & F.get(parts, 0).try_cast("bigint").isNotNull()
     rows = data.filter(ok).select(
