@@ -195,7 +195,8 @@ def top_merchants_by_sales(spark: SparkSession, root: str, k: int = 100) -> Data
 def unlocated_txn_merchants(spark: SparkSession, root: str) -> DataFrame:
     """Merchants that transact but have no geocoded location row."""
     locs = table(spark, root, "merchant_locations").select(F.col("mid").alias("merchant_id"))
-    return _txns(spark, root).select("merchant_id").distinct().join(locs, "merchant_id", "left_anti")
+    ids = _txns(spark, root).select("merchant_id").distinct()
+    return ids.join(broadcast_if_small(locs, DIMENSION_BROADCAST_ROWS), "merchant_id", "left_anti")
 
 
 def append_new_locations(spark: SparkSession, root: str) -> DataFrame:
