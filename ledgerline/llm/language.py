@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.words import WordMemo
+from ledgerline.llm.words import WordMemo, in_parts
 
 DEFAULT_FILE = "byte_bpe_multi_50k.tiktoken"
 LONGEST_PIECE = 12
@@ -147,13 +147,21 @@ class Scorer:
             np.add.at(out, places, np.log(forward(self.lattice.find(rows), self.model.chance)[:, -1]))
         return [row.tobytes() for row in out]
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its probability; (``und``, 0) for a text without letters or without a model."""
-        if not text or not self.model.languages or not any(map(str.isalpha, text)):
-            return UNKNOWN, 0.0
-        score = np.frombuffer(self.memo.joined(words_of(text))).reshape(-1, len(self.model.languages)).sum(axis=0)
-        best = int(score.argmax())
-        return self.model.languages[best], float(1 / np.exp(score - score[best]).sum())
+    def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
+        """The likeliest language of each text and its probability; (``und``, 0) without letters or without a model."""
+        languages = self.model.languages
+        out = []
+        for part in in_parts(texts):
+            known = [bool(text and languages and any(map(str.isalpha, text))) for text in part]
+            words = [words_of(text) if ok else [] for text, ok in zip(part, known, strict=True)]
+            for ok, values in zip(known, self.memo.joined(words), strict=True):
+                if ok:
+                    score = np.frombuffer(values).reshape(-1, len(languages)).sum(axis=0)
+                    best = int(score.argmax())
+                    out.append((languages[best], float(1 / np.exp(score - score[best]).sum())))
+                else:
+                    out.append((UNKNOWN, 0.0))
+        return out
 
 
 def fit_languages(texts: list[tuple[str, str]], pieces: list[bytes], passes: int = 3) -> LanguageModel:
@@ -217,7 +225,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predicted(texts: pa.Array) -> pa.Array:
         if 0 not in scorers:
             scorers[0] = shared.value.scorer()
-        found = [scorers[0].predict(t) for t in texts.to_pylist()]
+        found = scorers[0].predict(texts.to_pylist())
         return pa.StructArray.from_arrays([pa.array([x[0] for x in found], pa.string()),
                                            pa.array([x[1] for x in found], pa.float64())], ["lang_pred", "score"])
 

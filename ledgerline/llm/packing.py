@@ -37,8 +37,8 @@ def token_pieces(docs: DataFrame, capacity: int = 2048, tokenizer: str | None =
         encode, end = word_tokenizer(path).encode, np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                ids = encode(text) + end
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"].to_pylist()), strict=True):
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, crc32(part)))

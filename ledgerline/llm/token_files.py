@@ -124,9 +124,9 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str | None = None, end
             texts.clear()
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"].to_pylist()), strict=True):
                 doc_ids.append(doc_id)
-                texts.append(encode(text) + end)
+                texts.append(ids + end)
                 size += len(texts[-1]) // 4
                 if size >= FILE_TOKENS:
                     close()

@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 
 import numpy as np
 
-from ledgerline.llm.words import WordMemo
+from ledgerline.llm.words import WordMemo, in_parts
 
 DEFAULT_FILE = "word_bpe_49k.json"
 #: A private-use character: as a word of its own it marks where one word's ids end and the next begin.
-MARK = "\ue000"
+MARK = ""
 WORDS_AT_ONCE = 20_000
+#: Lower-case words without marks: what the file's own clean-up and splitting would leave as one whole.
+PLAIN = re.compile("[a-zà-öø-ÿ]+")
+#: A comma or full stop between a letter and white space is a token of its own.
+STOP = re.compile(rb"(?<=[a-z])([.,])(?=[ \n])")
 
 
 def default_tokenizer() -> str:
@@ -21,44 +26,60 @@ def default_tokenizer() -> str:
 
 
 class WordTokenizer:
-    """Ids of a text as little-endian unsigned 32-bit integers.
+    """Ids of texts as little-endian unsigned 32-bit integers, for the lower-casing word-level BPE file.
 
-    For tokenizer files that drop white space and never join text across it,
-    a text's ids are those of its words in order.  So each distinct word is
-    encoded once, many words per call, and texts are put together from them.
+    That file drops white space and never joins text across it, so a text's
+    ids are those of its words in order.  Each distinct word is encoded once,
+    many words per call, and texts are put together from them.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.mark = np.array(self._ids(MARK), dtype="<u4")
+        self.whole = Tokenizer.from_file(path)
+        # the same vocabulary and merges, for words that need no clean-up
+        self.plain = Tokenizer(self.whole.model)
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.mark = np.array(self.whole.encode(MARK, add_special_tokens=False).ids, dtype="<u4")
         self.memo = WordMemo(self._encode_words)
 
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _encode_words(self, words: list[bytes]):
-        texts = [w.decode() for w in words]
-        out: list[bytes] = []
-        for i in range(0, len(texts), WORDS_AT_ONCE):
-            part = texts[i:i + WORDS_AT_ONCE]
-            plain = [w for w in part if MARK not in w]
-            ids = np.array(self._ids(f" {MARK} ".join([*plain, ""])), dtype="<u4")
-            hit = np.ones(max(0, len(ids) - len(self.mark) + 1), dtype=bool)
-            for k, x in enumerate(self.mark):
-                hit &= ids[k:k + len(hit)] == x
-            ends = np.flatnonzero(hit)
-            starts = np.concatenate([[0], ends[:-1] + len(self.mark)]) if len(ends) else ends
-            raw = ids.tobytes()
-            known = iter([raw[4 * s:4 * e] for s, e in zip(starts.tolist(), ends.tolist())])
-            out += [np.array(self._ids(w), dtype="<u4").tobytes() if MARK in w else next(known) for w in part]
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        out = [b""] * len(words)
+        plain, marked, others = [], [], []
+        for i, word in enumerate(map(bytes.decode, words)):
+            (plain if PLAIN.fullmatch(word) else marked if MARK in word else others).append((i, word))
+        for i, word in marked:
+            out[i] = np.array(self.whole.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        for tokenizer, rows in ((self.plain, plain), (self.whole, others)):
+            for at in range(0, len(rows), WORDS_AT_ONCE):
+                part = rows[at:at + WORDS_AT_ONCE]
+                text = f" {MARK} ".join([*(word for _, word in part), ""])
+                ids = np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+                hit = np.ones(len(ids) - len(self.mark) + 1, dtype=bool)
+                for k, x in enumerate(self.mark):
+                    hit &= ids[k:k + len(hit)] == x
+                ends = np.flatnonzero(hit)
+                starts = np.concatenate([[0], ends[:-1] + len(self.mark)])
+                raw = ids.tobytes()
+                for (i, _), s, e in zip(part, (4 * starts).tolist(), (4 * ends).tolist(), strict=True):
+                    out[i] = raw[s:e]
         return out
 
-    def encode(self, text: bytes | None) -> bytes:
-        """Ids of one whole UTF-8 text; nothing for a null or blank one."""
-        return self.memo.joined(text.split()) if text else b""
+    @staticmethod
+    def _words(text: bytes | None) -> list[bytes]:
+        if not text:
+            return []
+        # combining marks (first byte CC or CD) may join a capital but not its small letter, and special
+        # tokens count only as written; elsewhere A-Z can be lower-cased first, which leaves fewer words
+        if b"\xcc" not in text and b"\xcd" not in text and b"<|" not in text:
+            text = STOP.sub(rb" \1", text.lower())
+        return text.split()
+
+    def encode(self, texts: list[bytes | None]) -> list[bytes]:
+        """Ids of each whole UTF-8 text; nothing for a null or blank one."""
+        return [ids for part in in_parts(texts) for ids in self.memo.joined(list(map(self._words, part)))]
 
 
 @functools.lru_cache(maxsize=1)

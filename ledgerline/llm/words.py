@@ -2,37 +2,49 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+
+#: Bytes of text whose words are looked up together.
+TEXT_AT_ONCE = 2 << 20
 
 
 class WordMemo:
     """Remembers a bytes value per word, so that each frequent word is worked out once.
 
-    It holds at most ``2 * size`` words: when the young half is full it becomes
-    the old half, and words met again move back to the young one.  What it
+    When it holds more than ``size`` words, they become the old half and a new
+    young half begins; old words that are met again move over.  What it
     forgets is worked out anew, so the bound never changes a result.
     """
 
-    def __init__(self, work_out: Callable[[list[bytes]], Iterable[bytes]], size: int = 250_000):
+    def __init__(self, work_out: Callable[[list[bytes]], Iterable[bytes]], size: int = 300_000):
         self.work_out, self.size = work_out, size
         self.young: dict[bytes, bytes] = {}
         self.old: dict[bytes, bytes] = {}
 
-    def joined(self, words: list[bytes]) -> bytes:
-        """The values of ``words`` in order, joined into one buffer."""
-        try:
-            return b"".join(map(self.young.__getitem__, words))
-        except KeyError:
-            pass
+    def joined(self, texts: list[list[bytes]]) -> list[bytes]:
+        """For each list of words: their values in order, joined into one buffer."""
         if len(self.young) > self.size:
             self.old, self.young = self.young, {}
         young, old = self.young, self.old
         new = []
-        for word in set(words).difference(young):
+        for word in set().union(*texts).difference(young):
             if word in old:
                 young[word] = old[word]
             else:
                 new.append(word)
         if new:
             young.update(zip(new, self.work_out(new), strict=True))
-        return b"".join(map(young.__getitem__, words))
+        return [b"".join(map(young.__getitem__, words)) for words in texts]
+
+
+def in_parts(texts: list) -> Iterator[list]:
+    """``texts`` in runs of about TEXT_AT_ONCE bytes; nulls count as empty."""
+    part, size = [], 0
+    for text in texts:
+        part.append(text)
+        size += len(text or b"")
+        if size >= TEXT_AT_ONCE:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
