@@ -9,29 +9,16 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.windows import global_row_index
 
-OVERSAMPLE = 1.08
-
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows in ``order`` (each partition keeps its own top k first)."""
     return df.orderBy(*order).limit(k)
 
 
-def sample_n(df: DataFrame, n: int, seed: int, key: str | None = None, with_replacement: bool = False) -> DataFrame:
-    """A seeded sample of ``n`` rows.
-
-    With ``key``: exactly min(n, rows) rows with the smallest md5(seed:key),
-    repeatable across runs and layouts.  Without: Bernoulli sampling at 8%
-    above the needed fraction (capped at 1), then a limit; it can fall short.
-    """
-    if key is not None:
-        h = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
-        return df.withColumn("_h", h).orderBy("_h", key).limit(n).drop("_h")
-    total = df.count()
-    if total == 0:
-        return df
-    fraction = min(1.0, OVERSAMPLE * n / total)
-    return df.sample(withReplacement=with_replacement, fraction=fraction, seed=seed).limit(n)
+def sample_n(df: DataFrame, n: int, seed: int, key: str) -> DataFrame:
+    """min(n, rows) rows with the smallest md5(seed:key), repeatable across runs and layouts."""
+    h = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
+    return df.withColumn("_h", h).orderBy("_h", key).limit(n).drop("_h")
 
 
 def assign_batches(df: DataFrame, order: Sequence[str], size: int, name: str = "batch") -> DataFrame:

@@ -43,22 +43,3 @@ def apply_lookup_udf(df: DataFrame, fn: Callable, col: str, lookup: Mapping, out
 def register_sql_udf(spark: SparkSession, name: str, fn: Callable, dtype: DataType | str) -> None:
     """Make ``fn`` callable from SQL text as ``name(...)``."""
     spark.udf.register(name, F.udf(fn, dtype, useArrow=True))
-
-
-def ngram_features(df: DataFrame, col: str, n: int = 3, num_features: int = 1 << 18, out: str = "features"):
-    """Characters, character n-grams and a hashed sparse vector, as an MLlib pipeline.
-
-    Rows without any n-gram are dropped by a SQL stage, because MinHash
-    models reject empty vectors.  Returns (fitted pipeline, transformed rows).
-    """
-    from pyspark.ml import Pipeline
-    from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer
-
-    stages = [
-        RegexTokenizer(inputCol=col, outputCol="_chars", pattern="", toLowercase=False, minTokenLength=1),
-        NGram(n=n, inputCol="_chars", outputCol="_ngrams"),
-        SQLTransformer(statement="SELECT * FROM __THIS__ WHERE size(_ngrams) > 0"),
-        HashingTF(inputCol="_ngrams", outputCol=out, numFeatures=num_features, binary=True),
-    ]
-    model = Pipeline(stages=stages).fit(df)
-    return model, model.transform(df).drop("_chars", "_ngrams")

@@ -10,6 +10,7 @@ aggregates with map-side partial steps.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,17 +131,31 @@ def load_routed_files(lines: DataFrame, registry: DataFrame, as_of: dt.date, war
               .join(F.broadcast(reg), "header").select("table_name", "header", "file_name", "line_number", "line"))
     routed.write.mode("overwrite").partitionBy("table_name").parquet(stage)
     staged = spark.read.parquet(stage)
-    written = set()
-    for header, name in sorted(targets, key=lambda t: (t[1], t[0])):
-        cols = header.split(PIPE)
-        parts = split_pieces("line", PIPE)
-        rows = staged.filter((F.col("table_name") == name) & (F.col("header") == header)).select(
-            "file_name", "line_number", *[F.get(parts, i).alias(c) for i, c in enumerate(cols)],
-            F.lit(str(as_of)).alias("load_date"))
+    for name, headers_ in by_table(targets).items():
+        rows = named_fields(staged.filter(F.col("table_name") == name), headers_).withColumn(
+            "load_date", F.lit(str(as_of)))
         with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
             rows.write.mode("overwrite").partitionBy("load_date").parquet(f"{warehouse}/{name}")
-        written.add(name)
-    return sorted(written)
+    return sorted(by_table(targets))
+
+
+def by_table(targets: list[tuple[str, str]]) -> dict[str, list[str]]:
+    """The headers registered to each table, from (header, table) pairs."""
+    out: dict[str, list[str]] = {}
+    for header, name in sorted(targets, key=lambda t: (t[1], t[0])):
+        out.setdefault(name, []).append(header)
+    return out
+
+
+def named_fields(lines: DataFrame, headers_: list[str]) -> DataFrame:
+    """Lines (file_name, line_number, line, header) of one table as text columns named by their headers.
+
+    Files may come under several headers; a column that a header lacks is NULL.
+    """
+    parts = split_pieces("line", PIPE)
+    each = [lines.filter(F.col("header") == h).select(
+        "file_name", "line_number", *[F.get(parts, i).alias(c) for i, c in enumerate(h.split(PIPE))]) for h in headers_]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), each)
 
 
 def report_unknown_headers(summary: DataFrame, folder: str) -> DataFrame:
@@ -167,7 +182,7 @@ def header_routed_load(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, ware
     return summary
 
 
-_INT64 = r"^[+-]?[0-9]+$"
+_INT64 = r"^[+-]?[0-9]+\z"
 
 
 def validate_txn_lines(lines: DataFrame, registry: DataFrame) -> DataFrame:

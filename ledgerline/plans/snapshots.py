@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerline.functions.dates import as_date
-from ledgerline.session import run_folder, table
+from ledgerline.session import materialize, run_folder, table
 from ledgerline.sources.sinks import write_parquet, write_single_file
 from ledgerline.sources.tables import session_setting
 
@@ -120,14 +120,13 @@ def high_water_marks(snaps: DataFrame, as_of, min_sources: int = 2) -> DataFrame
 def load_high_water_marks(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, min_sources: int = 2,
                           target: str | None = None) -> DataFrame:
     """Per-source load marks saved as a table; fails when too few sources loaded."""
-    marks = high_water_marks(_snaps(spark, root), as_of, min_sources)
+    marks = materialize(high_water_marks(_snaps(spark, root), as_of, min_sources))
+    found = marks.count()
+    if found < min_sources:  # earlier marks stay as they are
+        raise TooFewSourcesError(f"{found} source systems loaded, {min_sources} required")
     path = target or f"{run_folder(spark, 'load_high_water_marks')}/marks"
     write_parquet(marks, path)
-    saved = spark.read.parquet(path)
-    found = saved.count()
-    if found < min_sources:
-        raise TooFewSourcesError(f"{found} source systems loaded, {min_sources} required")
-    return saved
+    return spark.read.parquet(path)
 
 
 def load_partitions(rows: DataFrame, target: str) -> DataFrame:

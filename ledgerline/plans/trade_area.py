@@ -355,7 +355,7 @@ def run_compliance_job(spark: SparkSession, database: str, run_date, retain_days
     """
     from ledgerline.session import run_folder
     from ledgerline.sources.sinks import write_parquet
-    from ledgerline.sources.tables import insert_table, overwrite_partitions, publish_snapshot
+    from ledgerline.sources.tables import overwrite_partitions, publish_snapshot, replace_contents
 
     if pass_no not in (1, 2, 3):
         raise ValueError(f"pass_no must be 1, 2 or 3, not {pass_no!r}")
@@ -378,8 +378,7 @@ def run_compliance_job(spark: SparkSession, database: str, run_date, retain_days
 
     pairs = peer_pairs(due, locations, trailing_sales(txns, blocked, run), blocked, miles)
     _ensure_table(spark, t("peer_pairs"), pairs, f"{wh}/peer_pairs")
-    write_parquet(pairs, f"{stages}/peer_pairs")
-    insert_table(spark.read.parquet(f"{stages}/peer_pairs"), t("peer_pairs"), overwrite=True)
+    replace_contents(pairs, t("peer_pairs"), f"{stages}/peer_pairs")
 
     prof = profile(spark.table(t("peer_pairs")))
     prof_h = prof.withColumn("extract_date", F.lit(tag))
@@ -396,8 +395,7 @@ def run_compliance_job(spark: SparkSession, database: str, run_date, retain_days
     hist = staged.withColumn("extract_date", F.lit(tag))
     _ensure_table(spark, t("mid_compliance_history"), hist, f"{wh}/mid_compliance_history", ["extract_date"])
     overwrite_partitions(hist, t("mid_compliance_history"))
-    insert_table(staged, t("mid_compliance"), overwrite=True)
-    spark.catalog.refreshTable(t("mid_compliance"))
+    replace_contents(staged, t("mid_compliance"), f"{stages}/mid_compliance_current")
     return spark.table(t("mid_compliance"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from ledgerline.session import run_folder, table
 from ledgerline.sources.sinks import (write_delimited, write_parquet, write_single_file,
                                       write_single_text, write_size_bounded)
-from ledgerline.sources.tables import insert_table, rewrite_table, session_setting
+from ledgerline.sources.tables import insert_table, rewrite_table, session_setting, table_detail
 
 DEFAULT_RUN_TS = dt.datetime(2027, 1, 1, 6, 0, 0)
 EXPORT_ROWS_PER_FILE = 5_000_000
@@ -200,15 +200,8 @@ def merchant_sample_load(spark: SparkSession, root: str, n: int = SAMPLE_N, seed
 AUDIT_SCHEMA = "table_name string, row_count bigint, partitions bigint, location string, error string, run_ts timestamp"
 
 
-def _table_location(spark: SparkSession, name: str) -> str | None:
-    for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect():
-        if r[0] == "Location":
-            return r[1]
-    return None
-
-
 def audit_tables(spark: SparkSession, database: str, contains: str, run_ts: dt.datetime, history: str) -> DataFrame:
-    """Row count, partition count and location of each matching table.
+    """Row count, partition count and location of each matching table; the session's temporary views are none.
 
     A failure is recorded in ``error`` with NULL figures and does not stop the
     rest.  The rows are appended to an audit history partitioned by run date;
@@ -216,16 +209,16 @@ def audit_tables(spark: SparkSession, database: str, contains: str, run_ts: dt.d
     """
     rows = []
     for t in spark.catalog.listTables(database):
-        if contains.lower() not in t.name.lower():
+        if t.isTemporary or contains.lower() not in t.name.lower():
             continue
         full = f"`{database}`.`{t.name}`"
         try:
             cnt = spark.table(full).count()
             cols = [c for c in spark.catalog.listColumns(f"{database}.{t.name}") if c.isPartition]
             nparts = spark.sql(f"SHOW PARTITIONS {full}").count() if cols else None
-            rows.append((t.name, cnt, nparts, _table_location(spark, full), None, run_ts))
+            rows.append((t.name, cnt, nparts, table_detail(spark, full, "Location"), None, run_ts))
         except Exception as exc:  # one bad table must not stop the audit
-            rows.append((t.name, None, None, None, str(exc).splitlines()[0][:500], run_ts))
+            rows.append((t.name, None, None, None, str(exc), run_ts))
     out = spark.createDataFrame(rows, AUDIT_SCHEMA)
     with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         out.withColumn("run_date", F.lit(str(run_ts.date()))).write.mode("overwrite").partitionBy("run_date").parquet(history)

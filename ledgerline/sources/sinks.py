@@ -46,8 +46,9 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 def write_delimited(df: DataFrame, path: str, sep: str = "|", header: bool = False, quote_all: bool = False,
                     mode: str = "overwrite", compression: str | None = None,
                     max_records_per_file: int | None = None) -> None:
-    """Delimited text; NULL is written as an empty field and '' stays bare."""
-    w = df.write.mode(mode).option("sep", sep).option("header", header).option("emptyValue", "").option("nullValue", "")
+    """Delimited text; NULL is written as an empty field, '' stays bare and outer spaces stay."""
+    w = (df.write.mode(mode).option("sep", sep).option("header", header).option("emptyValue", "").option("nullValue", "")
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if quote_all:
         w = w.option("quoteAll", True)
     if compression:

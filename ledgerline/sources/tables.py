@@ -9,6 +9,7 @@ the target is overwritten, which also cuts the lineage back to the target
 from __future__ import annotations
 
 import contextlib
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,22 +66,35 @@ def overwrite_partitions(df: DataFrame, name: str) -> None:
     spark.catalog.refreshTable(name)
 
 
-def rewrite_table(spark: SparkSession, name: str, transform: Callable[[DataFrame], DataFrame], stage: str,
-                  num_files: int | None = None) -> DataFrame:
-    """Replace a table with ``transform`` of its own contents via a Parquet stage.
+def table_detail(spark: SparkSession, name: str, detail: str) -> str | None:
+    """One line of a table's description, such as its Location or Provider."""
+    for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect():
+        if r[0] == detail:
+            return r[1]
+    return None
+
 
-    Until the final overwrite succeeds the table keeps its previous contents,
-    and the stage stays readable; a rerun starts again from the table.
+def replace_contents(df: DataFrame, name: str, folder: str) -> None:
+    """Make ``df`` the whole contents of an unpartitioned table, all at once.
+
+    The rows are written to a new folder under ``folder``, and only then does
+    the table's location move there.  A run that stops earlier leaves the table
+    as it was, and readers of the old files can finish.  The old files stay.
     """
-    new = transform(spark.table(name))
-    if num_files:
-        new = new.repartition(num_files)
-    write_parquet(new, stage)
-    staged = spark.read.parquet(stage)
-    if num_files:
-        staged = staged.coalesce(num_files)
-    insert_table(staged, name, overwrite=True)
+    spark = df.sparkSession
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
+        raise ValueError(f"{name} is partitioned; replace its partitions with overwrite_partitions")
+    new = f"{folder.rstrip('/')}/{uuid.uuid4().hex}"
+    df.write.format(table_detail(spark, name, "Provider") or "parquet").save(new)
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{new.replace(chr(39), chr(92) + chr(39))}'")
     spark.catalog.refreshTable(name)
+
+
+def rewrite_table(spark: SparkSession, name: str, transform: Callable[[DataFrame], DataFrame], stage: str,
+                  num_files: int | None = None) -> DataFrame:
+    """Replace a table with ``transform`` of its own contents, written to a new folder under ``stage``."""
+    new = transform(spark.table(name))
+    replace_contents(new.repartition(num_files) if num_files else new, name, stage)
     return spark.table(name)
 
 
@@ -91,12 +105,10 @@ def publish_snapshot(df: DataFrame, current: str, history: str, partition_col: s
     history is written first, so a failure before the current replace leaves
     the current table unchanged and the run can simply be repeated.
     """
-    spark = df.sparkSession
     write_parquet(df, stage)
-    staged = spark.read.parquet(stage)
+    staged = df.sparkSession.read.parquet(stage)
     overwrite_partitions(staged, history)
-    insert_table(staged.drop(partition_col), current, overwrite=True)
-    spark.catalog.refreshTable(current)
+    replace_contents(staged.drop(partition_col), current, f"{stage}_current")
 
 
 def insert_partition(df: DataFrame, name: str, spec: dict[str, str], overwrite: bool = False) -> None:

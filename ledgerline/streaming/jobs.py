@@ -189,8 +189,7 @@ ROUTE_SCHEMA = "file_name string, table_name string, rows_loaded bigint"
 def route_batch(batch: DataFrame, batch_id: int, registry: DataFrame, as_of: dt.date, folder: str) -> None:
     """Route the whole files of one batch: record their routes (unknown headers
     with a NULL table) and load their data rows into per-table folders."""
-    from ledgerline.plans.feeds import PIPE, is_data_line, route_summary, with_header
-    from ledgerline.functions.text import split_pieces
+    from ledgerline.plans.feeds import by_table, is_data_line, named_fields, route_summary, with_header
 
     batch = batch.persist()
     try:
@@ -202,19 +201,16 @@ def route_batch(batch: DataFrame, batch_id: int, registry: DataFrame, as_of: dt.
                                f"{folder}/unknown_headers/batch_id={batch_id}")
         reg = [(r.header_columns, r.table_name) for r in registry.select("header_columns", "table_name").distinct().collect()]
         data = with_header(batch).filter(is_data_line(F.col("line"), F.col("header")))
-        for header, name in reg:
-            parts = split_pieces("line", PIPE)
-            rows = data.filter(F.col("header") == F.lit(header)).select(
-                "file_name", "line_number", *[F.get(parts, i).alias(c) for i, c in enumerate(header.split(PIPE))])
-            write_parquet(rows, f"{folder}/tables/{name}/load_date={as_of}/batch_id={batch_id}")
+        for name, headers in by_table(reg).items():
+            write_parquet(named_fields(data, headers), f"{folder}/tables/{name}/load_date={as_of}/batch_id={batch_id}")
     finally:
         batch.unpersist()
 
 
 def route_files_stream(spark: SparkSession, landing: str, registry: DataFrame, as_of: dt.date, folder: str,
-                       checkpoint: str, schema: StructType) -> DataFrame:
-    """Route landing files one per micro-batch as they arrive; returns all routes so far."""
-    stream = read_stream(spark, landing, schema, max_files=1)
+                       checkpoint: str, schema: StructType, max_files: int | None = DEFAULT_MAX_FILES) -> DataFrame:
+    """Route landing files as they arrive, many whole files to a micro-batch; returns all routes so far."""
+    stream = read_stream(spark, landing, schema, max_files)
     run_available(stream, lambda df, bid: route_batch(df, bid, registry, as_of, folder), checkpoint)
     return read_partials(spark, f"{folder}/routes", ROUTE_SCHEMA)
 

@@ -97,16 +97,12 @@ def test_user_functions_match_builtins(spark):
     assert rows(lk, "code") == [("IL",), ("INVALID",)]
     U.register_sql_udf(spark, "ledgerline_double_it", lambda x: x * 2, "int")
     assert spark.sql("SELECT ledgerline_double_it(21)").first()[0] == 42
-    txt = spark.createDataFrame([("abcd",), ("ab",)], "t string")
-    _, feats = U.ngram_features(txt, "t")
-    assert feats.count() == 1 and feats.first().features.numNonzeros() == 2
 
 
 def test_sampling_and_batches(spark):
     df = spark.range(0, 1000).withColumnRenamed("id", "k")
     a = sorted(rows(S.sample_n(df, 100, 111, key="k"), "k"))
     assert len(a) == 100 and a == sorted(rows(S.sample_n(df.repartition(7), 100, 111, key="k"), "k"))
-    assert S.sample_n(df, 100, 111).count() <= 100
     b = S.assign_batches(df, ["k"], 300)
     assert sorted(rows(b.groupBy("batch").count(), "batch", "count")) == [(0, 300), (1, 300), (2, 300), (3, 100)]
     assert rows(S.top_k(df, [F.col("k").desc()], 2), "k") == [(999,), (998,)]

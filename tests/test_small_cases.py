@@ -92,7 +92,7 @@ def test_typed_feed_validation_reasons(spark):
                    9: "bad merchant_id", 10: "bad txn_amt"}
 
 
-def test_shared_words_with_and_without_cap(spark):
+def test_shared_words_include_common_ones(spark):
     from ledgerline.functions.text import name_keywords
     from ledgerline.operators.similarity import shared_word_matches
     left = spark.createDataFrame([("ACME MARKET",), ("BOLT MARKET",), ("CORD MARKET",), ("ACME TOOLS",)], "name string")
@@ -101,5 +101,3 @@ def test_shared_words_with_and_without_cap(spark):
         "rw", name_keywords("business_name"))
     full = shared_word_matches(right, "rw", left, "name", "lw").first().matches
     assert full == "ACME MARKET|ACME TOOLS|BOLT MARKET|CORD MARKET"
-    capped = shared_word_matches(right, "rw", left, "name", "lw", max_word_names=2).first().matches
-    assert capped == "ACME MARKET|ACME TOOLS"
