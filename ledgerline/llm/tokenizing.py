@@ -12,12 +12,11 @@ from ledgerline.llm.words import WordMemo, in_parts
 
 DEFAULT_FILE = "word_bpe_49k.json"
 #: A private-use character: as a word of its own it marks where one word's ids end and the next begin.
-MARK = ""
+MARK = "\ue000"
 WORDS_AT_ONCE = 20_000
 #: Lower-case words without marks: what the file's own clean-up and splitting would leave as one whole.
-PLAIN = re.compile("[a-zà-öø-ÿ]+")
-#: A comma or full stop between a letter and white space is a token of its own.
-STOP = re.compile(rb"(?<=[a-z])([.,])(?=[ \n])")
+#: A comma or full stop after such a word is a token of its own.
+PLAIN = re.compile("([a-zà-öø-ÿ]+)([.,]?)")
 
 
 def default_tokenizer() -> str:
@@ -42,29 +41,49 @@ class WordTokenizer:
         self.plain = Tokenizer(self.whole.model)
         self.plain.pre_tokenizer = pre_tokenizers.Sequence(
             [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-        self.mark = np.array(self.whole.encode(MARK, add_special_tokens=False).ids, dtype="<u4")
+        self.mark = np.frombuffer(self._ids(MARK), dtype="<u4")
+        self.stops = {x: self._ids(x) if x else b"" for x in ("", ".", ",")}
+        vocabulary = self.whole.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.memo = WordMemo(self._encode_words)
 
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.whole.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
         out = [b""] * len(words)
-        plain, marked, others = [], [], []
-        for i, word in enumerate(map(bytes.decode, words)):
-            (plain if PLAIN.fullmatch(word) else marked if MARK in word else others).append((i, word))
-        for i, word in marked:
-            out[i] = np.array(self.whole.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        for tokenizer, rows in ((self.plain, plain), (self.whole, others)):
-            for at in range(0, len(rows), WORDS_AT_ONCE):
-                part = rows[at:at + WORDS_AT_ONCE]
-                text = f" {MARK} ".join([*(word for _, word in part), ""])
-                ids = np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
-                hit = np.ones(len(ids) - len(self.mark) + 1, dtype=bool)
-                for k, x in enumerate(self.mark):
-                    hit &= ids[k:k + len(hit)] == x
-                ends = np.flatnonzero(hit)
-                starts = np.concatenate([[0], ends[:-1] + len(self.mark)])
-                raw = ids.tobytes()
-                for (i, _), s, e in zip(part, (4 * starts).tolist(), (4 * ends).tolist(), strict=True):
-                    out[i] = raw[s:e]
+        plain, others = [], []
+        for i, word in enumerate(words):
+            text = word.decode()
+            if found := PLAIN.fullmatch(text):
+                stop = self.stops[found[2]]
+                if stop and (known := self.memo.young.get(word[:-1])):
+                    out[i] = known + stop
+                else:
+                    plain.append((i, found[1], stop))
+            elif MARK in text:
+                out[i] = self._ids(text)
+            else:
+                others.append((i, text))
+        for at in range(0, len(plain), WORDS_AT_ONCE):
+            part = plain[at:at + WORDS_AT_ONCE]
+            ids = np.array(self.plain.encode(" ".join([x[1] for x in part]), add_special_tokens=False).ids, dtype="<u4")
+            raw, start = ids.tobytes(), 0
+            for (i, _, stop), end in zip(part, (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist(), strict=True):
+                out[i] = raw[start:end] + stop
+                start = end
+        for at in range(0, len(others), WORDS_AT_ONCE):
+            part = others[at:at + WORDS_AT_ONCE]
+            raw = self._ids(f" {MARK} ".join([*(text for _, text in part), ""]))
+            ids = np.frombuffer(raw, dtype="<u4")
+            hit = np.ones(len(ids) - len(self.mark) + 1, dtype=bool)
+            for k, x in enumerate(self.mark):
+                hit &= ids[k:k + len(hit)] == x
+            start = 0
+            for (i, _), end in zip(part, (4 * np.flatnonzero(hit)).tolist(), strict=True):
+                out[i] = raw[start:end]
+                start = end + 4 * len(self.mark)
         return out
 
     @staticmethod
@@ -74,7 +93,7 @@ class WordTokenizer:
         # combining marks (first byte CC or CD) may join a capital but not its small letter, and special
         # tokens count only as written; elsewhere A-Z can be lower-cased first, which leaves fewer words
         if b"\xcc" not in text and b"\xcd" not in text and b"<|" not in text:
-            text = STOP.sub(rb" \1", text.lower())
+            text = text.lower()
         return text.split()
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
