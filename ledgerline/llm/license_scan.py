@@ -109,13 +109,13 @@ def template_matches(docs: DataFrame, templates: Mapping[str, Sequence[str]] = T
     prefixes = spark.range(1).select(F.inline(F.array(*rows)))
     rank_of = F.create_map(*[x for w, i in order.items() for x in (F.lit(w), F.lit(i))])
 
-    hits = (text.select("doc_id", "text_key", "words", F.posexplode("words").alias("place", "word"))
-            .join(F.broadcast(prefixes), "word")
-            .withColumn("block", F.explode(F.array_distinct(F.array(
-                F.floor(F.col("place") / step), F.greatest(F.floor(F.col("place") / step) - 1, F.lit(0)))))))
-    block_words = F.array_distinct(F.slice("words", (F.col("block") * step + 1).cast("int"), F.lit(2 * step)))
+    # rows carry one block each, never the whole text, so a long text costs no more than its length
+    starts = F.sequence(F.lit(0), F.floor((F.size("words") - 1) / step).cast("int"))
+    blocks = text.where(F.size("words") > 0).select("doc_id", "text_key", F.posexplode(F.transform(
+        starts, lambda i: F.array_distinct(F.slice("words", i * step + 1, F.lit(2 * step))))).alias("block", "words"))
+    hits = blocks.select("*", F.explode("words").alias("word")).join(F.broadcast(prefixes), "word")
     ranked = hits.withColumn("has", F.array_sort(F.filter(
-        F.transform(block_words, lambda w: F.element_at(rank_of, w)), lambda r: r.isNotNull()))).drop("words")
+        F.transform("words", lambda w: F.element_at(rank_of, w)), lambda r: r.isNotNull()))).drop("words")
     n, m = F.size("ranks"), F.size("has")
     before = F.array_position("has", F.col("rank")) - 1
     within_reach = F.least(F.col("at"), before) + F.least(n - F.col("at"), m - before)
