@@ -54,11 +54,35 @@ def test_incremental_trailing_sales_day_by_day(spark, scratch):
     txns = spark.read.parquet(f"{root}/daily_txns.parquet")
     blocked = spark.read.parquet(f"{root}/blocked_chains.parquet")
     store = f"{scratch}/store"
-    incremental.advance(txns, blocked, store, dt.date(2026, 6, 30))
-    mid = incremental.trailing_state(spark, store, dt.date(2026, 7, 1))
+    incremental.advance(txns, store, dt.date(2026, 6, 30))
+    mid = incremental.trailing_state(spark, blocked, store, dt.date(2026, 7, 1))
     assert_same_bag(mid, duck(root), trade_area.trailing_peer_sales_sql(dt.date(2026, 7, 1)))
     for day in (dt.date(2026, 7, 1), dt.date(2026, 7, 2)):
-        incremental.advance(txns, blocked, store, day)
+        incremental.advance(txns, store, day)
     assert incremental.last_completed_day(spark, store) == 20260702
-    st = incremental.trailing_state(spark, store, dt.date(2026, 7, 3))
+    st = incremental.trailing_state(spark, blocked, store, dt.date(2026, 7, 3))
     assert_same_bag(st, duck(root), trade_area.trailing_peer_sales_sql(dt.date(2026, 7, 3)))
+
+
+def test_incremental_sales_follow_late_rows_blocklist_changes_and_stops(spark, scratch):
+    import datetime as dt
+    root, as_of = data_root("odd"), dt.date(2027, 1, 1)
+    txns = spark.read.parquet(f"{root}/daily_txns.parquet")
+    blocked = spark.read.parquet(f"{root}/blocked_chains.parquet")
+    store, last = f"{scratch}/store", as_of - dt.timedelta(days=1)
+    incremental.advance(txns.filter(F.pmod(F.hash("terminal_id"), F.lit(3)) > 0), store, last)
+    incremental.advance(txns, store, last)  # a third of the rows came late
+    assert not incremental.days_to_aggregate(txns, store, last)
+    state = incremental.trailing_state(spark, blocked, store, as_of)
+    assert_same_bag(state, duck(root), trade_area.trailing_peer_sales_sql(as_of))
+
+    top = txns.filter("trim(chain_code) <> ''").groupBy("chain_code").count().orderBy(F.desc("count"), "chain_code").first()[0]
+    more = blocked.select("i_chn").union(spark.createDataFrame([(top,)], "i_chn string"))
+    found = incremental.trailing_state(spark, more, store, as_of)
+    wanted = trade_area.trailing_sales(txns, more, as_of)
+    assert sorted(map(str, found.collect())) == sorted(map(str, wanted.collect()))
+
+    os.makedirs(f"{scratch}/stopped/_progress")  # as a run leaves it that stops while marking its day
+    assert incremental.last_completed_day(spark, f"{scratch}/stopped") is None
+    incremental.advance(txns, f"{scratch}/stopped", last)
+    assert incremental.last_completed_day(spark, f"{scratch}/stopped") == 20261231
