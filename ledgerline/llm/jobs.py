@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import (language, license_scan, line_dedup, packing, quality, simhash, source_mix, token_files,
-                            url_reputation, vector_join)
+from ledgerline.llm import (language, license_scan, line_dedup, packing, phrases, quality, ranked_search, sharding, simhash,
+                            source_mix, token_files, url_reputation, vector_join)
 from ledgerline.session import table
 
 
@@ -83,3 +83,20 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Each vector's links at a cosine of 0.9, its group, and whether it stands for the group."""
     found = vector_join.near_vectors(table(spark, root, "embeddings"), least=0.9)
     return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that best match each benchmark item, to see which of them the corpus gives away."""
+    return ranked_search.search_documents(table(spark, root, "documents"), table(spark, root, "benchmark"), top=50)
+
+
+def common_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """Each language's 2000 phrases whose words belong together most."""
+    return phrases.collocations(table(spark, root, "documents"), least=30, top=2000)
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in 40 shards of equal bytes, each of a few sources, languages and sizes."""
+    found = sharding.kd_shards(table(spark, root, "documents"), dimensions=("source", "lang", "size"), shards=40)
+    return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"))
