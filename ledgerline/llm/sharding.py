@@ -75,37 +75,39 @@ def _points(docs: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     return rows.select("doc_id", "size", "text_crc32", "tie", F.array(*keys).alias("keys"))
 
 
-def _cuts(open_rows: DataFrame, dimensions: int, small) -> DataFrame:
-    """(first, axis, cut): for each node the dimension to split and the first key of its right side."""
+def _cuts(open_rows: DataFrame, dimensions: int) -> list[tuple[int, int, int]]:
+    """(first, axis, cut) for each node: the dimension to split and the first key of its right side.
+
+    The Spark driver holds one row per node, so at most one per shard.
+    """
+    spark = open_rows.sparkSession
     ends = [f(F.col("keys")[i]).alias(f"{f.__name__}{i}") for i in range(dimensions) for f in (F.min, F.max)]
     nodes = open_rows.groupBy("first", "leaves").agg(F.sum("size").alias("bytes"), *ends)
-    widths = F.array(*[F.shiftright(F.col(f"max{i}"), TIE_BITS) - F.shiftright(F.col(f"min{i}"), TIE_BITS)
-                       for i in range(dimensions)])
-    axis = F.array_position(widths, F.array_max(widths)).cast("int")
-    pick = lambda side: F.element_at(F.array(*[F.col(f"{side}{i}") for i in range(dimensions)]), F.col("axis"))
-    search = nodes.withColumn("axis", axis).select(
-        "first", "axis", pick("min").alias("low"), pick("max").alias("high"),
-        (F.col("bytes") * F.floor(F.col("leaves") / 2) / F.col("leaves")).alias("goal"),
-        (F.col("bytes") / F.col("leaves") * TOLERANCE).alias("slack"), F.lit(0).cast("long").alias("before"))
-    found = None
-    search = checkpointed(search)
-    while not search.isEmpty():
-        key = F.element_at("keys", F.col("axis"))
+    search, cuts = [], []
+    for n in nodes.collect():
+        width = [(n[f"max{i}"] >> TIE_BITS) - (n[f"min{i}"] >> TIE_BITS) for i in range(dimensions)]
+        axis = width.index(max(width))
+        search.append((n["first"], axis, n[f"min{axis}"], n[f"max{axis}"], n["bytes"] * (n["leaves"] // 2) / n["leaves"],
+                       n["bytes"] / n["leaves"] * TOLERANCE, 0))
+    while search:
+        table = spark.createDataFrame(search, "first int, axis int, low long, high long, goal double, slack double, before long")
+        key = F.get("keys", F.col("axis"))
         step = F.floor((F.col("high") - F.col("low")) / INTERVALS) + 1
-        counted = (open_rows.join(small(search), "first").where(key.between(F.col("low"), F.col("high")))
+        counted = (open_rows.join(F.broadcast(table), "first").where(key.between(F.col("low"), F.col("high")))
                    .groupBy("first", "axis", "goal", "slack", "before", F.floor((key - F.col("low")) / step).alias("at"))
                    .agg(F.sum("size").alias("bytes"), F.min(key).alias("low"), F.max(key).alias("high")))
         so_far = Window.partitionBy("first").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        end = F.col("before") + F.sum("bytes").over(so_far)
+        counted = counted.withColumn("end", F.col("before") + F.sum("bytes").over(so_far))
+        search = []
         # the one interval of each node that holds the goal
-        hit = checkpointed(counted.withColumn("end", end).withColumn("start", F.col("end") - F.col("bytes"))
-                           .where("start < goal and end >= goal"))
-        done = (F.col("low") == F.col("high")) | (F.col("bytes") <= F.col("slack"))
-        nearer = F.col("end") - F.col("goal") <= F.col("goal") - F.col("start")
-        cut = hit.where(done).select("first", "axis", F.when(nearer, F.col("high") + 1).otherwise(F.col("low")).alias("cut"))
-        found = cut if found is None else found.union(cut)
-        search = hit.where(~done).select("first", "axis", "low", "high", "goal", "slack", F.col("start").alias("before"))
-    return found
+        for x in counted.where("end - bytes < goal and end >= goal").collect():
+            start = x["end"] - x["bytes"]
+            if x["low"] == x["high"] or x["bytes"] <= x["slack"]:
+                nearer = x["end"] - x["goal"] <= x["goal"] - start
+                cuts.append((x["first"], x["axis"], x["high"] + 1 if nearer else x["low"]))
+            else:
+                search.append((x["first"], x["axis"], x["low"], x["high"], x["goal"], x["slack"], start))
+    return cuts
 
 
 def kd_shards(docs: DataFrame, dimensions: Sequence[str] = ("source", "lang", "size"), shards: int | None = None,
@@ -128,17 +130,15 @@ def kd_shards(docs: DataFrame, dimensions: Sequence[str] = ("source", "lang", "s
     if shards is None:
         total = points.agg(F.sum("size")).first()[0] or 0
         shards = max(1, -(-total // target_bytes))
-    # the tables of nodes and cuts have at most one row per shard
-    small = F.broadcast if shards <= 1_000_000 else lambda df: df
     rows = points.withColumns({"first": F.lit(0), "leaves": F.lit(shards)})
     most = shards
     level = 0
     while most > 1:
-        cuts = _cuts(rows.where("leaves > 1"), len(dimensions), small)
-        if cuts is not None:
+        if cuts := _cuts(rows.where("leaves > 1"), len(dimensions)):
+            table = docs.sparkSession.createDataFrame(cuts, "first int, axis int, cut long")
             left = F.floor(F.col("leaves") / 2).cast("int")
-            is_right = F.element_at("keys", F.col("axis")) >= F.col("cut")
-            rows = rows.join(small(cuts), "first", "left").select(
+            is_right = F.get("keys", F.col("axis")) >= F.col("cut")
+            rows = rows.join(F.broadcast(table), "first", "left").select(
                 "doc_id", "size", "text_crc32", "tie", "keys",
                 F.when(is_right, F.col("first") + left).otherwise(F.col("first")).alias("first"),
                 F.when(F.col("cut").isNull(), F.col("leaves")).when(is_right, F.col("leaves") - left).otherwise(left).alias("leaves"))
@@ -146,15 +146,16 @@ def kd_shards(docs: DataFrame, dimensions: Sequence[str] = ("source", "lang", "s
         level += 1
         if level % 3 == 0:
             rows = checkpointed(rows)
-    return _with_slots(rows.select("doc_id", "size", "text_crc32", "tie", F.col("first").alias("shard")), small)
+    return _with_slots(rows.select("doc_id", "size", "text_crc32", "tie", F.col("first").alias("shard")))
 
 
-def _with_slots(placed: DataFrame, small) -> DataFrame:
+def _with_slots(placed: DataFrame) -> DataFrame:
     """Number the rows of each shard by their hash, in buckets that don't grow with the shard."""
+    # broadcast tables have one row per shard
     placed = checkpointed(placed)
     counts = placed.groupBy("shard").agg(F.ceil(F.count("*") / BUCKET_ROWS).alias("buckets"))
     bucket = F.floor(F.col("tie") * F.col("buckets") / F.lit(2.0 ** TIE_BITS)).cast("long")
-    dealt = placed.join(small(counts), "shard").withColumn("bucket", bucket).drop("buckets")
+    dealt = placed.join(F.broadcast(counts), "shard").withColumn("bucket", bucket).drop("buckets")
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = dealt.groupBy("shard", "bucket").count().select(
         "shard", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
