@@ -18,12 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.linking import hash_share
 from ledgerline.llm.words import WordMemo, in_parts
 
 DEFAULT_FILE = "byte_bpe_multi_50k.tiktoken"
-LONGEST_PIECE = 12
-#: Longer words are scored in runs of so many bytes.
-LONGEST_WORD = 32
+#: Training reads longer words in runs of so many bytes; scores are those of whole words.
+TRAINING_RUN = 32
 UNKNOWN = "und"
 
 
@@ -33,10 +33,13 @@ def default_vocabulary() -> str:
 
 
 def read_pieces(path: str) -> list[bytes]:
-    """Lower-case pieces of up to LONGEST_PIECE bytes from a rank file, all single bytes among them."""
+    """The lower-case pieces of a rank file that a word can hold, all single bytes among them.
+
+    A word starts with a space and has no other.
+    """
     with open(path, "rb") as lines:
         found = {base64.b64decode(line.split()[0]) for line in lines if line.strip()}
-    found = {p for p in found if len(p) <= LONGEST_PIECE and p == p.lower()}
+    found = {p for p in found if p == p.lower() and len((b"x" + p[1:]).split()) == 1}
     return sorted(found | {bytes([b]) for b in range(256)})
 
 
@@ -101,6 +104,36 @@ def backward(found: list[np.ndarray], chance: np.ndarray) -> np.ndarray:
     return sums
 
 
+def log_chances(words: list[bytes], lattice: Lattice, chance: np.ndarray) -> np.ndarray:
+    """[word, language]: the log of each whole word's sum over all its segmentations.
+
+    Words stand together with others of nearly their length; a word's own sum is that at its own end.
+    Sums are scaled up on the way, so that words may have any length.
+    """
+    out = np.zeros((len(words), chance.shape[1]))
+    groups: dict[int, list[int]] = {}
+    for i, word in enumerate(words):
+        groups.setdefault(-(-(len(word) + 1) // 4) * 4, []).append(i)
+    for width, places in groups.items():
+        at_once = max(1, 400_000 // width)
+        for part in (places[k:k + at_once] for k in range(0, len(places), at_once)):
+            rows = np.frombuffer(b"".join([(b" " + words[i]).ljust(width, b"\0") for i in part]), np.uint8).reshape(-1, width)
+            found = lattice.find(rows)
+            sums, scale = np.zeros((len(part), width + 1, chance.shape[1])), 0.0
+            sums[:, 0] = 1
+            for end in range(1, width + 1):
+                for size in range(1, min(end, len(found)) + 1):
+                    sums[:, end] += sums[:, end - size] * chance[found[size - 1][:, end - size]]
+                if end % 16 == 0 and end <= width - 4:
+                    recent = sums[:, max(0, end - len(found)):end + 1]
+                    most = recent.max(axis=1)
+                    recent /= most[:, None]
+                    scale = scale + np.log(most)
+            own = np.array([len(words[i]) + 1 for i in part])
+            out[part] = np.log(sums[np.arange(len(part)), own]) + scale
+    return out
+
+
 def words_of(text: str) -> list[bytes]:
     """A text's words, lower-cased."""
     return text.lower().encode().split()
@@ -111,8 +144,8 @@ def _by_length(words: list[bytes]):
     runs: dict[int, tuple[list[int], list[bytes]]] = {}
     for i, word in enumerate(words):
         word = b" " + word
-        for at in range(0, len(word), LONGEST_WORD):
-            run = word[at:at + LONGEST_WORD]
+        for at in range(0, len(word), TRAINING_RUN):
+            run = word[at:at + TRAINING_RUN]
             places, own = runs.setdefault(len(run), ([], []))
             places.append(i)
             own.append(run)
@@ -142,10 +175,7 @@ class Scorer:
         self.memo = WordMemo(self._score_words)
 
     def _score_words(self, words: list[bytes]) -> list[bytes]:
-        out = np.zeros((len(words), len(self.model.languages)))
-        for places, rows in _by_length(words):
-            np.add.at(out, places, np.log(forward(self.lattice.find(rows), self.model.chance)[:, -1]))
-        return [row.tobytes() for row in out]
+        return [row.tobytes() for row in log_chances(words, self.lattice, self.model.chance)]
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """The likeliest language of each text and its probability; (``und``, 0) without letters or without a model."""
@@ -204,11 +234,15 @@ def train_languages(docs: DataFrame, sample: int = 500, vocabulary: str | None =
     with a null text or lang are left out; without others, the model knows no language.
     """
     known = docs.where("lang is not null and text is not null").select("doc_id", "lang", "text")
-    share = F.lit(0)
-    for row in known.groupBy("lang").count().collect():
-        share = F.when(F.col("lang") == row["lang"], int(min(1.0, sample / row["count"]) * (1 << 20))).otherwise(share)
-    rows = known.where(F.pmod(F.xxhash64("doc_id", "lang"), F.lit(1 << 20)) < share).select("lang", "text").toArrow()
+    counts = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}
+    drawn = F.lit(False)
+    for lang, count in counts.items():
+        drawn = F.when(F.col("lang") == lang, hash_share(sample / count, "doc_id", "text")).otherwise(drawn)
+    rows = known.where(drawn).select("lang", "text").toArrow()
     texts = sorted(zip(rows["lang"].to_pylist(), rows["text"].to_pylist(), strict=True))
+    # rows that are all alike may all miss the draw; any of them will do
+    for lang in sorted(counts.keys() - {lang for lang, _ in texts}):
+        texts += [(lang, row["text"]) for row in known.where(F.col("lang") == lang).select("text").take(1)]
     return fit_languages(texts, read_pieces(vocabulary or default_vocabulary()))
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.session import checkpoint_root
@@ -15,6 +15,16 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def hash_share(share: float, *columns: str) -> Column:
+    """True for about ``share`` of all rows, told by a hash of ``columns``; equal rows go together.
+
+    All 64 bits of the hash count, so that a share of any number of rows can be drawn.
+    """
+    if share >= 1:
+        return F.lit(True)
+    return F.xxhash64(*columns) < F.lit(max(-2 ** 63, int(share * 2.0 ** 64) - 2 ** 63))
+
+
 class LocalGroups:
     """Groups of the numbers 0..n-1 that grow as links arrive in NumPy arrays."""
 

@@ -37,11 +37,12 @@ def token_pieces(docs: DataFrame, capacity: int = 2048, tokenizer: str | None =
         encode, end = word_tokenizer(path).encode, np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"].to_pylist()), strict=True):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(t.as_py() for t in batch["text"]), strict=True):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, crc32(part)))
+                del ids
             if rows:
                 columns = zip(zip(*rows, strict=True), ("i8", "i4", "i8", "i8", "i8"), strict=True)
                 yield pa.RecordBatch.from_arrays(

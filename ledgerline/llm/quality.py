@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.linking import hash_share
+
 SYMBOLS = b"#*$%&|<>"
 LATER_BYTES = bytes(range(0x80, 0xC0))  # those after a character's first in UTF-8
 BITS = 16
@@ -159,8 +161,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample: int = 5000) -> Qua
     the base rules are no examples, as the model never judges such texts.
     """
     known = labels.where("quality in (0, 1)").select("doc_id", "quality").distinct()
-    share = min(1.0, sample / max(1, known.count()))
-    some = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    some = known.where(hash_share(sample / max(1, known.count()), "doc_id"))
     rows = (docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(some), "doc_id")
             .where("text is not null").select("doc_id", "text", "quality").toArrow())
     order = np.argsort(rows["doc_id"].to_numpy(), kind="stable")

@@ -124,7 +124,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str | None = None, end
             texts.clear()
 
         for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"].to_pylist()), strict=True):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(t.as_py() for t in batch["text"]), strict=True):
                 doc_ids.append(doc_id)
                 texts.append(ids + end)
                 size += len(texts[-1]) // 4

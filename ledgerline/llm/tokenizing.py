@@ -5,6 +5,8 @@ from __future__ import annotations
 import functools
 import os
 import re
+from array import array
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -14,9 +16,9 @@ DEFAULT_FILE = "word_bpe_49k.json"
 #: A private-use character: as a word of its own it marks where one word's ids end and the next begin.
 MARK = "\ue000"
 WORDS_AT_ONCE = 20_000
-#: Lower-case words without marks: what the file's own clean-up and splitting would leave as one whole.
-#: A comma or full stop after such a word is a token of its own.
-PLAIN = re.compile("([a-zà-öø-ÿ]+)([.,]?)")
+#: A line with one word: lower-case letters without marks, which the file's own clean-up and splitting would leave as
+#: one whole, and marks behind them, which never join a word; or anything else.
+WORD = re.compile("^(?:([a-zß-öø-ÿ]+)([.,;:!?#$%&*]*)|(.+))$", re.MULTILINE)
 
 
 def default_tokenizer() -> str:
@@ -37,42 +39,34 @@ class WordTokenizer:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.whole = Tokenizer.from_file(path)
-        # the same vocabulary and merges, for words that need no clean-up
-        self.plain = Tokenizer(self.whole.model)
-        self.plain.pre_tokenizer = pre_tokenizers.Sequence(
-            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        # plain words need no clean-up and go straight to the vocabulary and merges, whose letters stand for bytes
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.letters = {c: as_bytes(chr(c))[0][0] for c in range(0xDF, 0x100)}
+        self.tokenize = self.whole.model.tokenize
         self.mark = np.frombuffer(self._ids(MARK), dtype="<u4")
-        self.stops = {x: self._ids(x) if x else b"" for x in ("", ".", ",")}
-        vocabulary = self.whole.get_vocab()
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
-        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.memo = WordMemo(self._encode_words)
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.whole.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return np.array(self.whole.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4").tobytes()
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        out = [b""] * len(words)
-        plain, others = [], []
-        for i, word in enumerate(words):
-            text = word.decode()
-            if found := PLAIN.fullmatch(text):
-                stop = self.stops[found[2]]
-                if stop and (known := self.memo.young.get(word[:-1])):
-                    out[i] = known + stop
-                else:
-                    plain.append((i, found[1], stop))
-            elif MARK in text:
+        found = WORD.findall(b"\n".join(words).decode())
+        known, memo = {}, self.memo.get
+        for word, (text, stop, _) in zip(words, found, strict=True):
+            if stop and text not in known and (ids := memo(word[:-len(stop)])):
+                known[text] = ids
+        known[""] = b""
+        for text in {text for text, _, _ in found}.difference(known):
+            letters = text if text.isascii() else text.translate(self.letters)
+            known[text] = array("I", [token.id for token in self.tokenize(letters)]).tobytes()
+        stops = {stop: self._ids(stop) if stop else b"" for stop in {stop for _, stop, _ in found}}
+        out = [known[text] + stops[stop] for text, stop, _ in found]
+        others = []
+        for i, text in [(i, text) for i, (_, _, text) in enumerate(found) if text]:
+            if MARK in text:
                 out[i] = self._ids(text)
             else:
                 others.append((i, text))
-        for at in range(0, len(plain), WORDS_AT_ONCE):
-            part = plain[at:at + WORDS_AT_ONCE]
-            ids = np.array(self.plain.encode(" ".join([x[1] for x in part]), add_special_tokens=False).ids, dtype="<u4")
-            raw, start = ids.tobytes(), 0
-            for (i, _, stop), end in zip(part, (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist(), strict=True):
-                out[i] = raw[start:end] + stop
-                start = end
         for at in range(0, len(others), WORDS_AT_ONCE):
             part = others[at:at + WORDS_AT_ONCE]
             raw = self._ids(f" {MARK} ".join([*(text for _, text in part), ""]))
@@ -96,9 +90,10 @@ class WordTokenizer:
             text = text.lower()
         return text.split()
 
-    def encode(self, texts: list[bytes | None]) -> list[bytes]:
-        """Ids of each whole UTF-8 text; nothing for a null or blank one."""
-        return [ids for part in in_parts(texts) for ids in self.memo.joined(list(map(self._words, part)))]
+    def encode(self, texts: Iterable[bytes | None]) -> Iterator[bytes]:
+        """Ids of each whole UTF-8 text, worked out for a few MB of texts at a time; nothing for a null or blank one."""
+        for part in in_parts(texts):
+            yield from self.memo.joined(list(map(self._words, part)))
 
 
 @functools.lru_cache(maxsize=1)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.linking import LocalGroups, checkpointed, components
+from ledgerline.llm.linking import LocalGroups, checkpointed, components, hash_share
 from ledgerline.llm.storage import read_whole, write_new
 from ledgerline.session import run_folder
 
@@ -113,8 +113,7 @@ def join_blocks(a: Block, b: Block, least: float, same: bool) -> tuple[np.ndarra
 def _block_table(distinct: DataFrame, least: float) -> DataFrame:
     """Sort the vectors in epsilon grid order and save them in blocks: (block, file, low, high)."""
     n, width = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
-    share = int(min(1.0, AXES_SAMPLE / max(1, n)) * (1 << 20))
-    sample = distinct.where(F.pmod(F.xxhash64("node"), F.lit(1 << 20)) < share).select("vector").toArrow()
+    sample = distinct.where(hash_share(AXES_SAMPLE / max(1, n), "node")).select("vector").toArrow()
     axes = leading_axes(_units(sample["vector"], width or 1))
     cell = max(1e-6, math.sqrt(max(0.0, 2 - 2 * least)))
     folder = run_folder(distinct.sparkSession, "vector_blocks")

@@ -1,12 +1,16 @@
 """Trained operators on held-out rows, and the URL and vector operators against plain Python."""
 
+import math
 import os
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import numpy as np
 import pytest
 
 from ledgerline.llm import jobs, language, quality, url_reputation, vector_join
+from ledgerline.llm.linking import hash_share
+from ledgerline.llm.words import WordMemo
 from tests.llm.test_text_operators import groups_by_links, smallest
 
 
@@ -48,6 +52,35 @@ def test_forward_sums_all_segmentations():
     assert language.backward(found, chance)[0, 0, 0] == pytest.approx(total(word))
 
 
+@pytest.mark.parametrize("word", [b"a", b"abab", b"ab" * 30 + b"a", b"aba" * 400])
+def test_word_chances_sum_all_segmentations_at_any_length(word):
+    pieces = [b" ", b"a", b"b", b"ab", b" a", b"ba", b"aba", b"abaabaabaabaabaaba"]
+    chance = np.vstack([np.arange(1, 17).reshape(8, 2) / [64, 72], np.zeros((1, 2))])
+    whole, sums = b" " + word, [(1, 1)]
+    for end in range(1, len(whole) + 1):
+        ends = [i for i, p in enumerate(pieces) if whole[:end].endswith(p)]
+        sums.append(tuple(sum(Fraction(chance[i, k]) * sums[end - len(pieces[i])][k] for i in ends) for k in (0, 1)))
+    want = [math.log(x.numerator) - math.log(x.denominator) for x in sums[-1]]
+    got = language.log_chances([b"b", word, b"ba"], language.Lattice(pieces), chance)[1]
+    assert got == pytest.approx(want, rel=1e-9)
+
+
+def test_a_tiny_share_of_rows_is_still_drawn(spark):
+    rows = spark.range(20_000_000)
+    assert 5 <= rows.where(hash_share(1e-6, "id")).count() <= 50
+    assert rows.limit(7).where(hash_share(3.0, "id")).count() == 7
+
+
+def test_remembered_words_stay_within_their_bytes():
+    memo = WordMemo(lambda words: [w.ljust(8, b".") for w in words], most_bytes=20_000)
+    most = 0
+    for i in range(100):
+        texts = [[b"%d" % (i * 7 + k), b"same"] for k in range(20)] + [[]]
+        assert memo.joined(texts) == [b"".join(w.ljust(8, b".") for w in t) for t in texts]
+        most = max(most, memo.size)
+    assert 20_000 < most < 25_000
+
+
 def test_quality_of_labelled_documents(spark, tables):
     rows = {r.doc_id: r for r in jobs.quality_verdicts(spark, tables).collect()}
     labels = spark.read.parquet(f"{tables}/labels.parquet").collect()
