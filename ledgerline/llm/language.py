@@ -115,7 +115,7 @@ def log_chances(words: list[bytes], lattice: Lattice, chance: np.ndarray) -> np.
     for i, word in enumerate(words):
         groups.setdefault(-(-(len(word) + 1) // 4) * 4, []).append(i)
     for width, places in groups.items():
-        at_once = max(1, 400_000 // width)
+        at_once = max(1, 100_000 // width)
         for part in (places[k:k + at_once] for k in range(0, len(places), at_once)):
             rows = np.frombuffer(b"".join([(b" " + words[i]).ljust(width, b"\0") for i in part]), np.uint8).reshape(-1, width)
             found = lattice.find(rows)

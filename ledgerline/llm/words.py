@@ -22,7 +22,7 @@ class WordMemo:
     bound never changes a result.
     """
 
-    def __init__(self, work_out: Callable[[list[bytes]], Iterable[bytes]], most_bytes: int = 96 << 20):
+    def __init__(self, work_out: Callable[[list[bytes]], Iterable[bytes]], most_bytes: int = 64 << 20):
         self.work_out, self.most_bytes = work_out, most_bytes
         self.clear()
 
