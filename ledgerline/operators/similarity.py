@@ -95,10 +95,10 @@ def _prefix(ids: DataFrame, id_col: str, threshold: float, tag: str) -> DataFram
                       F.posexplode(F.slice("_ids", F.lit(1), plen)).alias(f"_{tag}pos", "rank"))
 
 
-def similarity_join(left: DataFrame, right: DataFrame, left_id: str, right_id: str,
-                    left_grams: str, right_grams: str, max_distance: float,
-                    max_broadcast_grams: int = 1_000_000) -> DataFrame:
-    """Exact pairs (left row, right row) with Jaccard distance below ``max_distance``.
+def similar_ids(left: DataFrame, right: DataFrame, left_id: str, right_id: str,
+                left_grams: str, right_grams: str, max_distance: float,
+                max_broadcast_grams: int = 1_000_000, each_once: bool = False) -> DataFrame:
+    """Exact (left id, right id, distance) with Jaccard distance below ``max_distance``.
 
     Records are replicated to the groups of their prefix grams together with
     their whole gram arrays (Vernica, Carey and Li, SIGMOD 2010), so each
@@ -110,6 +110,7 @@ def similarity_join(left: DataFrame, right: DataFrame, left_id: str, right_id: s
     requires, t/(1+t) (|A| + |B|).  A pair survives when any shared prefix
     gram passes, and the first shared one always does for a qualifying pair.
     The inputs must not share column names; records without grams take no part.
+    With ``each_once``, for a table joined with itself, only pairs with left id < right id are formed.
     """
     if not 0.0 < max_distance <= 1.0:
         raise ValueError("max_distance must lie in (0, 1]")
@@ -119,6 +120,8 @@ def similarity_join(left: DataFrame, right: DataFrame, left_id: str, right_id: s
     ranks = gram_ranks(lq, rq, left_grams, right_grams, max_broadcast_grams)
     lids, rids = gram_ids(lq, left_id, left_grams, ranks), gram_ids(rq, right_id, right_grams, ranks)
     joined = _prefix(lids, left_id, threshold, "l").join(_prefix(rids, right_id, threshold, "r"), "rank")
+    if each_once:
+        joined = joined.filter(F.col(left_id) < F.col(right_id))
     if threshold > 0:
         ln, rn, t = F.col("_ln"), F.col("_rn"), F.lit(threshold)
         need = F.ceil(t / (1 + t) * (ln + rn) - F.lit(1e-9))
@@ -126,9 +129,16 @@ def similarity_join(left: DataFrame, right: DataFrame, left_id: str, right_id: s
         joined = joined.filter((rn >= F.ceil(ln * t - F.lit(1e-9))) & (ln >= F.ceil(rn * t - F.lit(1e-9)))
                                & (1 + F.least(ln - F.col("_lpos") - 1, rn - F.col("_rpos") - 1) >= need))
     dist = jaccard_distance(F.col("_lg"), F.col("_rg"))
-    kept = (joined.select(left_id, right_id, dist.alias("distance"))
+    return (joined.select(left_id, right_id, dist.alias("distance"))
             .filter(F.col("distance") < F.lit(max_distance)).distinct())
-    return kept.join(lq, left_id).join(rq, right_id)
+
+
+def similarity_join(left: DataFrame, right: DataFrame, left_id: str, right_id: str,
+                    left_grams: str, right_grams: str, max_distance: float,
+                    max_broadcast_grams: int = 1_000_000) -> DataFrame:
+    """The pairs of ``similar_ids`` with the columns of both rows."""
+    found = similar_ids(left, right, left_id, right_id, left_grams, right_grams, max_distance, max_broadcast_grams)
+    return found.join(left, left_id).join(right, right_id)
 
 
 def _verify(cand: DataFrame, lq: DataFrame, rq: DataFrame, lids: DataFrame, rids: DataFrame,

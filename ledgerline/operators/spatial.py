@@ -11,12 +11,14 @@ meridian need no special case because the cubes live in 3-D space.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.geo import chord_for_miles, great_circle_miles, unit_vector
+from ledgerline.functions.geo import EARTH_RADIUS_MILES, chord_for_miles, great_circle_miles, unit_vector
+from ledgerline.session import materialize
 
 # Distances are rounded to 3 places before the comparison, so a pair up to
 # half a thousandth of a mile beyond the radius still qualifies; the probe
@@ -71,3 +73,39 @@ def radius_join(
         .filter(F.col(distance_col) <= F.lit(float(miles)))
         .drop("_cx", "_cy", "_cz", "_rx", "_ry", "_rz")
     )
+
+
+def nearest_join(points: DataFrame, id_col: str, group_col: str, point: tuple[str, str], k: int,
+                 first_miles: float = 0.25, growth: float = 8.0) -> DataFrame:
+    """Each point's ``k`` nearest others of its group: (id, group, peer_rank, peer id, distance), however far away.
+
+    Peers are ordered by rounded distance, then by id.  Points look within a
+    small radius first; those that find ``k`` peers there are done, since
+    nobody outside can be nearer, and the others look again within a radius
+    ``growth`` times as wide, up to the far side of the globe.  Of points at exactly one
+    place only the k + 1 lowest ids can ever be among anyone's nearest, so only they are
+    looked for, and a crowded address costs no more than others.
+    """
+    lat, lon = point
+    peer_id = f"peer_{id_col}"
+    located = materialize(points.select(id_col, group_col, F.col(lat).alias("_lat"), F.col(lon).alias("_lon")).filter(
+        F.col("_lat").isNotNull() & F.col("_lon").isNotNull() & F.col(group_col).isNotNull()))
+    place = Window.partitionBy(group_col, "_lat", "_lon").orderBy(id_col)
+    peers = materialize(located.withColumn("_n", F.row_number().over(place)).filter(F.col("_n") <= k + 1).select(
+        F.col(id_col).alias(peer_id), F.col(group_col).alias("_group"), F.col("_lat").alias("_plat"), F.col("_lon").alias("_plon")))
+    by_distance = Window.partitionBy(id_col).orderBy("distance", peer_id)
+    rest, done, miles = located, None, first_miles
+    farthest = math.pi * EARTH_RADIUS_MILES + 1
+    while True:
+        miles = min(miles, farthest)
+        near = radius_join(rest, peers, [(group_col, "_group")], ("_lat", "_lon"), ("_plat", "_plon"), miles)
+        found = materialize(near.filter(F.col(id_col) != F.col(peer_id))
+                            .withColumn("peer_rank", F.row_number().over(by_distance)).filter(F.col("peer_rank") <= k)
+                            .select(id_col, group_col, "peer_rank", peer_id, "distance"))
+        if miles < farthest:
+            full = found.filter(F.col("peer_rank") == k).select(id_col)
+            found, rest = found.join(full, id_col, "left_semi"), materialize(rest.join(full, id_col, "left_anti"))
+        done = found if done is None else done.unionByName(found)
+        if miles >= farthest or rest.isEmpty():
+            return done
+        miles *= growth

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -148,6 +148,31 @@ def snapshot_partition_load(spark: SparkSession, root: str, dates: list[str] | N
     return load_partitions(rows, target or f"{run_folder(spark, 'snapshot_partition_load')}/history")
 
 
+def link_periods(snapshots: DataFrame) -> DataFrame:
+    """One row per longest run of neighbouring extracts that all hold a (loc_id1, wp_mid) link.
+
+    Extracts are numbered in date order (a small table: one row per extract); in
+    a run without gaps, the extract's number less the link's own count is constant.  The
+    window therefore holds one link's extracts at a time.
+    """
+    dates = materialize(snapshots.select("extract_date").distinct().withColumn(
+        "no", F.row_number().over(Window.orderBy("extract_date"))))
+    links = (snapshots.filter((F.col("loc_id1") != "") & F.col("wp_mid").isNotNull())
+             .select("loc_id1", "wp_mid", "extract_date").distinct().join(F.broadcast(dates), "extract_date"))
+    run = F.col("no") - F.row_number().over(Window.partitionBy("loc_id1", "wp_mid").orderBy("no"))
+    periods = links.withColumn("run", run).groupBy("loc_id1", "wp_mid", "run").agg(
+        F.min("extract_date").alias("first_extract"), F.max("extract_date").alias("last_extract"),
+        F.count("*").alias("extracts"), (F.max("no") + 1).alias("next"))
+    ends = dates.select(F.col("no").alias("next"), F.col("extract_date").alias("ended_by"))
+    return periods.join(F.broadcast(ends), "next", "left").select(
+        "loc_id1", "wp_mid", "first_extract", "last_extract", "extracts", "ended_by")
+
+
+def location_link_history(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which a location stayed linked to a merchant."""
+    return link_periods(_snaps(spark, root))
+
+
 # ---------------------------------------------------------------- the same results in SQL (DuckDB dialect), for tests
 
 LATEST_SNAPSHOT_SQL = "SELECT * FROM location_snapshots WHERE extract_date = (SELECT max(extract_date) FROM location_snapshots)"
@@ -169,3 +194,11 @@ SELECT source_system, CAST(max(extract_date) AS DATE) AS max_date,
        least(CAST(max(extract_date) AS DATE), DATE '{DEFAULT_AS_OF}') AS capped_date
 FROM location_snapshots WHERE source_system IS NOT NULL GROUP BY 1"""
 SNAPSHOT_PARTITION_LOAD_SQL = "SELECT source_system, loc_id1, loc_id2, wp_mid, extract_date FROM location_snapshots"
+
+LOCATION_LINK_HISTORY_SQL = """
+WITH e AS (SELECT extract_date, row_number() OVER (ORDER BY extract_date) AS no FROM (SELECT DISTINCT extract_date FROM location_snapshots)),
+k AS (SELECT DISTINCT loc_id1, wp_mid, extract_date FROM location_snapshots WHERE loc_id1 <> '' AND wp_mid IS NOT NULL),
+r AS (SELECT k.*, no, no - row_number() OVER (PARTITION BY loc_id1, wp_mid ORDER BY no) AS run FROM k JOIN e USING (extract_date)),
+p AS (SELECT loc_id1, wp_mid, min(extract_date) AS first_extract, max(extract_date) AS last_extract, count(*) AS extracts,
+             max(no) AS last_no FROM r GROUP BY loc_id1, wp_mid, run)
+SELECT loc_id1, wp_mid, first_extract, last_extract, extracts, e.extract_date AS ended_by FROM p LEFT JOIN e ON e.no = last_no + 1"""

@@ -15,14 +15,15 @@ the peers' trailing sales.  Three jobs run in order:
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import as_date, int_key
 from ledgerline.operators.relational import exclude_listed, trimmed_codes
-from ledgerline.operators.spatial import radius_join
-from ledgerline.session import table
+from ledgerline.operators.spatial import nearest_join, radius_join
+from ledgerline.session import materialize, table
 
 RADII = list(range(5, 101, 5))
 NOT_COMPLIANT = 999999
@@ -55,31 +56,37 @@ def select_due(state: DataFrame, as_of: dt.date | str, retain_days: int) -> Data
 
 
 def trailing_sales(txns: DataFrame, blocked: DataFrame, as_of: dt.date | str,
-                   days: int = TRAILING_DAYS) -> DataFrame:
+                   days: int = TRAILING_DAYS, known_on: dt.date | str | None = None) -> DataFrame:
     """Sales and count per (merchant_id, trimmed mcc) over the ``days`` before ``as_of``.
 
     Rows of blocked chains are left out, comparing chain_code as stored with
     the trimmed blocklist; a NULL chain_code or process_date drops the row.
     A row's sales are the three tenders added, so one NULL tender voids it.
+    With ``known_on``, column sales_then adds up only rows loaded by the end of that day.
     """
     lo, hi = int_key(as_of, -days), int_key(as_of, -1)
     rows = txns.filter(F.col("process_date").between(lo, hi)).select(
-        "merchant_id", "mcc", "chain_code", "sales_amt", "wic_sales_amt", "ebt_sales_amt", "sales_cnt"
+        "merchant_id", "mcc", "chain_code", "sales_amt", "wic_sales_amt", "ebt_sales_amt", "sales_cnt",
+        *([] if known_on is None else ["load_ts"])
     )
     kept = exclude_listed(rows, F.col("chain_code"), trimmed_codes(blocked, "i_chn"))
-    return kept.groupBy("merchant_id", F.trim("mcc").alias("mcc")).agg(
-        F.sum(F.col("sales_amt") + F.col("wic_sales_amt") + F.col("ebt_sales_amt")).alias("sales"),
-        F.sum("sales_cnt").alias("sales_cnt"),
-    )
+    amount = F.col("sales_amt") + F.col("wic_sales_amt") + F.col("ebt_sales_amt")
+    sums = [F.sum(amount).alias("sales"), F.sum("sales_cnt").alias("sales_cnt")]
+    if known_on is not None:
+        day_end = F.lit(str(as_date(known_on) + dt.timedelta(days=1))).cast("timestamp_ntz")
+        sums.append(F.sum(F.when(F.col("load_ts") < day_end, amount)).alias("sales_then"))
+    return kept.groupBy("merchant_id", F.trim("mcc").alias("mcc")).agg(*sums)
 
 
 def peer_pairs(due: DataFrame, locations: DataFrame, sales: DataFrame, blocked: DataFrame,
-               miles: float = DEFAULT_MILES) -> DataFrame:
+               miles: float = DEFAULT_MILES, digits: int | None = None) -> DataFrame:
     """One row per (merchant_id, mcc, comp_mid): nearby unblocked peers with sales.
 
     Subjects are due merchants with a location; peers are located merchants of
-    an unblocked, non-NULL chain with ``sic`` equal to the subject's category.
-    Blocked chains can still be subjects.
+    an unblocked, non-NULL chain with ``sic`` equal to the subject's category,
+    or, with ``digits``, with the same first digits.  Blocked chains can still be
+    subjects.  Peers get the sales of their own category before the radius
+    join, so that pairs, which are many more, are never joined again.
     """
     subjects = due.join(
         locations.select(F.col("mid").alias("merchant_id"), F.col("latitude").alias("s_lat"),
@@ -91,25 +98,24 @@ def peer_pairs(due: DataFrame, locations: DataFrame, sales: DataFrame, blocked:
         F.col("chain_code"), trimmed_codes(blocked, "i_chn"),
     ).select(F.col("mid").alias("comp_mid"), F.col("sic").alias("p_sic"),
              F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lon"))
-    pairs = radius_join(subjects, peers, on=[("mrch_mcc", "p_sic")], left_point=("s_lat", "s_lon"),
-                        right_point=("p_lat", "p_lon"), miles=miles)
-    pairs = pairs.filter(F.col("comp_mid") != F.col("merchant_id")).select(
-        "merchant_id", "comp_mid", "distance", F.col("mrch_mcc").alias("mcc")
-    )
-    peer_sales = sales.select(F.col("merchant_id").alias("comp_mid"), F.col("mcc"), "sales", "sales_cnt")
-    return pairs.join(peer_sales, ["comp_mid", "mcc"]).select(
-        "merchant_id", "comp_mid", "distance", "sales", "sales_cnt", "mcc"
-    )
+    peer_sales = sales.withColumnsRenamed({"merchant_id": "comp_mid", "mcc": "p_sic"})
+    with_sales = peers.join(peer_sales, ["comp_mid", "p_sic"])
+    category = (lambda c: F.col(c)) if digits is None else (lambda c: F.substring(c, 1, digits))
+    pairs = radius_join(subjects.withColumn("s_group", category("mrch_mcc")), with_sales.withColumn("p_group", category("p_sic")),
+                        on=[("s_group", "p_group")], left_point=("s_lat", "s_lon"), right_point=("p_lat", "p_lon"), miles=miles)
+    others = [c for c in sales.columns if c not in ("merchant_id", "mcc", "sales", "sales_cnt")]
+    return pairs.filter(F.col("comp_mid") != F.col("merchant_id")).select(
+        "merchant_id", "comp_mid", "distance", "sales", "sales_cnt", F.col("mrch_mcc").alias("mcc"), *others)
 
 
-def profile(pairs: DataFrame, radii: list[int] = RADII) -> DataFrame:
+def profile(pairs: DataFrame, radii: list[int] = RADII, sales: str = "sales") -> DataFrame:
     """Peer count and top-peer share of sales at each radius, in one aggregate.
 
     A radius without pairs gives NULL for both (not 0); every radius column is
     always present.  Shares divide exact sums after casting them to double.
     """
     d = F.col("distance")
-    s = F.col("sales")
+    s = F.col(sales)
     counts, shares = [], []
     for r in radii:
         within = d <= F.lit(float(r))
@@ -164,6 +170,21 @@ def merge_state(state: DataFrame, decisions: DataFrame, run_date: dt.date | str,
             .withColumn("exec_stg", F.lit(f"pass {pass_no} - completed")))
 
 
+def restated_decisions(state: DataFrame, locations: DataFrame, txns: DataFrame, blocked: DataFrame,
+                       as_of: dt.date | str, retain_days: int) -> DataFrame:
+    """Compliant radii as known at the end of day ``as_of``, and with the sales that were loaded later.
+
+    Both states of knowledge go through one radius join, as two sums of sales per
+    peer.  A merchant without a peer's sales in one of them has NULL there, which counts as a value of its own.
+    """
+    sales = trailing_sales(txns, blocked, as_of, known_on=as_of)
+    pairs = materialize(peer_pairs(select_due(state, as_of, retain_days), locations, sales, blocked))
+    then = smallest_compliant_radius(profile(pairs, sales="sales_then")).withColumnRenamed("compl_at", "compl_at_then")
+    now = smallest_compliant_radius(profile(pairs)).withColumnRenamed("compl_at", "compl_at_now")
+    return then.join(now, ["merchant_id", "mcc"], "full").withColumn(
+        "changed", ~F.col("compl_at_then").eqNullSafe(F.col("compl_at_now")))
+
+
 def check_blocklist(blocked: DataFrame) -> None:
     """Refuse to run with no usable blocked-chain codes."""
     if trimmed_codes(blocked, "i_chn").isEmpty():
@@ -183,6 +204,12 @@ def located_peers_within(locations: DataFrame, miles: float = DEFAULT_MILES) ->
     return pairs.filter(F.col("mid") != F.col("peer_mid")).select("mid", "peer_mid", "category", "distance")
 
 
+def nearest_peers(locations: DataFrame, k: int = MIN_PEERS) -> DataFrame:
+    """Each located merchant's ``k`` nearest others of its trimmed category, however far away."""
+    pts = locations.select("mid", F.trim("sic").alias("category"), "latitude", "longitude").filter(F.col("category") != "")
+    return nearest_join(pts, "mid", "category", ("latitude", "longitude"), k)
+
+
 # ---------------------------------------------------------------- jobs on tables
 
 def _inputs(spark: SparkSession, root: str):
@@ -237,6 +264,18 @@ def merchant_peers_within_radius(spark: SparkSession, root: str, miles=DEFAULT_M
     return located_peers_within(table(spark, root, "merchant_locations"), miles)
 
 
+def nearest_category_peers(spark: SparkSession, root: str, k: int = MIN_PEERS) -> DataFrame:
+    """Each merchant's nearest same-category peers, to see what radius it would need."""
+    return nearest_peers(table(spark, root, "merchant_locations"), k)
+
+
+def compliance_restatement(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, retain_days=DEFAULT_RETAIN_DAYS) -> DataFrame:
+    """Compliance decisions of ``as_of`` that change once sales loaded later are counted."""
+    state, locations, txns, blocked = _inputs(spark, root)
+    check_blocklist(blocked)
+    return restated_decisions(state, locations, txns, blocked, as_of, retain_days)
+
+
 # ---------------------------------------------------------------- the same results in SQL (DuckDB dialect), for tests
 
 def _b_sql() -> str:
@@ -263,7 +302,7 @@ def _distance_sql(a_lat, a_lon, b_lat, b_lon) -> str:
             f"cos(radians({a_lat})) * cos(radians({b_lat})) * cos(radians({b_lon}) - radians({a_lon}))))), 3)")
 
 
-def peer_sales_pairs_sql(as_of=DEFAULT_AS_OF, retain_days=DEFAULT_RETAIN_DAYS) -> str:
+def peer_sales_pairs_sql(as_of=DEFAULT_AS_OF, retain_days=DEFAULT_RETAIN_DAYS, digits: int = 100) -> str:
     return f"""
 WITH due AS ({due_merchants_sql(as_of, retain_days)}),
 ts AS ({trailing_peer_sales_sql(as_of)}),
@@ -273,20 +312,20 @@ subj AS (SELECT d.merchant_id, d.mrch_mcc, l.latitude AS lat, l.longitude AS lon
 peers AS (SELECT mid, sic, latitude, longitude FROM merchant_locations
           WHERE chain_code IS NOT NULL AND chain_code NOT IN ({_b_sql()})
             AND latitude IS NOT NULL AND longitude IS NOT NULL),
-pairs AS (SELECT s.merchant_id, p.mid AS comp_mid, s.mrch_mcc AS mcc,
+pairs AS (SELECT s.merchant_id, p.mid AS comp_mid, s.mrch_mcc AS mcc, p.sic,
                  {_distance_sql('s.lat', 's.lon', 'p.latitude', 'p.longitude')} AS distance
-          FROM subj s JOIN peers p ON p.sic = s.mrch_mcc AND p.mid <> s.merchant_id)
+          FROM subj s JOIN peers p ON left(p.sic, {digits}) = left(s.mrch_mcc, {digits}) AND p.mid <> s.merchant_id)
 SELECT pairs.merchant_id, pairs.comp_mid, pairs.distance, ts.sales, ts.sales_cnt, pairs.mcc
-FROM pairs JOIN ts ON ts.merchant_id = pairs.comp_mid AND ts.mcc = pairs.mcc
+FROM pairs JOIN ts ON ts.merchant_id = pairs.comp_mid AND ts.mcc = pairs.sic
 WHERE pairs.distance <= 100"""
 
 
-def radius_profile_sql(as_of=DEFAULT_AS_OF, retain_days=DEFAULT_RETAIN_DAYS) -> str:
+def radius_profile_sql(as_of=DEFAULT_AS_OF, retain_days=DEFAULT_RETAIN_DAYS, digits: int = 100) -> str:
     peers = ", ".join(f"CAST(nullif(count(*) FILTER (WHERE distance <= {r}), 0) AS BIGINT) AS peers_{r}" for r in RADII)
     shares = ", ".join(
         f"CAST(max(sales) FILTER (WHERE distance <= {r}) AS DOUBLE) / "
         f"nullif(CAST(sum(sales) FILTER (WHERE distance <= {r}) AS DOUBLE), 0) AS ms_{r}" for r in RADII)
-    return (f"SELECT merchant_id, mcc, {peers}, {shares} FROM ({peer_sales_pairs_sql(as_of, retain_days)}) p "
+    return (f"SELECT merchant_id, mcc, {peers}, {shares} FROM ({peer_sales_pairs_sql(as_of, retain_days, digits)}) p "
             f"WHERE sales IS NOT NULL GROUP BY merchant_id, mcc")
 
 
@@ -321,6 +360,18 @@ SELECT * FROM (
 WHERE distance <= {miles}"""
 
 
+NEAREST_CATEGORY_PEERS_SQL = f"""
+SELECT mid, category, CAST(peer_rank AS INTEGER) AS peer_rank, peer_mid, distance FROM (
+  SELECT *, row_number() OVER (PARTITION BY mid ORDER BY distance, peer_mid) AS peer_rank
+  FROM ({merchant_peers_within_radius_sql(100_000)}) q) r WHERE peer_rank <= {MIN_PEERS}"""
+COMPLIANCE_RESTATEMENT_SQL = f"""
+WITH known AS (WITH daily_txns AS (SELECT * FROM main.daily_txns WHERE load_ts < DATE '{DEFAULT_AS_OF}' + INTERVAL 1 DAY)
+               SELECT * FROM ({compliance_radius_sql()}) a),
+latest AS ({compliance_radius_sql()})
+SELECT merchant_id, mcc, known.compl_at AS compl_at_then, latest.compl_at AS compl_at_now,
+       known.compl_at IS DISTINCT FROM latest.compl_at AS changed
+FROM known FULL JOIN latest USING (merchant_id, mcc)"""
+COMPLIANCE_PASS_TWO_SQL = radius_profile_sql(digits=2)
 DUE_MERCHANTS_SQL = due_merchants_sql()
 TRAILING_PEER_SALES_SQL = trailing_peer_sales_sql()
 PEER_SALES_PAIRS_SQL = peer_sales_pairs_sql()
@@ -339,64 +390,117 @@ def _ensure_table(spark: SparkSession, name: str, like: DataFrame, location: str
         register_table(spark, name, location, df_schema=like, partition_by=partition_by)
 
 
+@dataclass(frozen=True)
+class ComplianceJobs:
+    """The three compliance jobs on the tables of ``database``, for one run date and pass.
+
+    They read ``mid_compliance``, ``merchant_locations``, ``daily_txns`` and
+    ``blocked_chains``.  What they write lies in ``warehouse``, by default the
+    database's own folder.  With ``digits``, peers come from the wider category group of
+    equal first digits, and pairs and profile go to tables of the pass's own (``..._pass_2``).
+    """
+
+    spark: SparkSession
+    database: str
+    run_date: dt.date | str
+    retain_days: int = DEFAULT_RETAIN_DAYS
+    pass_no: int = 1
+    tag: str | None = None
+    warehouse: str | None = None
+    miles: float = DEFAULT_MILES
+    digits: int | None = None
+
+    def __post_init__(self) -> None:
+        if self.pass_no not in (1, 2, 3):
+            raise ValueError(f"pass_no must be 1, 2 or 3, not {self.pass_no!r}")
+
+    def table(self, name: str) -> str:
+        return f"`{self.database}`.`{name}`"
+
+    def _own(self, name: str) -> str:
+        return name if self.digits is None else f"{name}_pass_{self.pass_no}"
+
+    def _folder(self, name: str) -> str:
+        base = self.warehouse or self.spark.catalog.getDatabase(self.database).locationUri
+        return f"{base.rstrip('/')}/{name}"
+
+    def _replace(self, df: DataFrame, name: str) -> DataFrame:
+        from ledgerline.sources.tables import replace_contents
+
+        _ensure_table(self.spark, self.table(name), df, self._folder(f"{name}_contents/first"))
+        replace_contents(df, self.table(name), self._folder(f"{name}_contents"))
+        return self.spark.table(self.table(name))
+
+    def _replace_with_history(self, df: DataFrame, name: str) -> DataFrame:
+        """Stage ``df``, write it as this run's history partition, then make it the table's contents."""
+        from ledgerline.session import run_folder
+        from ledgerline.sources.sinks import remove_own_folder, write_parquet
+        from ledgerline.sources.tables import overwrite_partitions
+
+        stage = run_folder(self.spark, f"compliance_{name}")
+        write_parquet(df, stage)
+        staged = self.spark.read.parquet(stage)
+        history = staged.withColumn("extract_date", F.lit(self.tag or str(as_date(self.run_date))))
+        _ensure_table(self.spark, self.table(f"{name}_history"), history, self._folder(f"{name}_history"), ["extract_date"])
+        overwrite_partitions(history, self.table(f"{name}_history"))
+        current = self._replace(staged, name)
+        remove_own_folder(self.spark, stage)
+        return current
+
+    def publish_pairs(self) -> DataFrame:
+        """Job 1: replace the table of peer pairs; nothing is written when no merchant is due and located."""
+        read = lambda name: self.spark.table(self.table(name))
+        blocked, locations = read("blocked_chains"), read("merchant_locations")
+        check_blocklist(blocked)
+        due = select_due(read("mid_compliance"), self.run_date, self.retain_days)
+        pairs = peer_pairs(due, locations, trailing_sales(read("daily_txns"), blocked, self.run_date), blocked,
+                           self.miles, self.digits)
+        if due.join(locations.select(F.col("mid").alias("merchant_id")), "merchant_id", "left_semi").isEmpty():
+            return pairs.limit(0)
+        return self._replace(pairs, self._own("peer_pairs"))
+
+    def publish_profile(self, pairs: DataFrame) -> DataFrame:
+        """Job 2: replace the radius profile and this tag's partition of its history."""
+        return self._replace_with_history(profile(pairs), self._own("radius_profile"))
+
+    def publish_state(self, prof: DataFrame) -> DataFrame:
+        """Job 3: merge the decisions into the compliance state, from a staged copy, and record it in the history.
+
+        The state is replaced last, so a run that stops earlier leaves it as it was and can be rerun.
+        """
+        state = merge_state(self.spark.table(self.table("mid_compliance")), smallest_compliant_radius(prof),
+                            self.run_date, self.pass_no)
+        return self._replace_with_history(state, "mid_compliance")
+
+    def run(self) -> DataFrame:
+        """All three jobs; returns the new state."""
+        return self.publish_state(self.publish_profile(self.publish_pairs()))
+
+
 def run_compliance_job(spark: SparkSession, database: str, run_date, retain_days: int = DEFAULT_RETAIN_DAYS,
                        pass_no: int = 1, extract_tag: str | None = None, warehouse: str | None = None,
                        miles: float = DEFAULT_MILES) -> DataFrame:
-    """Run the three compliance jobs against the tables of ``database``.
-
-    Reads ``mid_compliance``, ``merchant_locations``, ``daily_txns`` and
-    ``blocked_chains``.  Writes ``peer_pairs`` (replaced), ``radius_profile``
-    (replaced) with ``radius_profile_history`` (partition extract_date = tag),
-    then stages the merged state as Parquet, adds it as partition
-    ``extract_date = tag`` of ``mid_compliance_history`` and finally replaces
-    ``mid_compliance`` from the stage.  A run stopped before that last step
-    leaves the state unchanged and can be rerun; a rerun with the same tag
-    replaces only that tag's history partitions.  Returns the new state.
+    """Run the three compliance jobs against the tables of ``database``; see ``ComplianceJobs``.
+
+    A rerun with the same tag replaces only that tag's history partitions.  Returns the new state.
     """
-    from ledgerline.session import run_folder
-    from ledgerline.sources.sinks import write_parquet
-    from ledgerline.sources.tables import overwrite_partitions, publish_snapshot, replace_contents
+    return ComplianceJobs(spark, database, run_date, retain_days, pass_no, extract_tag, warehouse, miles).run()
 
-    if pass_no not in (1, 2, 3):
-        raise ValueError(f"pass_no must be 1, 2 or 3, not {pass_no!r}")
-    run = as_date(run_date)
-    tag = extract_tag or str(run)
-    wh = warehouse or run_folder(spark, "compliance")
-    stages = run_folder(spark, "compliance_stages")
 
-    def t(name: str) -> str:
-        return f"`{database}`.`{name}`"
+#: First digits of the category that peers share in each pass; in the first pass all of it.
+PASS_DIGITS = {1: None, 2: 2, 3: 1}
 
-    state, locations = spark.table(t("mid_compliance")), spark.table(t("merchant_locations"))
-    txns, blocked = spark.table(t("daily_txns")), spark.table(t("blocked_chains"))
-    check_blocklist(blocked)
 
-    due = select_due(state, run, retain_days)
-    located = due.join(locations.select(F.col("mid").alias("merchant_id")), "merchant_id", "left_semi")
-    if located.isEmpty():
-        return state
-
-    pairs = peer_pairs(due, locations, trailing_sales(txns, blocked, run), blocked, miles)
-    _ensure_table(spark, t("peer_pairs"), pairs, f"{wh}/peer_pairs")
-    replace_contents(pairs, t("peer_pairs"), f"{stages}/peer_pairs")
-
-    prof = profile(spark.table(t("peer_pairs")))
-    prof_h = prof.withColumn("extract_date", F.lit(tag))
-    _ensure_table(spark, t("radius_profile"), prof, f"{wh}/radius_profile")
-    _ensure_table(spark, t("radius_profile_history"), prof_h, f"{wh}/radius_profile_history", ["extract_date"])
-    publish_snapshot(prof_h, t("radius_profile"), t("radius_profile_history"), "extract_date",
-                     f"{stages}/radius_profile")
-
-    decisions = smallest_compliant_radius(spark.table(t("radius_profile")))
-    new_state = merge_state(state, decisions, run, pass_no)
-    stage = f"{stages}/mid_compliance"
-    write_parquet(new_state, stage)
-    staged = spark.read.parquet(stage)
-    hist = staged.withColumn("extract_date", F.lit(tag))
-    _ensure_table(spark, t("mid_compliance_history"), hist, f"{wh}/mid_compliance_history", ["extract_date"])
-    overwrite_partitions(hist, t("mid_compliance_history"))
-    replace_contents(staged, t("mid_compliance"), f"{stages}/mid_compliance_current")
-    return spark.table(t("mid_compliance"))
+def run_three_passes(spark: SparkSession, database: str, run_date, retain_days: int = DEFAULT_RETAIN_DAYS,
+                     extract_tag: str | None = None, warehouse: str | None = None) -> DataFrame:
+    """Take all due merchants through three passes, each for those that the one before left due.
+
+    Later passes look for peers in wider category groups.  The state is replaced
+    after each pass; a stopped run leaves that of the last finished pass and can be rerun.  Returns the last state.
+    """
+    for pass_no, digits in PASS_DIGITS.items():
+        state = ComplianceJobs(spark, database, run_date, retain_days, pass_no, extract_tag, warehouse, digits=digits).run()
+    return state
 
 
 def state_summary(state: DataFrame) -> DataFrame:
