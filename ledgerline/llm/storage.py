@@ -7,11 +7,21 @@ import uuid
 from pyarrow import fs
 
 
+#: Hadoop's names for object stores, and PyArrow's.
+SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def arrow_address(uri: str) -> str:
+    """``uri`` with the scheme that PyArrow knows the same storage by."""
+    scheme, mark, rest = uri.partition("://")
+    return f"{SCHEMES.get(scheme, scheme)}://{rest}" if mark else uri
+
+
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system and path of ``uri`` (a plain path is local or mounted)."""
     if uri.startswith("file:/"):
         return fs.LocalFileSystem(), "/" + uri[len("file:"):].lstrip("/")
-    return fs.FileSystem.from_uri(uri) if "://" in uri else (fs.LocalFileSystem(), uri)
+    return fs.FileSystem.from_uri(arrow_address(uri)) if "://" in uri else (fs.LocalFileSystem(), uri)
 
 
 def write_new(folder: str, suffix: str, parts) -> str:

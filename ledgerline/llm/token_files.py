@@ -173,7 +173,9 @@ def read_token_digests(files: DataFrame, at_once: int = 1 << 20) -> DataFrame:
                     [pa.array(doc_ids, pa.int64()), pa.array(firsts[:-1] + start), pa.array(np.diff(firsts)), pa.array(sums)],
                     ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    one_each = files.select("file", "start").repartition("file")
+    # with a number given, Spark doesn't merge these tiny partitions: one task would otherwise read all files
+    parts = max(1, int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    one_each = files.select("file", "start").repartition(parts, "file")
     return one_each.mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 

@@ -61,17 +61,41 @@ def prior_strength(groups: DataFrame, rate: float) -> float:
     return min(1000.0, max(1.0, 1 / share - 1)) if share > 0 else 1000.0
 
 
-def host_reputations(outcomes: DataFrame, most_bad: float = 0.5, deviations: float = 1.645) -> DataFrame:
+#: Second labels under which country domains register names, as in example.co.uk.
+SECOND_LEVEL = ("ac", "co", "com", "edu", "gob", "gov", "gouv", "ltd", "mil", "ne", "net", "nom", "or", "org", "sch")
+
+
+def public_suffix(host: Column, suffixes: Sequence[str] | None = None) -> Column:
+    """The part of a host below which anyone can register a domain: ``com``, or ``co.uk``.
+
+    ``suffixes`` lists those of more than one label, for instance from the public suffix list; the longest
+    that fits counts.  Without it, two labels count where the last is a country's and the other is in SECOND_LEVEL.
+    """
+    labels = F.split(host, r"\.")
+    last = F.substring_index(host, ".", -1)
+    if suffixes is None:
+        second = F.try_element_at(labels, F.lit(-2))
+        return F.when((F.size(labels) > 2) & (F.length(last) == 2) & second.isin(*SECOND_LEVEL), F.substring_index(host, ".", -2)).otherwise(last)
+    found = last
+    for n in sorted({x.count(".") + 1 for x in suffixes} - {1}):
+        part = F.substring_index(host, ".", -n)
+        found = F.when((F.size(labels) > n) & part.isin(*[x for x in suffixes if x.count(".") + 1 == n]), part).otherwise(found)
+    return found
+
+
+def host_reputations(outcomes: DataFrame, most_bad: float = 0.5, deviations: float = 1.645,
+                     suffixes: Sequence[str] | None = None) -> DataFrame:
     """(host, n, bad, bad_rate, bad_rate_bound, blocked) for each host of ``outcomes`` (host, is_bad).
 
     A null is_bad is an unlabelled page.  bad_rate is the posterior mean and
     bad_rate_bound lies ``deviations`` posterior standard deviations below it;
-    1.645 makes it exceed the true rate once in twenty.  The registered domain
-    is taken to be a host's last two labels, the suffix its last one.
+    1.645 makes it exceed the true rate once in twenty.  Domains are registered below the
+    public ``suffixes``; see ``public_suffix``.
     """
     label = F.col("is_bad").cast("long")
     hosts = checkpointed(outcomes.groupBy("host").agg(F.count(label).alias("n"), F.coalesce(F.sum(label), F.lit(0)).alias("bad"))
-                         .withColumns({"domain": F.substring_index("host", ".", -2), "suffix": F.substring_index("host", ".", -1)}))
+                         .withColumn("suffix", public_suffix(F.col("host"), suffixes))
+                         .withColumn("domain", F.expr("substring_index(host, '.', -1 - size(split(suffix, '[.]')))")))
     sums = [F.sum("n").alias("n"), F.sum("bad").alias("bad")]
     domains = hosts.groupBy("domain", "suffix").agg(*sums)
     suffixes = domains.groupBy("suffix").agg(*sums)
@@ -93,7 +117,7 @@ def host_reputations(outcomes: DataFrame, most_bad: float = 0.5, deviations: flo
 
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
-               most_bad: float = 0.5) -> DataFrame:
+               most_bad: float = 0.5, suffixes: Sequence[str] | None = None) -> DataFrame:
     """page_id, host, path, rule, verdict and bad_rate for each row of ``pages`` (page_id, url).
 
     ``outcomes`` (page_id, is_bad) holds labelled pages; several labels of a
@@ -103,7 +127,7 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str,
     """
     parts = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     labels = outcomes.groupBy("page_id").agg(F.max(F.col("is_bad").cast("int")).alias("is_bad"))
-    known = checkpointed(host_reputations(parts.join(labels, "page_id", "left").select("host", "is_bad"), most_bad))
+    known = checkpointed(host_reputations(parts.join(labels, "page_id", "left").select("host", "is_bad"), most_bad, suffixes=suffixes))
     judged = parts.join(known.select("host", "bad_rate", "blocked"), "host")
     rule = matching_rule(F.col("host"), F.col("path"), rules)
     return (judged.withColumn("found", rule)

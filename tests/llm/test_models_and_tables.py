@@ -7,8 +7,9 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerline.llm import jobs, language, quality, url_reputation, vector_join
+from ledgerline.llm import jobs, language, quality, storage, url_reputation, vector_join
 from ledgerline.llm.linking import hash_share
 from ledgerline.llm.words import WordMemo
 from tests.llm.test_text_operators import groups_by_links, smallest
@@ -104,6 +105,31 @@ PAGES = [(1, "http://www.Example.com/en/1"), (2, "https://example.com/en/2?x"),
          (11, "http://a.com"), (12, "http://q.com/a://b/c")]
 
 
+def test_domains_are_registered_below_public_suffixes(spark):
+    hosts = ["a.co.uk", "x.b.co.uk", "co.uk", "www.example.com", "com", "", "a.b.github.io", "10.0.0.1"]
+    rows = spark.createDataFrame([(h,) for h in hosts], "host string")
+    suffix = lambda given: [r[0] for r in rows.select(url_reputation.public_suffix(F.col("host"), given)).collect()]
+    assert suffix(None) == ["co.uk", "co.uk", "uk", "com", "com", "", "io", "1"]
+    assert suffix(["github.io", "com"]) == ["uk", "uk", "uk", "com", "com", "", "github.io", "1"]
+    # the many bad pages of one domain don't touch its neighbour below co.uk
+    bad = [("bad.co.uk", True)] * 60 + [("good.co.uk", False)] * 60 + [("c.de", False)] * 5
+    found = {r.host: r for r in url_reputation.host_reputations(spark.createDataFrame(bad, "host string, is_bad boolean")).collect()}
+    assert found["bad.co.uk"].blocked and not found["good.co.uk"].blocked and found["good.co.uk"].bad_rate < 0.3
+
+
+@pytest.mark.parametrize("uri", ["/a/b", "file:/a/b", "file:///a/b"])
+def test_local_addresses(uri):
+    system, path = storage.locate(uri)
+    assert (system.type_name, path) == ("local", "/a/b")
+
+
+@pytest.mark.parametrize(("uri", "known"), [
+    ("s3a://bucket/a b", "s3://bucket/a b"), ("s3n://bucket/a", "s3://bucket/a"), ("s3://bucket/a", "s3://bucket/a"),
+    ("hdfs://name:8020/a", "hdfs://name:8020/a"), ("gs://bucket/a", "gs://bucket/a"), ("/plain", "/plain")])
+def test_object_stores_are_known_by_both_names(uri, known):
+    assert storage.arrow_address(uri) == known
+
+
 def test_url_rules_and_reputation(spark):
     pages = spark.createDataFrame([(*r, "x") for r in PAGES], "page_id long, url string, host string")
     labels = spark.createDataFrame([(10, True), (10, False), (5, False), (99, True)], "page_id long, is_bad boolean")
