@@ -71,6 +71,21 @@ def replace_json_text(c: ColumnOrName, find: str, replacement: str) -> Column:
     return F.replace(_c(c), F.lit(find), F.lit(replacement))
 
 
+def whole_object(c: ColumnOrName) -> Column:
+    """The text as a variant if all of it is exactly one JSON object, else NULL.
+
+    Spark's parser stops behind the first value, so text after it would go
+    unnoticed.  Inside brackets and as a field of another object, any such text
+    breaks the syntax in one of the two places or shows as a second element.
+    Objects that repeat a key are not accepted.
+    """
+    doc = _c(c)
+    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), doc, F.lit("]"))), "$", "array<variant>")
+    inside = F.try_parse_json(F.concat(F.lit('{"d":'), doc, F.lit("}")))
+    one = F.when((F.size(items) == 1) & inside.isNotNull(), F.get(items, 0))
+    return F.when(_variant_object(one, "$").isNotNull(), one)
+
+
 def _variant_object(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "map<string,variant>")
 
@@ -101,6 +116,17 @@ def patch_json(c: ColumnOrName, path: list[str], value_path: str) -> Column:
     return F.when(objs[-1].isNotNull(), F.to_json(edited)).otherwise(doc)
 
 
+def edit_fields(obj: Column, drop: Column, values: dict[str, Column]) -> Column:
+    """A map<string,variant> without key ``drop`` (NULL drops none) and with ``values`` set, as a variant object."""
+    kept = F.map_filter(obj, lambda k, x: ~k.eqNullSafe(drop))
+    for key, value in values.items():
+        kept = _put(kept, key, value)
+    return F.to_variant_object(kept)
+
+
+variant_object = _variant_object
+
+
 class _Literal(str):
     """A JSON number kept as the text it was written with."""
 

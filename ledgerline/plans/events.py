@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import json as J
 from ledgerline.functions.dates import as_date, from_epoch_millis, seconds_between
-from ledgerline.session import table
+from ledgerline.session import materialize, run_folder, table
+from ledgerline.sources.tables import session_setting
 
 LOCATION_SCHEMA = "id string, date bigint, event struct<location: struct<id: string, state: string, country: string>>"
 LEGACY_KEY, CURRENT_KEY = '"Location":', '"location":'
@@ -88,6 +89,61 @@ def event_props_redact(spark: SparkSession, root: str, key: str = REDACT_KEY, va
     return _events(spark, root).select("event_id", F.to_json(J.replace_map_value(m, key, value)).alias("props_out"))
 
 
+def read_documents(events: DataFrame) -> DataFrame:
+    """Events with ``v``, their document as a variant (NULL if unreadable), and the day they belong to.
+
+    Older documents name their location ``Location``; ``location`` holds whichever of the two is an object, the
+    present spelling first, and ``legacy`` says that the old one was taken.
+    """
+    # each document is parsed once, however often its parts are used below
+    parsed = materialize(events.select("event_id", "merchant_id", "doc", from_epoch_millis("epoch_ms").cast("date").alias("event_date"),
+                                       J.whole_object("doc").alias("v")))
+    new, old = (J.variant_object(F.col("v"), f"$.event.{k}") for k in ("location", "Location"))
+    return parsed.withColumns({"location": F.coalesce(new, old), "legacy": new.isNull() & old.isNotNull()})
+
+
+def typed_events(read: DataFrame) -> DataFrame:
+    """One typed row per readable document; absent fields and JSON nulls are NULL."""
+    place = lambda k: F.try_variant_get(F.try_element_at("location", F.lit(k)), "$", "string").alias(f"location_{k}")
+    prop = lambda k: F.try_variant_get("v", f"$.props.{k}", "string").alias(k)
+    amount = F.round(F.try_variant_get("v", "$.props.amount", "decimal(38,10)"), 2).cast("decimal(15,2)").alias("amount")
+    return read.filter(F.col("v").isNotNull()).select(
+        "event_id", "merchant_id", "event_date", place("id"), place("state"), place("country"), prop("kind"), amount,
+        prop("channel"), prop("note"))
+
+
+def archived_document(read: DataFrame) -> DataFrame:
+    """(value, event_date): readable documents as JSON text with the location in its present place.
+
+    The location gets the row's merchant_id as merchantId; documents without one and all other fields stay as they are.
+    """
+    merchant = F.parse_json(F.coalesce(F.col("merchant_id").cast("string"), F.lit("null")))
+    location = J.edit_fields(F.col("location"), F.lit(None), {"merchantId": merchant})
+    event = J.edit_fields(J.variant_object(F.col("v"), "$.event"), F.when(F.col("legacy"), F.lit("Location")), {"location": location})
+    edited = J.edit_fields(J.variant_object(F.col("v"), "$"), F.lit(None), {"event": event})
+    text = F.to_json(F.when(F.col("location").isNotNull(), edited).otherwise(F.col("v")))
+    return read.filter(F.col("v").isNotNull()).select(text.alias("value"), "event_date")
+
+
+def archive_events(events: DataFrame, archive: str, quarantine: str) -> DataFrame:
+    """Write documents as JSON lines by day to ``archive`` and unreadable ones to ``quarantine``; return the typed rows.
+
+    A rerun replaces only the days that it writes, in both folders.
+    """
+    read = materialize(read_documents(events))
+    with session_setting(events.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        archived_document(read).hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date").text(archive)
+        (read.filter(F.col("v").isNull()).select("event_id", "doc", "event_date").hint("rebalance", "event_date")
+         .write.mode("overwrite").partitionBy("event_date").parquet(quarantine))
+    return typed_events(read)
+
+
+def event_json_archive(spark: SparkSession, root: str, archive: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """Event documents of all generations as one typed table, also published as a JSON archive by day."""
+    base = run_folder(spark, "event_json_archive")
+    return archive_events(_events(spark, root), archive or f"{base}/archive", quarantine or f"{base}/quarantine")
+
+
 # ---------------------------------------------------------------- the same results in SQL (DuckDB dialect), for tests
 
 EVENT_TIME_FROM_EPOCH_SQL = """
@@ -105,3 +161,14 @@ SELECT event_id,
   CASE WHEN json_valid(doc) THEN json_extract_string(doc, '$.event.location.state') END AS location_state,
   CASE WHEN json_valid(doc) THEN json_extract_string(doc, '$.event.location.country') END AS location_country
 FROM merchant_events"""
+
+EVENT_JSON_ARCHIVE_SQL = """
+WITH d AS (SELECT *, CASE WHEN json_valid(doc) THEN doc::JSON END AS j FROM merchant_events),
+l AS (SELECT *, CASE WHEN json_type(j, '$.event.location') = 'OBJECT' THEN json_extract(j, '$.event.location')
+                     WHEN json_type(j, '$.event.Location') = 'OBJECT' THEN json_extract(j, '$.event.Location') END AS loc
+      FROM d WHERE json_type(j) = 'OBJECT')
+SELECT event_id, merchant_id, CAST(make_timestamp(epoch_ms * 1000) AS DATE) AS event_date,
+       json_extract_string(loc, '$.id') AS location_id, json_extract_string(loc, '$.state') AS location_state,
+       json_extract_string(loc, '$.country') AS location_country, json_extract_string(j, '$.props.kind') AS kind,
+       CAST(round(CAST(json_extract_string(j, '$.props.amount') AS DECIMAL(25,10)), 2) AS DECIMAL(15,2)) AS amount,
+       json_extract_string(j, '$.props.channel') AS channel, json_extract_string(j, '$.props.note') AS note FROM l"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import split_pieces
@@ -237,6 +237,51 @@ def typed_txn_feed_load(spark: SparkSession, root: str, target: str | None = Non
         "file_name", "line_number", "txn_dt", "merchant_id", "txn_count", "txn_amt")
 
 
+REASONS = {"field count": "fields", "bad txn_dt": "txn_dt", "bad merchant_id": "merchant_id", "bad txn_count": "txn_count",
+           "bad txn_amt": "txn_amt"}
+
+
+def quarantine_summary(checked: DataFrame) -> DataFrame:
+    """Per file and reason: the invalid lines and the first of them, beside all data lines of the file."""
+    found = checked.groupBy("file_name", "reason").agg(F.count("*").alias("lines"), F.min("line_number").alias("first_line"))
+    # a file has at most one row per reason here
+    total = F.sum("lines").over(Window.partitionBy("file_name"))
+    names = F.create_map(*[F.lit(x) for pair in REASONS.items() for x in pair])
+    return found.withColumn("data_lines", total).filter(F.col("reason").isNotNull()).select(
+        "file_name", names[F.col("reason")].alias("reason"), F.col("lines").alias("invalid_lines"), "first_line", "data_lines")
+
+
+def feed_quarantine_report(spark: SparkSession, root: str) -> DataFrame:
+    """Why, and how many, lines of the typed transaction feed are quarantined, per landing file."""
+    return quarantine_summary(validate_txn_lines(_lines(spark, root), _registry(spark, root)))
+
+
+def request_outcomes(requests: DataFrame, lines: DataFrame) -> DataFrame:
+    """What became of each load request: loaded, missing (no such file), empty, or taken by a request with a lower id."""
+    hdrs = shared_headers(lines)
+    files = count_rows_per_file(lines, hdrs=hdrs).join(hdrs.select("file_name"), "file_name", "left_semi")
+    req = requests.select("req_id", F.col("file_name").alias("req_file"))
+    by_path = files.join(req, files.file_name == req.req_file)
+    by_base = files.join(req, files.file_base == req.req_file)
+    matches = by_path.unionByName(by_base).select("req_id", "file_name", "data_rows").distinct()
+    owner = matches.groupBy("file_name").agg(F.min("req_id").alias("owner"))
+    got = matches.join(owner, "file_name").groupBy("req_id").agg(
+        F.sum(F.when(F.col("owner") == F.col("req_id"), F.col("data_rows")).otherwise(0)).alias("loaded"),
+        F.sum("data_rows").alias("there"))
+    parts = F.split(F.col("emp_name"), " ", -1)
+    piece = lambda i: F.when(F.size(parts) >= 2, F.get(parts, i)).otherwise(F.lit(""))
+    status = (F.when(F.col("loaded") > 0, "loaded").when(F.col("there").isNull(), "missing").when(F.col("there") == 0, "empty")
+              .otherwise("taken"))
+    return requests.join(got, "req_id", "left").select(
+        "req_id", status.alias("status"), F.coalesce("loaded", F.lit(0)).cast("bigint").alias("data_rows"),
+        piece(F.lit(0)).alias("first_name"), piece(F.size(parts) - 1).alias("last_name"))
+
+
+def load_request_report(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each load request's file was loaded, and if not why, with the requester's name."""
+    return request_outcomes(table(spark, root, "load_requests"), _lines(spark, root))
+
+
 def manifest_rows(requests: DataFrame, lines: DataFrame, run_ts: dt.datetime, as_of: dt.date) -> DataFrame:
     """Data lines of the files a request manifest lists, tagged with the request.
 
@@ -402,3 +447,30 @@ SELECT merchant_id, merchant_name, physical_address_1, physical_city, physical_s
 UNION ALL
 SELECT merchant_id, merchant_name, physical_address_1, physical_city, physical_state, physical_zip FROM merchant_master
 WHERE merchant_id NOT IN (SELECT merchant_id FROM v)"""
+
+
+FEED_QUARANTINE_REPORT_SQL = f"""{_HDR},
+f AS (SELECT h.* FROM h WHERE header IN (SELECT header_columns FROM header_registry WHERE table_name = 'txn_daily_feed')),
+d AS (SELECT l.file_name, l.line_number, regexp_replace(l.line, '[ \\r]+$', '') AS c, f.header FROM feed_lines l JOIN f ON f.file_name = l.file_name
+      WHERE l.line_number > 1),
+s AS (SELECT file_name, line_number, string_split(c, '|') AS p FROM d WHERE c <> '' AND c <> header),
+r AS (SELECT file_name, line_number, CASE WHEN len(p) <> 4 THEN 'fields'
+        WHEN NOT regexp_full_match(p[1], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') OR TRY_CAST(p[1] AS DATE) IS NULL THEN 'txn_dt'
+        WHEN NOT regexp_full_match(p[2], '[+-]?[0-9]+') OR TRY_CAST(p[2] AS BIGINT) IS NULL THEN 'merchant_id'
+        WHEN NOT regexp_full_match(p[3], '[+-]?[0-9]+') OR TRY_CAST(p[3] AS INTEGER) IS NULL THEN 'txn_count'
+        WHEN NOT regexp_full_match(p[4], '[+-]?[0-9]{{1,10}}') THEN 'txn_amt' END AS reason FROM s),
+t AS (SELECT file_name, count(*) AS data_lines FROM r GROUP BY 1)
+SELECT file_name, reason, count(*) AS invalid_lines, min(line_number) AS first_line, data_lines
+FROM r JOIN t USING (file_name) WHERE reason IS NOT NULL GROUP BY file_name, reason, data_lines"""
+
+LOAD_REQUEST_REPORT_SQL = f"""{_HDR},
+c AS (SELECT h.file_name, count(l.line) FILTER (WHERE {_DATA}) AS n FROM h JOIN feed_lines l ON l.file_name = h.file_name GROUP BY 1),
+m AS (SELECT DISTINCT r.req_id, c.file_name, n FROM c JOIN load_requests r
+        ON r.file_name = c.file_name OR r.file_name = regexp_extract(c.file_name, '[^/]*$')),
+o AS (SELECT file_name, min(req_id) AS owner FROM m GROUP BY 1),
+g AS (SELECT req_id, coalesce(sum(n) FILTER (WHERE owner = req_id), 0) AS loaded, sum(n) AS there FROM m JOIN o USING (file_name) GROUP BY 1)
+SELECT r.req_id, CASE WHEN loaded > 0 THEN 'loaded' WHEN there IS NULL THEN 'missing' WHEN there = 0 THEN 'empty' ELSE 'taken' END AS status,
+       CAST(coalesce(loaded, 0) AS BIGINT) AS data_rows,
+       CASE WHEN len(string_split(emp_name, ' ')) >= 2 THEN string_split(emp_name, ' ')[1] ELSE '' END AS first_name,
+       CASE WHEN len(string_split(emp_name, ' ')) >= 2 THEN string_split(emp_name, ' ')[-1] ELSE '' END AS last_name
+FROM load_requests r LEFT JOIN g ON g.req_id = r.req_id"""
