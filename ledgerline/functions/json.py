@@ -39,10 +39,6 @@ def struct_to_json(c: ColumnOrName) -> Column:
     return F.to_json(_c(c))
 
 
-def json_path(c: ColumnOrName, path: str) -> Column:
-    """A value or sub-document at a JSON path, as text."""
-    return F.get_json_object(_c(c), path)
-
 
 def set_struct_field(c: ColumnOrName, path: str, value: Column) -> Column:
     """Add or replace a nested struct field; a NULL parent stays NULL."""

@@ -240,10 +240,6 @@ def salted_hash(c: ColumnOrName, salt: str) -> Column:
     return F.sha2(F.concat(_c(c).cast("string"), F.lit(salt)), 256)
 
 
-def same_number(a: ColumnOrName, b: ColumnOrName) -> Column:
-    """Whether the first digit runs of two addresses agree (NULL-safe)."""
-    return first_digit_run(a).eqNullSafe(first_digit_run(b))
-
 
 def char_ngrams(c: ColumnOrName, n: int = 3) -> Column:
     """Distinct overlapping character n-grams, spaces included.

@@ -21,15 +21,6 @@ def read_delimited_typed(spark: SparkSession, path: str, schema: StructType | st
     return spark.read.schema(schema).option("sep", sep).option("header", header).csv(path)
 
 
-def read_delimited_inferred(spark: SparkSession, path: str, sep: str = "|") -> DataFrame:
-    """Names from the header line, types inferred by a sampling pass."""
-    return spark.read.option("sep", sep).option("header", True).option("inferSchema", True).csv(path)
-
-
-def read_like_table(spark: SparkSession, path: str, table: str, sep: str = "|") -> DataFrame:
-    """Headerless delimited text named after a catalog table's columns, in order."""
-    cols = spark.table(table).columns
-    return read_delimited(spark, path, sep).toDF(*cols)
 
 
 def read_partitioned(spark: SparkSession, path: str, fmt: str = "parquet", schema: StructType | str | None = None) -> DataFrame:
