@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,31 +67,42 @@ def global_row_index(df: DataFrame, order: Sequence[str], name: str = "row_index
             .drop("_pid", "_pos", "_off"))
 
 
-def rank_desc_checked(df: DataFrame, key: str, value: str, window_max_rows: int = 2_000_000) -> DataFrame:
-    """``rnk`` and ``dense_rnk`` of ``value`` (descending, NULL last) within ``key``.
+def spread_windows(df: DataFrame, keys: Sequence[str], order: Sequence[Column], values: dict[str, Column],
+                   carried: dict[str, Callable[[Column], Column]]) -> DataFrame:
+    """Window functions over groups of any size, none of them bound to one task.
 
-    The largest group is measured first; groups up to ``window_max_rows`` are
-    ranked by a window, one group per task.  Beyond that the ranks come from
-    global indexes instead: rnk is the first index of a (key, value) run minus
-    the first index of its group, plus one; dense_rnk is the same over the
-    distinct (key, value) pairs.  Both steps are range-partitioned sorts and
-    combinable aggregates, so one very large group is spread over many tasks.
+    The rows are range-partitioned by ``keys`` and ``order`` once, so a large
+    group lies in several consecutive partitions.  ``values`` are window
+    functions computed within each partition's part of a group.  ``carried``
+    names some of them and how what they ended with in a group's earlier parts
+    is folded (such as ``F.sum``); the fold arrives as ``<name>_before``, NULL
+    in a group's first part.  A value must not fall within a part (running
+    counts and maxima, say), as its highest is what it ended with.
+
+    Only a partition's first group can have begun earlier, so the table of
+    carried values has fewer rows than there are partitions and is broadcast.
+    Rows equal in ``keys`` and ``order`` stay in one partition.
     """
-    largest = df.groupBy(key).count().agg(F.max("count")).first()[0] or 0
-    if largest <= window_max_rows:
-        return rank_rows(df, [key], [F.col(value).desc_nulls_last()])
-    # order ascending on a descending-with-NULLs-last key
-    null_last = F.col(value).isNull().cast("int").alias("_vnull")
-    neg = F.coalesce(-F.col(value), F.lit(0).cast(df.schema[value].dataType)).alias("_vneg")
-    keyed = df.withColumns({"_vnull": null_last, "_vneg": neg})
-    ix = global_row_index(keyed, [key, "_vnull", "_vneg"], "_ix")
-    first_of_group = ix.groupBy(key).agg(F.min("_ix").alias("_g0"))
-    first_of_run = ix.groupBy(key, "_vnull", "_vneg").agg(F.min("_ix").alias("_r0"))
-    distinct_vals = global_row_index(keyed.select(key, "_vnull", "_vneg").distinct(), [key, "_vnull", "_vneg"], "_dx")
-    first_distinct = distinct_vals.groupBy(key).agg(F.min("_dx").alias("_d0"))
-    out = (ix.join(first_of_group, key).join(first_of_run, [key, "_vnull", "_vneg"])
-           .join(distinct_vals, [key, "_vnull", "_vneg"]).join(first_distinct, key))
-    return out.withColumns({
-        "rnk": (F.col("_r0") - F.col("_g0") + 1).cast("int"),
-        "dense_rnk": (F.col("_dx") - F.col("_d0") + 1).cast("int"),
-    }).drop("_vnull", "_vneg", "_ix", "_g0", "_r0", "_dx", "_d0")
+    n = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    w = Window.partitionBy("_part", *keys).orderBy(*order)
+    parts = materialize(df.repartitionByRange(n, *[F.col(k) for k in keys], *order)
+                        .withColumn("_part", F.spark_partition_id())
+                        .withColumns({name: value.over(w) for name, value in values.items()}))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = (parts.groupBy("_part", *keys).agg(*[F.max(c).alias(c) for c in carried])
+              .select("_part", *[F.col(k).alias(f"_of_{k}") for k in keys], F.count(F.lit(1)).over(earlier).alias("_n"),
+                      *[fold(F.col(c)).over(earlier).alias(f"{c}_before") for c, fold in carried.items()])
+              .filter("_n > 0").withColumnRenamed("_part", "_at").drop("_n"))
+    same = F.col("_part") == F.col("_at")
+    for k in keys:
+        same &= F.col(k).eqNullSafe(F.col(f"_of_{k}"))
+    return parts.join(F.broadcast(before), same, "left").drop("_part", "_at", *[f"_of_{k}" for k in keys])
+
+
+def rank_spread(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """``rank_rows`` for groups of any size: a row's rank in its part of the group, plus the rows of earlier parts."""
+    out = spread_windows(df, keys, order, {"rnk": F.rank(), "dense_rnk": F.dense_rank(), "_rows": F.row_number()},
+                         {"_rows": F.sum, "dense_rnk": F.sum})
+    return out.withColumns({c: (F.col(c) + F.coalesce(b, F.lit(0))).cast("int") for c, b in
+                            (("rnk", F.col("_rows_before")), ("dense_rnk", F.col("dense_rnk_before")))}
+                           ).drop("_rows", "_rows_before", "dense_rnk_before")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.dates import int_key, int_key_to_date, month_name
 from ledgerline.functions.numeric import bucketize
 from ledgerline.operators.relational import append_new, concentration, conditional_counts, trimmed_codes
-from ledgerline.operators.windows import number_rows, rank_desc_checked, running_totals
+from ledgerline.operators.windows import number_rows, rank_spread, running_totals, spread_windows
 from ledgerline.session import broadcast_if_small, materialize, table
 
 DEFAULT_AS_OF = dt.date(2027, 1, 1)
@@ -120,15 +120,18 @@ def terminal_subgroup_rank(spark: SparkSession, root: str) -> DataFrame:
     terms = _txns(spark, root).groupBy("merchant_id", "terminal_id").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("sales_cnt").alias("total_cnt"))
     order = [F.col("rows").desc(), F.col("total_cnt").desc_nulls_last(), F.col("terminal_id").asc()]
-    ranked = number_rows(terms, ["merchant_id"], order)
-    return running_totals(ranked, ["merchant_id"], [F.col("rn")],
-                          {"max_rows": F.max("rows"), "max_total": F.max("total_cnt")})
+    out = spread_windows(terms, ["merchant_id"], order,
+                         {"rn": F.row_number(), "max_rows": F.max("rows"), "max_total": F.max("total_cnt")},
+                         {"rn": F.sum, "max_rows": F.max, "max_total": F.max})
+    return out.select("merchant_id", "terminal_id", "rows", "total_cnt",
+                      (F.col("rn") + F.coalesce("rn_before", F.lit(0))).cast("int").alias("rn"),
+                      *[F.greatest(c, f"{c}_before").alias(c) for c in ("max_rows", "max_total")])
 
 
 def merchant_sales_rank(spark: SparkSession, root: str) -> DataFrame:
     """Merchants ranked by total sales within each category, with and without gaps."""
     ms = _merchant_category_sales(_txns(spark, root)).withColumnRenamed("merchant_sales", "sales")
-    return rank_desc_checked(ms, "mcc", "sales").select("mcc", "merchant_id", "sales", "rnk", "dense_rnk")
+    return rank_spread(ms, ["mcc"], [F.col("sales").desc_nulls_last()]).select("mcc", "merchant_id", "sales", "rnk", "dense_rnk")
 
 
 def txn_counts_by_month(spark: SparkSession, root: str) -> DataFrame:

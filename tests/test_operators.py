@@ -113,27 +113,36 @@ def test_append_new_and_upsert_laws(spark):
                   key=str) == sorted(up.collect(), key=str)
 
 
-def test_previous_price_paths_agree(spark):
-    from tests.conftest import data_root
+def test_previous_price_of_a_series_over_many_partitions(spark):
     from ledgerline.plans.prices import previous_prices
-    updates = spark.read.parquet(f"{data_root('odd')}/price_updates.parquet")
-    cols = ["item_code", "merchant_id", "update_ms", "price", "prev_price"]
-    by_window = sorted(map(repr, previous_prices(updates).select(*cols).collect()))
-    by_index = sorted(map(repr, previous_prices(updates, window_max_rows=0).select(*cols).collect()))
-    assert by_window == by_index and len(by_window) > 0
-
-
-def test_rank_paths_agree(spark):
-    from ledgerline.operators.windows import rank_desc_checked
-    rows = [("a", i, float(v) if v is not None else None) for i, v in
-            enumerate([5, 5, 3, None, 9, 3, 3, None, 1])] + [("b", 100, 2.0), ("b", 101, 2.0)]
+    rows = [("big", 1, None if i % 7 == 0 else f"{i % 90}.50", i // 2) for i in range(3000)] + [("one", 1, "2.00", 5)]
+    df = spark.createDataFrame(rows, "item_code string, merchant_id long, unit_price string, update_ms long").repartition(6)
+    want, before = [], {}
+    for item, _, text, ms in sorted(rows, key=lambda r: (r[0], r[3], r[2] or "")):
+        price = float(text) if text else None
+        want.append((item, ms, price, before.get(item, 0.0)))
+        before[item] = price
+    got = [(r.item_code, r.update_ms, None if r.price is None else float(r.price), None if r.prev_price is None else float(r.prev_price))
+           for r in previous_prices(df).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_ranks_of_a_group_over_many_partitions(spark):
+    from ledgerline.operators.windows import rank_rows, rank_spread
+    rows = [("a", i, None if i % 50 == 0 else float(i * i % 701)) for i in range(3000)] + [(None, 1, 2.0), (None, 2, 2.0), ("b", 3, None)]
     df = spark.createDataFrame(rows, "k string, id long, v double")
-    cols = ["k", "id", "rnk", "dense_rnk"]
-    by_window = sorted(tuple(r) for r in rank_desc_checked(df, "k", "v").select(*cols).collect())
-    by_index = sorted(tuple(r) for r in rank_desc_checked(df, "k", "v", window_max_rows=0).select(*cols).collect())
-    assert by_window == by_index
-    ranks = {r[1]: (r[2], r[3]) for r in by_window}
-    assert ranks[4] == (1, 1) and ranks[0] == (2, 2) and ranks[2] == (4, 3) and ranks[3] == (8, 5)
+    order = [F.col("v").desc_nulls_last()]
+    got, want = (sorted((tuple(r) for r in f(df, ["k"], order).select("k", "id", "v", "rnk", "dense_rnk").collect()), key=str)
+                 for f in (rank_spread, rank_rows))
+    assert got == want
+
+
+def test_spread_windows_leave_no_group_in_one_partition(spark):
+    from ledgerline.operators.windows import spread_windows
+    df = spark.range(4000).select(F.lit("k").alias("k"), F.col("id").alias("v"))
+    out = spread_windows(df, ["k"], [F.col("v")], {"n": F.row_number()}, {"n": F.sum}).collect()
+    assert max(r.n for r in out) < 1500
+    assert all(r.n + (r.n_before or 0) == r.v + 1 for r in out)
 
 
 def test_business_batches_do_not_change_the_result(spark, scratch):

@@ -14,12 +14,10 @@ def test_price_changes(spark):
     rows = [("111", 1, "5.99", "t", 1), ("111", 1, "6.99", "t", 2), ("222", 1, "25.99", "t", 1),
             ("222", 1, "29.89", "t", 2), ("333", 1, "9.99", "t", 1)]
     df = spark.createDataFrame(rows, "item_code string, merchant_id long, unit_price string, update_ts string, update_ms long")
-    for limit in (2_000_000, 0):
-        out = previous_prices(df, window_max_rows=limit)
-        pct = F.round(F.try_divide(F.col("price") - F.col("prev_price"), F.col("prev_price")) * 100, 2)
-        got = sorted(tuple(r) for r in out.select("item_code", "update_ms", F.when(F.col("prev_price") != 0, pct)
-                                                   .cast("double")).collect())
-        assert got == [("111", 1, None), ("111", 2, 16.69), ("222", 1, None), ("222", 2, 15.01), ("333", 1, None)]
+    pct = F.round(F.try_divide(F.col("price") - F.col("prev_price"), F.col("prev_price")) * 100, 2)
+    got = sorted(tuple(r) for r in previous_prices(df).select("item_code", "update_ms", F.when(F.col("prev_price") != 0, pct)
+                                                              .cast("double")).collect())
+    assert got == [("111", 1, None), ("111", 2, 16.69), ("222", 1, None), ("222", 2, 15.01), ("333", 1, None)]
 
 
 def test_running_totals_ties(spark):
