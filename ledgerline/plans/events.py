@@ -102,14 +102,22 @@ def read_documents(events: DataFrame) -> DataFrame:
     return parsed.withColumns({"location": F.coalesce(new, old), "legacy": new.isNull() & old.isNotNull()})
 
 
+def event_prop(name: str):
+    """The text of a property of the document ``v``."""
+    return F.try_variant_get("v", f"$.props.{name}", "string").alias(name)
+
+
+def event_amount():
+    """The amount of the document ``v``, rounded half up to cents."""
+    return F.round(F.try_variant_get("v", "$.props.amount", "decimal(38,10)"), 2).cast("decimal(15,2)").alias("amount")
+
+
 def typed_events(read: DataFrame) -> DataFrame:
     """One typed row per readable document; absent fields and JSON nulls are NULL."""
     place = lambda k: F.try_variant_get(F.try_element_at("location", F.lit(k)), "$", "string").alias(f"location_{k}")
-    prop = lambda k: F.try_variant_get("v", f"$.props.{k}", "string").alias(k)
-    amount = F.round(F.try_variant_get("v", "$.props.amount", "decimal(38,10)"), 2).cast("decimal(15,2)").alias("amount")
     return read.filter(F.col("v").isNotNull()).select(
-        "event_id", "merchant_id", "event_date", place("id"), place("state"), place("country"), prop("kind"), amount,
-        prop("channel"), prop("note"))
+        "event_id", "merchant_id", "event_date", place("id"), place("state"), place("country"), event_prop("kind"), event_amount(),
+        event_prop("channel"), event_prop("note"))
 
 
 def archived_document(read: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.text import split_pieces
 from ledgerline.session import broadcast_if_small, materialize, run_folder, table
-from ledgerline.sources.sinks import write_parquet
+from ledgerline.sources.sinks import path_exists, write_parquet
 from ledgerline.sources.tables import session_setting
 
 PIPE = "|"
@@ -185,6 +185,15 @@ def header_routed_load(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, ware
 _INT64 = r"^[+-]?[0-9]+\z"
 
 
+def txn_fields(parts: Column) -> list[Column]:
+    """Date, merchant id, count and amount of a transaction line's fields; NULL where a field is invalid."""
+    f = [F.get(parts, i) for i in range(4)]
+    return [F.when(f[0].rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(f[0], "yyyy-MM-dd")),
+            F.when(f[1].rlike(_INT64), f[1].try_cast("bigint")),
+            F.when(f[2].rlike(_INT64), f[2].try_cast("int")),
+            F.when(f[3].rlike(r"^[+-]?[0-9]{1,10}$"), f[3].try_cast("decimal(10,0)"))]
+
+
 def validate_txn_lines(lines: DataFrame, registry: DataFrame) -> DataFrame:
     """Data lines of typed transaction feed files with parsed fields and a failure reason.
 
@@ -197,11 +206,7 @@ def validate_txn_lines(lines: DataFrame, registry: DataFrame) -> DataFrame:
     data = (lines.join(broadcast_if_small(files), "file_name").withColumn("clean", clean)
             .filter((F.col("line_number") > 1) & (F.col("clean") != "") & (F.col("clean") != F.col("header"))))
     parts = split_pieces("clean", PIPE)
-    f = [F.get(parts, i) for i in range(4)]
-    txn_dt = F.when(f[0].rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(f[0], "yyyy-MM-dd"))
-    mid = F.when(f[1].rlike(_INT64), f[1].try_cast("bigint"))
-    cnt = F.when(f[2].rlike(_INT64), f[2].try_cast("int"))
-    amt = F.when(f[3].rlike(r"^[+-]?[0-9]{1,10}$"), f[3].try_cast("decimal(10,0)"))
+    txn_dt, mid, cnt, amt = txn_fields(parts)
     typed = data.select("file_name", "line_number", "line", F.size(parts).alias("_n"),
                         txn_dt.alias("txn_dt"), mid.alias("merchant_id"), cnt.alias("txn_count"), amt.alias("txn_amt"))
     reason = (F.when(F.col("_n") != 4, F.lit("field count"))
@@ -237,6 +242,57 @@ def typed_txn_feed_load(spark: SparkSession, root: str, target: str | None = Non
         "file_name", "line_number", "txn_dt", "merchant_id", "txn_count", "txn_amt")
 
 
+QUARANTINE_SCHEMA = "line_number bigint, line string, reason string, file_name string"
+
+
+def repair_txn_lines(bad: DataFrame) -> DataFrame:
+    """Typed rows of those quarantined lines (file_name, line_number, line) that other spellings make valid.
+
+    Empty fields after the fourth don't count, a date may also be written
+    M/d/yyyy, and an amount may hold commas and decimals, which are rounded half
+    away from zero.  All other rules are those of ``validate_txn_lines``.
+    """
+    parts = split_pieces(F.regexp_replace("line", r"[ \r]+$", ""), PIPE)
+    four = (F.size(parts) >= 4) & F.forall(F.slice(parts, 5, F.greatest(F.size(parts), F.lit(1))), lambda x: x == "")
+    day, merchant, count, amount = txn_fields(parts)
+    text = F.get(parts, 0)
+    us_day = F.when(text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"), F.try_to_date(text, "M/d/yyyy"))
+    # sign, digits with commas, and the first decimal, which alone decides the rounding
+    spelling = r"^(-?)([0-9][0-9,]*)(?:\.([0-9])[0-9]*)?\z"
+    sign, whole, decimal = (F.regexp_extract(F.get(parts, 3), spelling, i) for i in (1, 2, 3))
+    rounded = F.regexp_replace(whole, ",", "").try_cast("decimal(37,0)") + F.when(decimal >= "5", 1).otherwise(0)
+    other = F.when(sign == "-", -rounded).otherwise(rounded).try_cast("decimal(10,0)")
+    typed = bad.filter(four).select("file_name", "line_number", F.coalesce(day, us_day).alias("txn_dt"), merchant.alias("merchant_id"),
+                                    count.alias("txn_count"), F.coalesce(amount, other).alias("txn_amt"))
+    return typed.dropna()
+
+
+def repair_quarantine(spark: SparkSession, target: str, quarantine: str) -> DataFrame:
+    """Load the quarantined feed lines that can be repaired after all; return their rows.
+
+    Rows whose line is in ``target`` already are not added again, so a run that
+    stopped can be repeated.  The quarantine then keeps the other lines; it can
+    be made anew from the landing files by loading them again.
+    """
+    bad = materialize(spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine))
+    repaired = materialize(repair_txn_lines(bad))
+    line = ["file_name", "line_number"]
+    there = spark.read.parquet(target).select("txn_dt", *line) if path_exists(spark, target) else repaired.select("txn_dt", *line).limit(0)
+    new = materialize(repaired.join(there, ["txn_dt", *line], "left_anti"))
+    new.hint("rebalance", "txn_dt").write.mode("append").partitionBy("txn_dt").parquet(target)
+    (bad.join(repaired.select(*line), line, "left_anti").hint("rebalance", "file_name")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("file_name").parquet(quarantine))
+    return repaired
+
+
+def feed_quarantine_repair(spark: SparkSession, root: str, target: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """Load the typed transaction feed, then those of its quarantined lines that can be read in another spelling."""
+    base = run_folder(spark, "feed_quarantine_repair")
+    target, quarantine = target or f"{base}/txn_daily_feed", quarantine or f"{base}/quarantine"
+    typed_txn_feed_load(spark, root, target, quarantine)
+    return repair_quarantine(spark, target, quarantine)
+
+
 REASONS = {"field count": "fields", "bad txn_dt": "txn_dt", "bad merchant_id": "merchant_id", "bad txn_count": "txn_count",
            "bad txn_amt": "txn_amt"}
 
@@ -413,6 +469,23 @@ FROM s WHERE len(p) = 4 AND regexp_full_match(p[1], '[0-9]{{4}}-[0-9]{{2}}-[0-9]
   AND regexp_full_match(p[3], '[+-]?[0-9]+') AND TRY_CAST(p[3] AS INTEGER) IS NOT NULL
   AND regexp_full_match(p[4], '[+-]?[0-9]{{1,10}}')"""
 
+# lines that the typed load refuses, cut after the fourth field if only empty ones follow
+FEED_QUARANTINE_REPAIR_SQL = f"""{_HDR},
+ok AS (SELECT DISTINCT file_name, line_number FROM ({TYPED_TXN_FEED_LOAD_SQL})),
+d AS (SELECT l.file_name, l.line_number, regexp_replace(l.line, '[ \\r]+$', '') AS c, h.header FROM feed_lines l JOIN h ON h.file_name = l.file_name
+      WHERE l.line_number > 1 AND header IN (SELECT header_columns FROM header_registry WHERE table_name = 'txn_daily_feed')),
+s AS (SELECT file_name, line_number, string_split(regexp_replace(c, '^(([^|]*[|]){{3}}[^|]*)[|]+$', '\\1'), '|') AS p
+      FROM d ANTI JOIN ok USING (file_name, line_number) WHERE c <> '' AND c <> header),
+t AS (SELECT file_name, line_number,
+  CASE WHEN regexp_full_match(p[1], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(p[1] AS DATE)
+       WHEN regexp_full_match(p[1], '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN CAST(try_strptime(p[1], '%m/%d/%Y') AS DATE) END AS txn_dt,
+  CASE WHEN regexp_full_match(p[2], '[+-]?[0-9]+') THEN TRY_CAST(p[2] AS BIGINT) END AS merchant_id,
+  CASE WHEN regexp_full_match(p[3], '[+-]?[0-9]+') THEN TRY_CAST(p[3] AS INTEGER) END AS txn_count,
+  CASE WHEN regexp_full_match(p[4], '[+-]?[0-9]{{1,10}}|-?[0-9][0-9,]*([.][0-9]+)?')
+       THEN TRY_CAST(round(TRY_CAST(replace(p[4], ',', '') AS DECIMAL(38,9)), 0) AS DECIMAL(10,0)) END AS txn_amt
+  FROM s WHERE len(p) = 4)
+SELECT * FROM t WHERE txn_dt IS NOT NULL AND merchant_id IS NOT NULL AND txn_count IS NOT NULL AND txn_amt IS NOT NULL"""
+
 MANIFEST_FILE_LOAD_SQL = f"""{_HDR},
 m AS (SELECT h.file_name, min(r.req_id) AS req_id FROM h JOIN load_requests r
         ON r.file_name = h.file_name OR r.file_name = regexp_extract(h.file_name, '[^/]*$') GROUP BY 1)

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions import text as T
 from ledgerline.functions.numeric import is_int32_text
 from ledgerline.operators.windows import global_row_index
-from ledgerline.session import table
+from ledgerline.session import run_folder, table
+from ledgerline.sources.sinks import write_delimited
 
 BLANK_TO_NULL_COLUMNS = ["merchant_name", "physical_address_2", "physical_state"]
 NULL_TO_BLANK_COLUMNS = ["parent_company_name", "physical_address_2", "physical_zip"]
 DEFAULT_SALT = "ledgerline-share-2027"
 DEFAULT_SEARCH = "Mart"
 DEFAULT_BATCH_SIZE = 100_000
+FLAG_CATEGORIES = ["5411", "5541", "5812", "5912"]
 
 
 def _master(spark: SparkSession, root: str) -> DataFrame:
@@ -41,6 +45,30 @@ def master_null_to_blank(spark: SparkSession, root: str) -> DataFrame:
     return null_to_blank(_master(spark, root).select("merchant_id", *NULL_TO_BLANK_COLUMNS), NULL_TO_BLANK_COLUMNS)
 
 
+def plain_column_names(df: DataFrame) -> DataFrame:
+    """``df`` with only A-Z, a-z, 0-9 and '$' left in its column names; fails if two would be the same."""
+    names = [re.sub(r"[^A-Za-z0-9$]", "", c) for c in df.columns]
+    twice = sorted({c for c in names if [n.lower() for n in names].count(c.lower()) > 1})
+    if twice or "" in names:
+        raise ValueError(f"columns without a name of their own: {', '.join(twice) or 'one has no plain characters'}")
+    return df.toDF(*names)
+
+
+def flag_categories(master: DataFrame, txns: DataFrame, categories: list[str] = FLAG_CATEGORIES) -> DataFrame:
+    """Merchants with one more column per category: the category if they trade under it, otherwise ''."""
+    code = F.trim("mcc")
+    traded = txns.filter(code.isin(categories)).groupBy("merchant_id").agg(F.collect_set(code).alias("_traded"))
+    flag = lambda c: F.when(F.array_contains("_traded", c), c).otherwise("").alias(f"mcc {c}")
+    return master.join(traded, "merchant_id", "left").select(*[F.col(f"`{c}`") for c in master.columns], *map(flag, categories))
+
+
+def category_flag_export(spark: SparkSession, root: str, folder: str | None = None, categories: list[str] = FLAG_CATEGORIES) -> DataFrame:
+    """The merchant master with one flag column per category and plain column names, also written as delimited text."""
+    out = plain_column_names(flag_categories(_master(spark, root), table(spark, root, "daily_txns"), categories))
+    write_delimited(out, folder or f"{run_folder(spark, 'category_flag_export')}/merchants", header=True, mode="errorifexists")
+    return out
+
+
 def state_code_normalize(spark: SparkSession, root: str) -> DataFrame:
     """Two-letter state or territory code per merchant; invalid text gives NULL."""
     return _master(spark, root).select("merchant_id", T.state_code("physical_state").alias("state_code"))
@@ -167,3 +195,10 @@ REQUESTER_NAME_SPLIT_SQL = """
 SELECT req_id, string_split(emp_name, ' ')[1] AS first_name, string_split(emp_name, ' ')[-1] AS last_name,
        CASE WHEN emp_name IS NULL THEN NULL WHEN len(string_split(emp_name, ' ')) >= 2 THEN 'full' ELSE 'single' END AS name_format
 FROM load_requests"""
+
+_FLAGS = ", ".join(f"CASE WHEN merchant_id IN (SELECT merchant_id FROM daily_txns WHERE trim(mcc, ' ') = '{c}') THEN '{c}' ELSE '' END AS mcc{c}"
+                   for c in FLAG_CATEGORIES)
+CATEGORY_FLAG_EXPORT_SQL = f"""
+SELECT merchant_id AS merchantid, parent_company_name AS parentcompanyname, merchant_name AS merchantname, physical_address_1 AS physicaladdress1,
+       physical_address_2 AS physicaladdress2, physical_city AS physicalcity, physical_state AS physicalstate, physical_zip AS physicalzip,
+       customer_status AS customerstatus, open_date AS opendate, updated_ts AS updatedts, {_FLAGS} FROM merchant_master"""
