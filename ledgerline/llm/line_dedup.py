@@ -23,6 +23,8 @@ from ledgerline.llm.storage import read_whole, write_new
 from ledgerline.session import run_folder
 
 SHARD_KEYS = 1 << 20
+#: Shards that a Python worker keeps, of about 13 MB each.
+CACHED_SHARDS = 16
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
@@ -88,6 +90,7 @@ class LineShard:
     """Document counts of the lines of one shard, each known by two words of hash.
 
     The first word finds a line's place and the second is its fingerprint.
+    Counts take 32 bits; a higher one is kept as the highest of these.
     ``twins`` holds the rare lines (first, second, count) whose first words are equal.
     """
 
@@ -100,8 +103,8 @@ class LineShard:
         alone = times[number] == 1
         hashes = PerfectHash.build(first[alone])
         at = hashes.find(first[alone])
-        prints, ordered = np.empty(len(at), dtype=np.uint64), np.empty(len(at), dtype=np.int64)
-        prints[at], ordered[at] = second[alone], counts[alone]
+        prints, ordered = np.empty(len(at), dtype=np.uint64), np.empty(len(at), dtype=np.uint32)
+        prints[at], ordered[at] = second[alone], np.minimum(counts[alone], np.iinfo(np.uint32).max)
         twins = np.stack([first[~alone], second[~alone], counts[~alone].astype(np.uint64)])
         return cls(hashes, prints, ordered, twins)
 
@@ -129,7 +132,7 @@ class LineShard:
         return out
 
 
-@functools.lru_cache(maxsize=4)
+@functools.lru_cache(maxsize=CACHED_SHARDS)
 def _shard(uri: str) -> LineShard:
     return LineShard.load(read_whole(uri))
 

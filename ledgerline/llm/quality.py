@@ -1,7 +1,7 @@
 """Quality rules and a trained quality score for whole texts.
 
 The model is a logistic regression on hashed n-grams: single words and pairs of
-words in one table of weights, and runs of three bytes in another.  A text's
+words in one table of weights, and runs of three characters in another.  A text's
 features are the shares of its n-grams, so its length doesn't matter.  The
 score is calibrated to a probability on rows kept out of the training.
 """
@@ -60,8 +60,9 @@ def fails_base_rules(n_words: int, n_repeat_words: int) -> bool:
 
 
 def hashed_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Table positions of a text's word n-grams and of its byte n-grams."""
-    raw = np.frombuffer(text, dtype=np.uint8).astype(np.uint32)
+    """Table positions of a text's word n-grams and of its character n-grams."""
+    raw = (np.frombuffer(text, dtype=np.uint8).astype(np.uint32) if text.isascii()
+           else np.frombuffer(text.decode(errors="replace").encode("utf-32-le"), dtype="<u4"))
     grams = ((raw[:-2] * np.uint32(0x9E3779B1) ^ raw[1:-1] * np.uint32(0x85EBCA6B) ^ raw[2:] * np.uint32(0xC2B2AE35))
              * np.uint32(0x27D4EB2F)) >> np.uint32(32 - BITS) if len(raw) > 2 else raw[:0]
     space = (raw == 32) | ((raw >= 9) & (raw <= 13))
@@ -69,7 +70,7 @@ def hashed_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     starts = np.flatnonzero(edge == -1)
     if not len(starts):
         return starts.astype(np.uint32), grams
-    # a word's hash: its bytes' scattered values by place in the word, summed
+    # a word's hash: its characters' scattered values by place in the word, summed
     start = np.zeros(len(raw), dtype=np.int64)
     start[starts] = starts
     place = np.arange(len(raw)) - np.maximum.accumulate(start)

@@ -90,6 +90,23 @@ def test_quality_of_labelled_documents(spark, tables):
     assert np.mean([kept for good, kept in judged if not good]) < 0.3
 
 
+def test_quality_of_documents_whose_labels_were_not_learned(spark, tables):
+    docs, labels = (spark.read.parquet(f"{tables}/{t}.parquet") for t in ("documents", "labels"))
+    model = quality.train_quality(docs, labels.where("doc_id % 3 <> 0"))
+    rows = {r.doc_id: r for r in quality.judge_quality(docs.where("doc_id % 3 = 0"), model).collect()}
+    judged = [(r.quality, rows[r.doc_id].kept) for r in labels.where("doc_id % 3 = 0").collect() if r.doc_id in rows and not rows[r.doc_id].base_failed]
+    assert len(judged) > 50
+    assert np.mean([kept for good, kept in judged if good]) > 0.95
+    assert np.mean([kept for good, kept in judged if not good]) < 0.3
+
+
+def test_n_grams_of_characters():
+    # each character counts as one, whatever its bytes
+    words, grams = quality.hashed_features("äß語".encode())
+    assert len(words) == 1 and len(grams) == 1
+    assert len(quality.hashed_features("語x".encode())[1]) == 0 and len(quality.hashed_features(b"\xff\xfe\xfd\xfc")[1]) > 0
+
+
 def test_quality_model_on_unseen_texts():
     rng = np.random.default_rng(0)
     words = [w.encode() for w in "river stone walk light over under green cloud table window".split()]

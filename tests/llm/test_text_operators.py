@@ -267,6 +267,20 @@ def test_common_lines(docs, min_docs):
     assert set(docs.columns) < set(got.columns)
 
 
+def test_ten_shards_are_loaded_once_each(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SHARD_KEYS", 20)
+    lines = [f"line {i}" for i in range(200)]
+    docs = spark.createDataFrame([(i, "\n".join(lines)) for i in range(3)], "doc_id long, text string")
+    index = line_dedup.index_lines(docs, 3)
+    loaded = Counter()
+    read = line_dedup.read_whole
+    monkeypatch.setattr(line_dedup, "read_whole", lambda uri: loaded.update([uri]) or read(uri))
+    for _ in range(5):
+        assert index.documents([x.encode() for x in lines] + [b"other"]).tolist() == [3] * 200 + [0]
+    assert len(loaded) == 10 and set(loaded.values()) == {1}
+    assert [r.n_dropped for r in line_dedup.drop_common_lines(docs, 3).collect()] == [200] * 3
+
+
 def test_perfect_hash_and_shards():
     rng = np.random.default_rng(1)
     keys = np.unique(rng.integers(0, 2 ** 63, 50_000).astype(np.uint64))
