@@ -19,7 +19,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import char_ngrams
-from ledgerline.session import broadcast_if_small
+from ledgerline.session import broadcast_if_small, materialize
+
+# Words of 64 bits in the bitmap of a record's grams.
+BITMAP_WORDS = 4
+# Left rows that one task compares with all right rows of the same gram.
+GROUP_ROWS = 5_000
 
 
 def with_grams(df: DataFrame, key: str, n: int = 3, grams: str = "grams") -> DataFrame:
@@ -70,8 +75,9 @@ def shuffle_partitions(df: DataFrame) -> int:
 
 
 def gram_ids(df: DataFrame, id_col: str, grams: str, ranks: DataFrame, out: str = "_ids") -> DataFrame:
-    """(id, sorted array of gram ranks): the record's grams as integers, rarest first.
+    """(id, sorted array of gram ranks, bitmap): the record's grams as integers, rarest first.
 
+    The bitmap, in columns _bits0, _bits1 and so on, has the bit rank mod 256 set for every gram.
     The rows are spread by record id over the configured number of shuffle
     partitions; this exchange is the one the grouping needs anyway, and
     because its size is explicit, adaptive execution keeps the candidate
@@ -80,19 +86,46 @@ def gram_ids(df: DataFrame, id_col: str, grams: str, ranks: DataFrame, out: str
     """
     exploded = df.select(id_col, F.explode(grams).alias("gram")).join(ranks, "gram")
     spread = exploded.repartition(shuffle_partitions(df), id_col)
-    return spread.groupBy(id_col).agg(F.array_sort(F.collect_list("rank")).alias(out))
+    bits = [F.bit_or(F.expr(f"if((rank >> 6) % {BITMAP_WORDS} = {w}, shiftleft(1L, rank & 63), 0L)")).alias(f"_bits{w}")
+            for w in range(BITMAP_WORDS)]
+    return spread.groupBy(id_col).agg(F.array_sort(F.collect_list("rank")).alias(out), *bits)
 
 
-def _prefix(ids: DataFrame, id_col: str, threshold: float, tag: str) -> DataFrame:
-    """(id, rank, position, size, all ranks) rows for the prefix of each record.
+def _bitmap(tag: str) -> list[Column]:
+    return [F.col(f"_bits{w}").alias(f"_{tag}bits{w}") for w in range(BITMAP_WORDS)]
+
 
-    Each prefix row carries the record's whole rank array, so a candidate
-    pair can be measured where it is found, without joining back.
+def _bitmaps_near(threshold: float) -> Column:
+    """False only for pairs whose bitmaps show that they are less similar than ``threshold``.
+
+    Sets with Jaccard similarity t differ in at most (1-t)/(1+t) (|A| + |B|) grams, and
+    every bit that differs stands for at least one of these.
     """
+    differing = [F.bit_count(F.col(f"_lbits{w}").bitwiseXOR(F.col(f"_rbits{w}"))) for w in range(BITMAP_WORDS)]
+    limit = F.lit((1 - threshold) / (1 + threshold)) * (F.col("_ln") + F.col("_rn")) + F.lit(1e-6)
+    return sum(differing[1:], differing[0]) <= limit
+
+
+def _prefix(ids: DataFrame, id_col: str, threshold: float, tag: str) -> DataFrame:
+    """(id, size, bitmap, rank, grams from there on) rows for the prefix of each record."""
     n = F.size("_ids")
     plen = n - F.ceil(n * F.lit(threshold) - F.lit(1e-9)).cast("int") + 1
-    return ids.select(id_col, n.alias(f"_{tag}n"), F.col("_ids").alias(f"_{tag}g"),
-                      F.posexplode(F.slice("_ids", F.lit(1), plen)).alias(f"_{tag}pos", "rank"))
+    rows = ids.select(id_col, n.alias(f"_{tag}n"), *_bitmap(tag), F.posexplode(F.slice("_ids", F.lit(1), plen)).alias("_pos", "rank"))
+    return rows.withColumn(f"_{tag}rest", F.col(f"_{tag}n") - F.col("_pos")).drop("_pos")
+
+
+def _in_pieces(lrows: DataFrame, rrows: DataFrame, left_id: str) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a column _piece, so that no gram's group has many more than ``GROUP_ROWS`` left rows.
+
+    The left rows of a frequent gram are dealt over pieces, and its right rows go to each of them.
+    """
+    pieces = F.ceil(F.col("count") / GROUP_ROWS).cast("int")
+    frequent = F.broadcast(lrows.groupBy("rank").count().filter(F.col("count") > GROUP_ROWS).select("rank", pieces.alias("_pieces")))
+    n = F.coalesce("_pieces", F.lit(1))
+    dealt = lrows.join(frequent, "rank", "left").withColumn("_piece", F.pmod(F.xxhash64(left_id), n).cast("int"))
+    copied = rrows.join(frequent, "rank", "left").withColumn("_piece", F.explode(F.sequence(F.lit(0), n - 1)))
+    parts = shuffle_partitions(lrows)
+    return tuple(df.drop("_pieces").repartition(parts, "rank", "_piece") for df in (dealt, copied))
 
 
 def similar_ids(left: DataFrame, right: DataFrame, left_id: str, right_id: str,
@@ -100,15 +133,15 @@ def similar_ids(left: DataFrame, right: DataFrame, left_id: str, right_id: str,
                 max_broadcast_grams: int = 1_000_000, each_once: bool = False) -> DataFrame:
     """Exact (left id, right id, distance) with Jaccard distance below ``max_distance``.
 
-    Records are replicated to the groups of their prefix grams together with
-    their whole gram arrays (Vernica, Carey and Li, SIGMOD 2010), so each
-    candidate is measured where the join finds it and only qualifying pairs
-    are de-duplicated.  Candidates share a prefix gram and pass two filters that never drop a
-    qualifying pair: the length filter (t|A| <= |B| <= |A|/t) and the
-    position filter (Xiao et al., WWW 2008): at the first gram two records
-    share, 1 + min(|A| - i, |B| - j) must reach the overlap that similarity t
-    requires, t/(1+t) (|A| + |B|).  A pair survives when any shared prefix
-    gram passes, and the first shared one always does for a qualifying pair.
+    Records are replicated to the groups of their prefix grams (Vernica, Carey
+    and Li, SIGMOD 2010) with a bitmap of all their grams.  Candidates share a
+    prefix gram and pass two filters that never drop a qualifying pair: the
+    position filter (Xiao et al., WWW 2008), by which at the first gram two records
+    share, min(|A| - i, |B| - j) grams from there on must reach the overlap that
+    similarity t requires, t/(1+t) (|A| + |B|); and the bitmap filter, which counts
+    differing bits.  A pair survives when any shared prefix gram passes, and the
+    first shared one always does for a qualifying pair.  The few survivors are
+    de-duplicated and measured on their whole gram sets.
     The inputs must not share column names; records without grams take no part.
     With ``each_once``, for a table joined with itself, only pairs with left id < right id are formed.
     """
@@ -118,19 +151,24 @@ def similar_ids(left: DataFrame, right: DataFrame, left_id: str, right_id: str,
     rq = right.filter(F.size(right_grams) > 0)
     threshold = 0.0 if max_distance >= 1.0 else 1.0 - max_distance
     ranks = gram_ranks(lq, rq, left_grams, right_grams, max_broadcast_grams)
-    lids, rids = gram_ids(lq, left_id, left_grams, ranks), gram_ids(rq, right_id, right_grams, ranks)
-    joined = _prefix(lids, left_id, threshold, "l").join(_prefix(rids, right_id, threshold, "r"), "rank")
+    lids = materialize(gram_ids(lq, left_id, left_grams, ranks))
+    rids = lids.withColumnRenamed(left_id, right_id) if each_once else materialize(gram_ids(rq, right_id, right_grams, ranks))
+    lrows, rrows = _in_pieces(_prefix(lids, left_id, threshold, "l"), _prefix(rids, right_id, threshold, "r"), left_id)
+    near = _bitmaps_near(threshold) & (
+        F.least("_lrest", "_rrest") >= F.lit(threshold / (1 + threshold)) * (F.col("_ln") + F.col("_rn")) - F.lit(1e-6))
     if each_once:
-        joined = joined.filter(F.col(left_id) < F.col(right_id))
-    if threshold > 0:
-        ln, rn, t = F.col("_ln"), F.col("_rn"), F.lit(threshold)
-        need = F.ceil(t / (1 + t) * (ln + rn) - F.lit(1e-9))
-        # positions from posexplode start at 0, so |A| - i becomes n - pos - 1
-        joined = joined.filter((rn >= F.ceil(ln * t - F.lit(1e-9))) & (ln >= F.ceil(rn * t - F.lit(1e-9)))
-                               & (1 + F.least(ln - F.col("_lpos") - 1, rn - F.col("_rpos") - 1) >= need))
+        near &= F.col(left_id) < F.col(right_id)
+    found = lrows.join(rrows, ["rank", "_piece"]).filter(near).select(left_id, right_id).distinct()
+    return _measured(found, lids, rids, left_id, right_id, max_distance)
+
+
+def _measured(found: DataFrame, lids: DataFrame, rids: DataFrame, left_id: str, right_id: str, max_distance: float) -> DataFrame:
+    """The candidate pairs closer than ``max_distance``, measured exactly on their integer gram arrays."""
     dist = jaccard_distance(F.col("_lg"), F.col("_rg"))
-    return (joined.select(left_id, right_id, dist.alias("distance"))
-            .filter(F.col("distance") < F.lit(max_distance)).distinct())
+    return (found.join(lids.select(left_id, F.col("_ids").alias("_lg")), left_id)
+            .join(rids.select(right_id, F.col("_ids").alias("_rg")), right_id)
+            .select(left_id, right_id, dist.alias("distance"))
+            .filter(F.col("distance") < F.lit(max_distance)))
 
 
 def similarity_join(left: DataFrame, right: DataFrame, left_id: str, right_id: str,
@@ -141,17 +179,6 @@ def similarity_join(left: DataFrame, right: DataFrame, left_id: str, right_id: s
     return found.join(left, left_id).join(right, right_id)
 
 
-def _verify(cand: DataFrame, lq: DataFrame, rq: DataFrame, lids: DataFrame, rids: DataFrame,
-            left_id: str, right_id: str, max_distance: float) -> DataFrame:
-    """Measure candidate pairs exactly on their integer gram arrays, then attach the other columns."""
-    dist = jaccard_distance(F.col("_lg"), F.col("_rg"))
-    kept = (cand.join(lids.withColumnRenamed("_ids", "_lg"), left_id)
-            .join(rids.withColumnRenamed("_ids", "_rg"), right_id)
-            .select(left_id, right_id, dist.alias("distance"))
-            .filter(F.col("distance") < F.lit(max_distance)))
-    return kept.join(lq, left_id).join(rq, right_id)
-
-
 MERSENNE_31 = (1 << 31) - 1
 
 
@@ -208,7 +235,7 @@ def lsh_similarity_join(left: DataFrame, right: DataFrame, left_id: str, right_i
     cand = lb.join(rb, ["_band", "_key"]).select(left_id, right_id).distinct()
     ranks = gram_ranks(lq, rq, left_grams, right_grams)
     lids, rids = gram_ids(lq, left_id, left_grams, ranks), gram_ids(rq, right_id, right_grams, ranks)
-    return _verify(cand, lq, rq, lids, rids, left_id, right_id, max_distance)
+    return _measured(cand, lids, rids, left_id, right_id, max_distance).join(lq, left_id).join(rq, right_id)
 
 
 def shared_word_matches(right: DataFrame, right_words: str, left_names: DataFrame, name_col: str,

@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from ledgerline.functions.geo import EARTH_RADIUS_MILES
+from ledgerline.operators import similarity
 from ledgerline.operators.relational import append_new, upsert
 from ledgerline.operators.similarity import lsh_similarity_join, similarity_join, with_grams
 from ledgerline.operators.spatial import radius_join
@@ -167,3 +168,21 @@ def test_lsh_business_match_is_an_exact_subset_with_recall(spark):
     assert exact and set(approx) <= set(exact) and again == set(approx)
     assert all(abs(approx[k] - exact[k]) < 1e-12 for k in approx)
     assert len(approx) / len(exact) >= 0.55
+
+
+def near_texts(spark, n=60):
+    """Made-up names that share many letters, with the pairs closer than 0.4 by brute force."""
+    rnd = random.Random(11)
+    texts = sorted({f"{rnd.choice(['acme', 'acne', 'oak'])} market {rnd.choice(['north', 'south'])} {rnd.randint(1, 99)}" for _ in range(n)})
+    grams = [{t[i:i + 3] for i in range(len(t) - 2)} for t in texts]
+    want = {(a, b) for a, b in itertools.product(range(len(texts)), repeat=2)
+            if 1 - len(grams[a] & grams[b]) / len(grams[a] | grams[b]) < 0.4}
+    df = with_grams(spark.createDataFrame(list(enumerate(texts)), "id long, text string"), "text")
+    return df.select(F.col("id").alias("a"), F.col("grams").alias("ag")), df.select(F.col("id").alias("b"), F.col("grams").alias("bg")), want
+
+
+def test_frequent_grams_are_compared_in_pieces_without_losing_pairs(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "GROUP_ROWS", 3)
+    left, right, want = near_texts(spark)
+    got = similarity.similar_ids(left, right, "a", "b", "ag", "bg", 0.4).collect()
+    assert len(got) == len(want) and {(r.a, r.b) for r in got} == want
