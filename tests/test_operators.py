@@ -186,3 +186,11 @@ def test_frequent_grams_are_compared_in_pieces_without_losing_pairs(spark, monke
     left, right, want = near_texts(spark)
     got = similarity.similar_ids(left, right, "a", "b", "ag", "bg", 0.4).collect()
     assert len(got) == len(want) and {(r.a, r.b) for r in got} == want
+
+
+def test_a_table_joined_with_itself_numbers_its_grams_once(spark, monkeypatch):
+    calls, gram_ids = [], similarity.gram_ids
+    monkeypatch.setattr(similarity, "gram_ids", lambda *a: calls.append(a) or gram_ids(*a))
+    left, right, want = near_texts(spark)
+    got = similarity.similar_ids(left, right, "a", "b", "ag", "bg", 0.4, each_once=True).collect()
+    assert len(calls) == 1 and {(r.a, r.b) for r in got} == {(a, b) for a, b in want if a < b}
