@@ -12,6 +12,7 @@ from ledgerline.operators.relational import append_new, upsert
 from ledgerline.operators.similarity import lsh_similarity_join, similarity_join, with_grams
 from ledgerline.operators.spatial import radius_join
 from ledgerline.operators.windows import global_row_index
+from ledgerline.plans import linkage
 
 
 def miles(a, b):
@@ -194,3 +195,12 @@ def test_a_table_joined_with_itself_numbers_its_grams_once(spark, monkeypatch):
     left, right, want = near_texts(spark)
     got = similarity.similar_ids(left, right, "a", "b", "ag", "bg", 0.4, each_once=True).collect()
     assert len(calls) == 1 and {(r.a, r.b) for r in got} == {(a, b) for a, b in want if a < b}
+
+
+def test_link_quality_compares_texts_once(spark):
+    # made-up merchants
+    known = spark.createDataFrame([(1, "Acme Market", "1 Main St", "Oakton", "KS", "12345"), (2, "Blue Diner", "22 Hill Rd", "Ashby", "NE", "54321")],
+                                  ["merchant_id", *linkage.MERCHANT_PARTS])
+    report = linkage.link_quality(known, known.withColumn("damage", F.lit("none")), ["none"], ["0.4"])
+    assert "_grams" not in report._jdf.queryExecution().optimizedPlan().toString()
+    assert [(r.copies, r.links, r.found) for r in report.collect()] == [(2, 2, 2)]
