@@ -204,3 +204,14 @@ def test_link_quality_compares_texts_once(spark):
     report = linkage.link_quality(known, known.withColumn("damage", F.lit("none")), ["none"], ["0.4"])
     assert "_grams" not in report._jdf.queryExecution().optimizedPlan().toString()
     assert [(r.copies, r.links, r.found) for r in report.collect()] == [(2, 2, 2)]
+
+
+def joined_by_bitmap(df):
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return any("Join Inner" in line and "bit_count" in line for line in plan.splitlines())
+
+
+def test_similarity_join_drops_candidates_by_bitmap(spark):
+    left, right, want = near_texts(spark)
+    found = similarity_join(left, right, "a", "b", "ag", "bg", 0.4)
+    assert joined_by_bitmap(found) and {(r.a, r.b) for r in found.collect()} == want
