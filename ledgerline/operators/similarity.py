@@ -225,16 +225,23 @@ def lsh_similarity_join(left: DataFrame, right: DataFrame, left_id: str, right_i
     Two records become candidates when any of ``bands`` band keys agree; a
     pair with Jaccard similarity s does so with probability 1 - (1 - s^rows)^bands
     (Broder 1997; Indyk and Motwani 1998), about 0.9 at s = 0.6 with the
-    defaults and near 0 for unrelated records.  Every returned pair and
+    defaults and near 0 for unrelated records.  Candidates whose bitmaps show
+    that they are too far apart are dropped where the join finds them.  Every returned pair and
     distance is exact; the same seed gives the same rows.
     """
     lq = left.filter(F.size(left_grams) > 0)
     rq = right.filter(F.size(right_grams) > 0)
-    lb = lq.select(left_id, F.posexplode(minhash_bands(F.col(left_grams), bands, rows, seed)).alias("_band", "_key"))
-    rb = rq.select(right_id, F.posexplode(minhash_bands(F.col(right_grams), bands, rows, seed)).alias("_band", "_key"))
-    cand = lb.join(rb, ["_band", "_key"]).select(left_id, right_id).distinct()
     ranks = gram_ranks(lq, rq, left_grams, right_grams)
-    lids, rids = gram_ids(lq, left_id, left_grams, ranks), gram_ids(rq, right_id, right_grams, ranks)
+    lids, rids = materialize(gram_ids(lq, left_id, left_grams, ranks)), materialize(gram_ids(rq, right_id, right_grams, ranks))
+
+    def banded(df: DataFrame, ids: DataFrame, id_col: str, grams: str, tag: str) -> DataFrame:
+        keys = df.select(id_col, minhash_bands(F.col(grams), bands, rows, seed).alias("_keys"))
+        return (ids.select(id_col, F.size("_ids").alias(f"_{tag}n"), *_bitmap(tag)).join(keys, id_col)
+                .select("*", F.posexplode("_keys").alias("_band", "_key")).drop("_keys")
+                .repartition(shuffle_partitions(df), "_band", "_key"))
+
+    cand = (banded(lq, lids, left_id, left_grams, "l").join(banded(rq, rids, right_id, right_grams, "r"), ["_band", "_key"])
+            .filter(_bitmaps_near(max(0.0, 1.0 - max_distance))).select(left_id, right_id).distinct())
     return _measured(cand, lids, rids, left_id, right_id, max_distance).join(lq, left_id).join(rq, right_id)
 
 

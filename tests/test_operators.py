@@ -215,3 +215,9 @@ def test_similarity_join_drops_candidates_by_bitmap(spark):
     left, right, want = near_texts(spark)
     found = similarity_join(left, right, "a", "b", "ag", "bg", 0.4)
     assert joined_by_bitmap(found) and {(r.a, r.b) for r in found.collect()} == want
+
+
+def test_hashed_join_drops_candidates_by_bitmap(spark):
+    left, right, want = near_texts(spark)
+    found = lsh_similarity_join(left, right, "a", "b", "ag", "bg", 0.4, bands=40, rows=1)
+    assert joined_by_bitmap(found) and {(r.a, r.b) for r in found.collect()} == want
