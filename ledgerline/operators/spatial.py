@@ -17,19 +17,50 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.geo import EARTH_RADIUS_MILES, chord_for_miles, great_circle_miles, unit_vector
+from ledgerline.functions.geo import EARTH_RADIUS_MILES, chord_for_miles, cosine_between, miles_of_cosine, unit_vector
+from ledgerline.operators.similarity import shuffle_partitions
 from ledgerline.session import materialize
 
 # Distances are rounded to 3 places before the comparison, so a pair up to
 # half a thousandth of a mile beyond the radius still qualifies; the probe
 # radius is padded well past that (and past floating-point error).
 PROBE_PAD_MILES = 0.01
+# Left rows of one cube that one task compares with all its right rows.
+PIECE_ROWS = 1_000
 
 
 def _cells(v: Column, lo: Column, hi: Column, width: float) -> Column:
     return F.array_distinct(F.array(F.floor(lo / width), F.floor(hi / width)))
 
 
+def _angles(lat: str, lon: str, side: str) -> dict[str, Column]:
+    """What a point adds to its distance from any other, computed once per point instead of once per pair."""
+    p = F.radians(lat)
+    return {f"_{side}sin": F.sin(p), f"_{side}cos": F.cos(p), f"_{side}lon": F.radians(lon)}
+
+
+def _in_pieces(left: DataFrame, right: DataFrame, keys: Sequence[tuple[str, str]]) -> tuple[DataFrame, DataFrame]:
+    """Both sides spread by ``keys`` and a piece (_lpiece, _rpiece), so that no task has all pairs of a crowded cube.
+
+    The left rows of a cube with many are dealt over pieces, and its right rows go to each of them.  The
+    number of partitions is explicit, since points are few bytes but their pairs much work.
+    """
+    lkeys, rkeys = zip(*keys)
+    crowded = left.groupBy(*[F.col(c).alias(f"_key{i}") for i, c in enumerate(lkeys)]).count().filter(F.col("count") > PIECE_ROWS)
+    crowded = F.broadcast(crowded.withColumn("_pieces", F.ceil(F.col("count") / PIECE_ROWS).cast("int")).drop("count"))
+    names = [f"_key{i}" for i in range(len(keys))]
+
+    def with_pieces(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+        same = [F.col(c) == F.col(n) for c, n in zip(cols, names, strict=True)]
+        return df.join(crowded, same, "left").drop(*names).withColumn("_pieces", F.coalesce("_pieces", F.lit(1)))
+
+    parts = shuffle_partitions(left)
+    dealt = with_pieces(left, lkeys).withColumn("_lpiece", F.pmod(F.xxhash64(*left.columns), "_pieces").cast("int"))
+    copied = with_pieces(right, rkeys).withColumn("_rpiece", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
+    return (dealt.drop("_pieces").repartition(parts, *lkeys, "_lpiece"),
+            copied.drop("_pieces").repartition(parts, *rkeys, "_rpiece"))
+
+
 def radius_join(
     left: DataFrame,
     right: DataFrame,
@@ -50,6 +81,7 @@ def radius_join(
     llat, llon = left_point
     rlat, rlon = right_point
 
+    angle = lambda m: math.cos(min(max(m, 0.0) / EARTH_RADIUS_MILES, math.pi))
     lx, ly, lz = unit_vector(llat, llon)
     lprobe = (
         left.filter(F.col(llat).isNotNull() & F.col(llon).isNotNull())
@@ -58,20 +90,26 @@ def radius_join(
         .withColumn("_cy", F.explode(_cells(F.col("_ly"), F.col("_ly") - probe, F.col("_ly") + probe, width)))
         .withColumn("_cz", F.explode(_cells(F.col("_lz"), F.col("_lz") - probe, F.col("_lz") + probe, width)))
         .drop("_lx", "_ly", "_lz")
+        .withColumns(_angles(llat, llon, "l"))
     )
     rx, ry, rz = unit_vector(rlat, rlon)
     rcell = right.filter(F.col(rlat).isNotNull() & F.col(rlon).isNotNull()).withColumns(
-        {"_rx": F.floor(rx / width), "_ry": F.floor(ry / width), "_rz": F.floor(rz / width)}
+        {"_rx": F.floor(rx / width), "_ry": F.floor(ry / width), "_rz": F.floor(rz / width)} | _angles(rlat, rlon, "r")
     )
-    cond = (F.col("_cx") == F.col("_rx")) & (F.col("_cy") == F.col("_ry")) & (F.col("_cz") == F.col("_rz"))
-    for lcol, rcol in on:
+    keys = [*on, ("_cx", "_rx"), ("_cy", "_ry"), ("_cz", "_rz")]
+    lprobe, rcell = _in_pieces(lprobe, rcell, keys)
+    cond = F.col("_lpiece") == F.col("_rpiece")
+    for lcol, rcol in keys:
         cond = cond & (F.col(lcol) == F.col(rcol))
-    dist = great_circle_miles(llat, llon, rlat, rlon)
+    cosine = cosine_between(*[F.col(f"_{side}{part}") for side in "lr" for part in ("sin", "cos", "lon")])
+    dist = miles_of_cosine(cosine)
+    # only pairs at the very edge have to be rounded to tell whether they qualify
+    near = (cosine >= F.lit(angle(miles + PROBE_PAD_MILES) - 1e-13)) & (
+        (cosine >= F.lit(angle(miles - PROBE_PAD_MILES))) | (dist <= F.lit(float(miles))))
     return (
-        lprobe.join(rcell, cond, "inner")
+        lprobe.join(rcell, cond & near, "inner")
         .withColumn(distance_col, dist)
-        .filter(F.col(distance_col) <= F.lit(float(miles)))
-        .drop("_cx", "_cy", "_cz", "_rx", "_ry", "_rz")
+        .drop("_cx", "_cy", "_cz", "_rx", "_ry", "_rz", "_lpiece", "_rpiece", *[f"_{side}{part}" for side in "lr" for part in ("sin", "cos", "lon")])
     )
 
 

@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from ledgerline.functions.geo import EARTH_RADIUS_MILES
-from ledgerline.operators import similarity
+from ledgerline.operators import similarity, spatial
 from ledgerline.operators.relational import append_new, upsert
 from ledgerline.operators.similarity import lsh_similarity_join, similarity_join, with_grams
 from ledgerline.operators.spatial import radius_join
@@ -53,6 +53,15 @@ def test_radius_join_equals_brute_force(spark):
     assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
 
 
+def test_pairs_of_a_crowded_place_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(spatial, "PIECE_ROWS", 10)
+    left = spark.range(200).selectExpr("id", "'a' AS cat", "40.0D + id / 1000 AS lat", "-90.0D AS lon")
+    right = left.toDF("rid", "rcat", "rlat", "rlon")
+    pairs = radius_join(left, right, [("cat", "rcat")], ("lat", "lon"), ("rlat", "rlon"), 50.0)
+    assert pairs.count() == 200 * 200 == pairs.select("id", "rid").distinct().count()
+    assert pairs.select(F.spark_partition_id()).distinct().count() > 2
+
+
 def test_exact_similarity_join_equals_brute_force(spark):
     rnd = random.Random(3)
     words = ["main", "street", "oak", "avenue", "acme", "foods", "grill", "market", "north"]
