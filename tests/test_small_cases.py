@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import json as J
 from ledgerline.operators.windows import running_totals
+from ledgerline.plans import trade_area
 from ledgerline.plans.linkage import match_addresses, unmatched
 from ledgerline.plans.prices import previous_prices
 
@@ -99,3 +100,13 @@ def test_shared_words_include_common_ones(spark):
         "rw", name_keywords("business_name"))
     full = shared_word_matches(right, "rw", left, "name", "lw").first().matches
     assert full == "ACME MARKET|ACME TOOLS|BOLT MARKET|CORD MARKET"
+
+
+def test_each_pair_adds_to_one_ring_of_the_profile(spark):
+    pairs = spark.sql("""SELECT 1L AS merchant_id, '5411' AS mcc, d AS distance, CAST(s AS decimal(27,2)) AS sales
+                         FROM VALUES (3D, 10), (5D, 30), (5.001D, 60), (12D, NULL), (150D, 900) AS t(d, s)""")
+    rings = trade_area.sales_by_ring(pairs, radii=[5, 10, 20])
+    assert sorted((r.ring if r.ring is not None else 9, r.peers_sales) for r in rings.collect()) == [(0, 2), (1, 1), (2, 0), (9, 1)]
+    [r] = trade_area.ring_profile(rings, [5, 10, 20]).collect()
+    assert (r.peers_5, r.peers_10, r.peers_20) == (2, 3, 3)
+    assert (r.ms_5, r.ms_10, r.ms_20) == (0.75, 0.6, 0.6)
