@@ -12,9 +12,13 @@ is the approximate banded-MinHash variant, also verified exactly.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,8 +27,14 @@ from ledgerline.session import broadcast_if_small, materialize
 
 # Words of 64 bits in the bitmap of a record's grams.
 BITMAP_WORDS = 4
-# Left rows that one task compares with all right rows of the same gram.
-GROUP_ROWS = 5_000
+# Rows of either side that are compared at once where a gram is frequent.
+GROUP_ROWS = 50_000
+# Rows of rarer grams that are handed to a task together.
+BUNDLE_ROWS = 5_000
+# Pairs whose bitmaps are compared in one step, so that the result fits a core's cache, and the right rows among them.
+BLOCK_PAIRS, BLOCK_ROWS = 65_536, 4_096
+# Candidate pairs that a task hands on together.
+BATCH_PAIRS = 100_000
 
 
 def with_grams(df: DataFrame, key: str, n: int = 3, grams: str = "grams") -> DataFrame:
@@ -106,26 +116,105 @@ def _bitmaps_near(threshold: float) -> Column:
     return sum(differing[1:], differing[0]) <= limit
 
 
-def _prefix(ids: DataFrame, id_col: str, threshold: float, tag: str) -> DataFrame:
-    """(id, size, bitmap, rank, grams from there on) rows for the prefix of each record."""
+def _prefix(ids: DataFrame, id_col: str, threshold: float) -> DataFrame:
+    """(id, rank, size, grams from there on, half bitmaps) rows for the prefix of each record.
+
+    A half bitmap is two words XORed, so two records differ in no more of its bits than of theirs.
+    """
     n = F.size("_ids")
     plen = n - F.ceil(n * F.lit(threshold) - F.lit(1e-9)).cast("int") + 1
-    rows = ids.select(id_col, n.alias(f"_{tag}n"), *_bitmap(tag), F.posexplode(F.slice("_ids", F.lit(1), plen)).alias("_pos", "rank"))
-    return rows.withColumn(f"_{tag}rest", F.col(f"_{tag}n") - F.col("_pos")).drop("_pos")
+    half = BITMAP_WORDS // 2
+    folded = [reduce(Column.bitwiseXOR, [F.col(f"_bits{w}") for w in range(i * half, (i + 1) * half)]).alias(f"_half{i}") for i in range(2)]
+    rows = ids.select(id_col, n.alias("_n"), *folded, F.posexplode(F.slice("_ids", F.lit(1), plen)).alias("_pos", "rank"))
+    return rows.withColumn("_rest", F.col("_n") - F.col("_pos")).drop("_pos")
+
 
+GROUP = ["_bundle", "_lpiece", "_rpiece"]
 
-def _in_pieces(lrows: DataFrame, rrows: DataFrame, left_id: str) -> tuple[DataFrame, DataFrame]:
-    """Both sides with a column _piece, so that no gram's group has many more than ``GROUP_ROWS`` left rows.
 
-    The left rows of a frequent gram are dealt over pieces, and its right rows go to each of them.
+def _in_groups(lrows: DataFrame, rrows: DataFrame, left_id: str, right_id: str, max_broadcast_grams: int) -> DataFrame:
+    """The rows of both sides dealt into groups in which every left row meets every right row of its gram once.
+
+    Rare grams share a group (_bundle).  Where a gram has more than ``GROUP_ROWS`` rows of one side,
+    these are dealt over pieces, and each piece of the left side meets each of the right side.
+    """
+    pieces = lambda c: F.ceil(F.col(c) / GROUP_ROWS).cast("int")
+    counts = (lrows.groupBy("rank").agg(F.count("*").alias("_l")).join(rrows.groupBy("rank").agg(F.count("*").alias("_r")), "rank"))
+    # like the ranks, one row per distinct gram
+    before = F.sum(F.col("_l") + F.col("_r")).over(Window.orderBy("rank"))
+    groups = broadcast_if_small(materialize(counts.select(
+        "rank", F.floor(before / BUNDLE_ROWS).cast("int").alias("_bundle"), pieces("_l").alias("_ls"), pieces("_r").alias("_rs"))), max_broadcast_grams)
+    own = lambda c, n: F.pmod(F.xxhash64(c), n).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    dealt = (lrows.join(groups, "rank").withColumn("_lpiece", own(left_id, F.col("_ls"))).withColumn("_rpiece", every("_rs"))
+             .unionByName(rrows.join(groups, "rank").withColumn("_rpiece", own(right_id, F.col("_rs"))).withColumn("_lpiece", every("_ls")),
+                          allowMissingColumns=True))
+    return dealt.drop("_ls", "_rs").repartition(shuffle_partitions(lrows), *GROUP)
+
+
+def _near_places(left: dict, right: dict, threshold: float, by_size: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places (left, right) of one gram's rows that pass the position and bitmap filters, block by block.
+
+    Both half bitmaps are first compared as one word, which leaves few pairs to look at again.
+    With ``by_size``, the right record is never the smaller one.
     """
-    pieces = F.ceil(F.col("count") / GROUP_ROWS).cast("int")
-    frequent = F.broadcast(lrows.groupBy("rank").count().filter(F.col("count") > GROUP_ROWS).select("rank", pieces.alias("_pieces")))
-    n = F.coalesce("_pieces", F.lit(1))
-    dealt = lrows.join(frequent, "rank", "left").withColumn("_piece", F.pmod(F.xxhash64(left_id), n).cast("int"))
-    copied = rrows.join(frequent, "rank", "left").withColumn("_piece", F.explode(F.sequence(F.lit(0), n - 1)))
-    parts = shuffle_partitions(lrows)
-    return tuple(df.drop("_pieces").repartition(parts, "rank", "_piece") for df in (dealt, copied))
+    differ, overlap = (1 - threshold) / (1 + threshold), threshold / (1 + threshold)
+    lall, rall = (side["_half0"] ^ side["_half1"] for side in (left, right))
+    step = BLOCK_PAIRS // min(len(rall), BLOCK_ROWS)
+    for start in range(0, len(lall), step):
+        rows = slice(start, start + step)
+        n = left["_n"][rows]
+        wanted = np.minimum(right["_rest"], left["_rest"][rows].max()) >= overlap * (n.min() + right["_n"]) - 1e-6
+        if by_size:
+            wanted &= right["_n"] >= n.min()
+        places = np.flatnonzero(wanted)
+        for first in range(0, len(places), BLOCK_ROWS):
+            cols = places[first:first + BLOCK_ROWS]
+            limit = np.minimum(differ * (n.max() + right["_n"][cols]) + 1e-6, 64).astype(np.uint8)
+            i, j = np.nonzero(np.bitwise_count(lall[rows, None] ^ rall[cols]) <= limit)
+            if len(i):
+                i, j = i + start, cols[j]
+                both = left["_n"][i] + right["_n"][j]
+                bits = sum(np.bitwise_count(left[h][i] ^ right[h][j]).astype(np.int64) for h in ("_half0", "_half1"))
+                near = (bits <= differ * both + 1e-6) & (np.minimum(left["_rest"][i], right["_rest"][j]) >= overlap * both - 1e-6)
+                if by_size:
+                    near &= right["_n"][j] >= left["_n"][i]
+                if near.any():
+                    yield i[near], j[near]
+
+
+def _near_pairs(dealt: DataFrame, left_id: str, right_id: str, threshold: float, each_once: bool) -> DataFrame:
+    """(left id, right id) of the pairs in the groups of ``_in_groups`` that pass the filters; pairs may repeat."""
+    # bits of signed numbers would be counted without their sign
+    numbers = {"_n": np.int32, "_rest": np.int32, "_half0": np.uint64, "_half1": np.uint64}
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches).sort_by([("rank", "ascending"), ("_n", "ascending")])
+        sides = []
+        for id_col in (left_id, right_id):
+            side = rows.filter(pc.is_valid(rows[id_col])).combine_chunks()
+            ranks, starts = np.unique(side["rank"].to_numpy(), return_index=True)
+            ends = np.append(starts[1:], side.num_rows)
+            sides.append((side[id_col], {c: side[c].to_numpy().view(t) for c, t in numbers.items()}, dict(zip(ranks.tolist(), zip(starts.tolist(), ends.tolist())))))
+        (lids, left, lplaces), (rids, right, rplaces) = sides
+        def found(pairs: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+            i, j = map(np.concatenate, zip(*pairs, strict=True))
+            yield from pa.table({left_id: lids.take(pa.array(i)), right_id: rids.take(pa.array(j))}).combine_chunks().to_batches()
+
+        pairs, n = [], 0
+        for rank in lplaces.keys() & rplaces.keys():
+            (l0, l1), (r0, r1) = lplaces[rank], rplaces[rank]
+            for i, j in _near_places({c: v[l0:l1] for c, v in left.items()}, {c: v[r0:r1] for c, v in right.items()}, threshold, each_once):
+                pairs.append((i + l0, j + r0))
+                n += len(i)
+                if n >= BATCH_PAIRS:
+                    yield from found(pairs)
+                    pairs, n = [], 0
+        if n:
+            yield from found(pairs)
+
+    schema = dealt.select(left_id, right_id).schema
+    return dealt.groupBy(*GROUP).applyInArrow(compare, schema)
 
 
 def similar_ids(left: DataFrame, right: DataFrame, left_id: str, right_id: str,
@@ -139,9 +228,10 @@ def similar_ids(left: DataFrame, right: DataFrame, left_id: str, right_id: str,
     position filter (Xiao et al., WWW 2008), by which at the first gram two records
     share, min(|A| - i, |B| - j) grams from there on must reach the overlap that
     similarity t requires, t/(1+t) (|A| + |B|); and the bitmap filter, which counts
-    differing bits.  A pair survives when any shared prefix gram passes, and the
-    first shared one always does for a qualifying pair.  The few survivors are
-    de-duplicated and measured on their whole gram sets.
+    differing bits.  Both run on whole blocks of records of one gram, so a pair
+    costs about as much as comparing two numbers.  A pair survives when any shared
+    prefix gram passes, and the first shared one always does for a qualifying pair.
+    The few survivors are de-duplicated and measured on their whole gram sets.
     The inputs must not share column names; records without grams take no part.
     With ``each_once``, for a table joined with itself, only pairs with left id < right id are formed.
     """
@@ -153,20 +243,26 @@ def similar_ids(left: DataFrame, right: DataFrame, left_id: str, right_id: str,
     ranks = gram_ranks(lq, rq, left_grams, right_grams, max_broadcast_grams)
     lids = materialize(gram_ids(lq, left_id, left_grams, ranks))
     rids = lids.withColumnRenamed(left_id, right_id) if each_once else materialize(gram_ids(rq, right_id, right_grams, ranks))
-    lrows, rrows = _in_pieces(_prefix(lids, left_id, threshold, "l"), _prefix(rids, right_id, threshold, "r"), left_id)
-    near = _bitmaps_near(threshold) & (
-        F.least("_lrest", "_rrest") >= F.lit(threshold / (1 + threshold)) * (F.col("_ln") + F.col("_rn")) - F.lit(1e-6))
+    dealt = _in_groups(_prefix(lids, left_id, threshold), _prefix(rids, right_id, threshold), left_id, right_id, max_broadcast_grams)
+    found = _near_pairs(dealt, left_id, right_id, threshold, each_once)
     if each_once:
-        near &= F.col(left_id) < F.col(right_id)
-    found = lrows.join(rrows, ["rank", "_piece"]).filter(near).select(left_id, right_id).distinct()
-    return _measured(found, lids, rids, left_id, right_id, max_distance)
+        found = found.filter(F.col(left_id) != F.col(right_id)).select(
+            F.least(left_id, right_id).alias(left_id), F.greatest(left_id, right_id).alias(right_id))
+    return _measured(found.distinct(), lids, rids, left_id, right_id, max_distance)
 
 
 def _measured(found: DataFrame, lids: DataFrame, rids: DataFrame, left_id: str, right_id: str, max_distance: float) -> DataFrame:
-    """The candidate pairs closer than ``max_distance``, measured exactly on their integer gram arrays."""
+    """The candidate pairs closer than ``max_distance``, measured exactly on their integer gram arrays.
+
+    Pairs that the whole bitmaps show to be too far apart are dropped where the arrays are joined.
+    """
+    def grams(ids: DataFrame, id_col: str, tag: str) -> DataFrame:
+        return ids.select(F.col(id_col).alias(f"_{tag}id"), F.size("_ids").alias(f"_{tag}n"), F.col("_ids").alias(f"_{tag}g"), *_bitmap(tag))
+
     dist = jaccard_distance(F.col("_lg"), F.col("_rg"))
-    return (found.join(lids.select(left_id, F.col("_ids").alias("_lg")), left_id)
-            .join(rids.select(right_id, F.col("_ids").alias("_rg")), right_id)
+    near = _bitmaps_near(max(0.0, 1.0 - max_distance))
+    return (found.join(grams(lids, left_id, "l"), F.col(left_id) == F.col("_lid"))
+            .join(grams(rids, right_id, "r"), (F.col(right_id) == F.col("_rid")) & near)
             .select(left_id, right_id, dist.alias("distance"))
             .filter(F.col("distance") < F.lit(max_distance)))
 
@@ -183,8 +279,6 @@ MERSENNE_31 = (1 << 31) - 1
 
 
 def _band_keys(hashes, bands: int, rows: int, seed: int):
-    import numpy as np
-
     rng = np.random.default_rng(seed)
     k = bands * rows
     a = rng.integers(1, MERSENNE_31, size=k, dtype=np.int64)

@@ -198,6 +198,16 @@ def test_frequent_grams_are_compared_in_pieces_without_losing_pairs(spark, monke
     assert len(got) == len(want) and {(r.a, r.b) for r in got} == want
 
 
+def test_both_sides_of_a_frequent_gram_are_dealt_over_groups(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "GROUP_ROWS", 100)
+    rows = spark.range(1000).select(F.col("id").alias("a"), F.lit(7).alias("rank"))
+    dealt = similarity._in_groups(rows, rows.withColumnRenamed("a", "b"), "a", "b", 1000).cache()
+    assert dealt.groupBy(*similarity.GROUP).count().agg(F.max("count")).first()[0] < 400
+    left, right = (dealt.filter(F.col(c).isNotNull()).select(c, *similarity.GROUP) for c in "ab")
+    met = left.join(right, similarity.GROUP)
+    assert met.count() == 1000 * 1000 == met.select("a", "b").distinct().count()
+
+
 def test_a_table_joined_with_itself_numbers_its_grams_once(spark, monkeypatch):
     calls, gram_ids = [], similarity.gram_ids
     monkeypatch.setattr(similarity, "gram_ids", lambda *a: calls.append(a) or gram_ids(*a))
