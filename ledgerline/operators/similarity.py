@@ -251,20 +251,31 @@ def similar_ids(left: DataFrame, right: DataFrame, left_id: str, right_id: str,
     return _measured(found.distinct(), lids, rids, left_id, right_id, max_distance)
 
 
+def least_shared(total: Column, max_distance: float) -> Column:
+    """The fewest grams that two sets of ``total`` grams together must share to be closer than ``max_distance``.
+
+    Counts around the limit go through the formula of ``jaccard_distance``, so both agree on every pair.
+    """
+    similarity = 1.0 - max_distance
+    guess = F.floor(total * F.lit(similarity / (1 + similarity))).cast("int")
+    close = lambda n: F.lit(1.0) - n.cast("double") / (total - n).cast("double") < F.lit(max_distance)
+    return F.coalesce(*[F.when(close(n), n) for n in (guess, guess + 1)], guess + 2)
+
+
 def _measured(found: DataFrame, lids: DataFrame, rids: DataFrame, left_id: str, right_id: str, max_distance: float) -> DataFrame:
     """The candidate pairs closer than ``max_distance``, measured exactly on their integer gram arrays.
 
-    Pairs that the whole bitmaps show to be too far apart are dropped where the arrays are joined.
+    Both tests belong to the join, in this order: first the whole bitmaps, which show most pairs to be too
+    far apart, then the arrays, intersected once.  A filter on the distance would run before the bitmaps.
     """
     def grams(ids: DataFrame, id_col: str, tag: str) -> DataFrame:
         return ids.select(F.col(id_col).alias(f"_{tag}id"), F.size("_ids").alias(f"_{tag}n"), F.col("_ids").alias(f"_{tag}g"), *_bitmap(tag))
 
-    dist = jaccard_distance(F.col("_lg"), F.col("_rg"))
     near = _bitmaps_near(max(0.0, 1.0 - max_distance))
+    close = F.size(F.array_intersect("_lg", "_rg")) >= least_shared(F.col("_ln") + F.col("_rn"), max_distance)
     return (found.join(grams(lids, left_id, "l"), F.col(left_id) == F.col("_lid"))
-            .join(grams(rids, right_id, "r"), (F.col(right_id) == F.col("_rid")) & near)
-            .select(left_id, right_id, dist.alias("distance"))
-            .filter(F.col("distance") < F.lit(max_distance)))
+            .join(grams(rids, right_id, "r"), (F.col(right_id) == F.col("_rid")) & near & close)
+            .select(left_id, right_id, jaccard_distance(F.col("_lg"), F.col("_rg")).alias("distance")))
 
 
 def similarity_join(left: DataFrame, right: DataFrame, left_id: str, right_id: str,

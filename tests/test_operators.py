@@ -4,6 +4,7 @@ import itertools
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.functions.geo import EARTH_RADIUS_MILES
@@ -240,3 +241,9 @@ def test_hashed_join_drops_candidates_by_bitmap(spark):
     left, right, want = near_texts(spark)
     found = lsh_similarity_join(left, right, "a", "b", "ag", "bg", 0.4, bands=40, rows=1)
     assert joined_by_bitmap(found) and {(r.a, r.b) for r in found.collect()} == want
+
+
+@pytest.mark.parametrize("limit", [0.1, 0.4, 0.5, 0.75, 1.0])
+def test_fewest_shared_grams_agree_with_the_distance(spark, limit):
+    got = dict(spark.range(2, 300).select("id", similarity.least_shared(F.col("id").cast("int"), limit)).collect())
+    assert got == {n: next(i for i in range(n) if 1.0 - i / (n - i) < limit) for n in got}
