@@ -92,3 +92,13 @@ def test_days_close_once_whatever_the_cuts(spark, scratch):
         assert sum(r[2] for r in final) + late == len(rows)
         results.append((final, late))
     assert results[0] == results[1] and results[0][1] == 3
+
+
+def test_match_strings_of_a_single_file_are_made_in_many_tasks(spark, monkeypatch):
+    parts = []
+    keep = linkage.materialize
+    monkeypatch.setattr(linkage, "materialize", lambda df: parts.append(df.rdd.getNumPartitions()) or keep(df))
+    side = lambda id_col, names: spark.createDataFrame([(1, "Corner Bakery", "1 Main Street", "Salem", "OR", "97301")], [id_col, *names]).coalesce(1)
+    rows = linkage.group_entities(side("merchant_id", linkage.MERCHANT_PARTS), side("duns_number", linkage.DIRECTORY_PARTS)).collect()
+    assert [r.entity_size for r in rows] == [2, 2]
+    assert parts[0] == int(spark.conf.get("spark.sql.shuffle.partitions"))
